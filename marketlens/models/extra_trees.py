@@ -1,0 +1,299 @@
+"""Extremely randomised trees (Geurts, Ernst and Wehenkel, 2006) on Spark.
+
+MLlib has no Extra Trees, so all trees are grown together, one level at a
+time, with the training rows staying distributed:
+
+1. *statistics pass* - each task routes its rows down every tree (the splits
+   chosen so far are broadcast), keeps rows that reach an open node, and
+   emits partial (count, positives, per-feature min/max) per (tree, node);
+   a ``groupBy`` merges the partials.
+2. the driver draws, per open node, ``max_features`` features among those not
+   constant in the node and one threshold for each, uniformly in the node's
+   [min, max); the seed of each draw is (seed, tree, node), so results do not
+   depend on partitioning or task order;
+3. *count pass* - tasks count, per candidate, rows and positives going left
+   (x <= threshold); the candidate with the best Gini gain splits the node.
+
+Only node statistics and split parameters reach the driver: at most
+trees x 2^(depth+1) nodes, bounded by ``max_depth``.  Rows are never
+modified or replicated per tree, so no lineage grows across levels and each
+pass reads the same materialised input.  Thresholds are never optimised, and
+there is no bootstrap: every tree sees all training rows.
+"""
+
+from __future__ import annotations
+
+import json
+import sys
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import (DoubleType, LongType, StructField, StructType)
+
+UNKNOWN, OPEN, INTERNAL, LEAF = 0, 1, 2, 3
+
+# Task-side functions of this module travel with the task (by value), so the
+# executors need numpy and pandas but not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _route(x: np.ndarray, feature: np.ndarray, thresh: np.ndarray, state: np.ndarray,
+           tree: int, depth: int) -> np.ndarray:
+    """Node index (heap order) each row reaches in ``tree`` after ``depth`` steps."""
+    node = np.zeros(x.shape[0], dtype=np.int64)
+    rows = np.arange(x.shape[0])
+    for _ in range(depth):
+        internal = state[tree, node] == INTERNAL
+        if not internal.any():
+            break
+        f = np.where(internal, feature[tree, node], 0)
+        right = x[rows, f] > thresh[tree, node]
+        node = np.where(internal, 2 * node + 1 + right, node)
+    return node
+
+
+class ExtraTreesClassifier:
+    """Binary classifier; ``fit`` returns an :class:`ExtraTreesModel`."""
+
+    def __init__(self, features: Sequence[str], label: str = "label", num_trees: int = 50,
+                 max_features: int = 2, max_depth: int = 12, min_samples_split: int = 2,
+                 seed: int = 7):
+        self.features = list(features)
+        self.label = label
+        self.num_trees = num_trees
+        self.max_features = max_features
+        self.max_depth = max_depth
+        self.min_samples_split = min_samples_split
+        self.seed = seed
+
+    def fit(self, train: DataFrame) -> "ExtraTreesModel":
+        spark = train.sparkSession
+        nf, nt = len(self.features), self.num_trees
+        size = 2 ** (self.max_depth + 1) - 1
+        feature = np.full((nt, size), -1, dtype=np.int64)
+        thresh = np.zeros((nt, size), dtype=np.float64)
+        value = np.zeros((nt, size), dtype=np.float64)
+        state = np.zeros((nt, size), dtype=np.int8)
+        state[:, 0] = OPEN
+        data = train.select(*[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(self.features)],
+                            F.col(self.label).cast("double").alias("y"))
+        for depth in range(self.max_depth + 1):
+            if not (state == OPEN).any():
+                break
+            stats = self._node_stats(spark, data, feature, thresh, state, depth, nf)
+            candidates = {}
+            for row in stats.itertuples(index=False):
+                t, node, n, n1 = int(row.t), int(row.node), int(row.n), int(row.n1)
+                mins = np.array([getattr(row, f"lo{i}") for i in range(nf)])
+                maxs = np.array([getattr(row, f"hi{i}") for i in range(nf)])
+                value[t, node] = n1 / n if n else 0.0
+                varying = np.flatnonzero(maxs > mins)
+                if (depth == self.max_depth or n < self.min_samples_split or n1 == 0 or n1 == n
+                        or varying.size == 0):
+                    state[t, node] = LEAF
+                    continue
+                rng = np.random.default_rng([self.seed, t, node])
+                chosen = rng.choice(varying, size=min(self.max_features, varying.size), replace=False)
+                cuts = [float(rng.uniform(mins[f], maxs[f])) for f in chosen]
+                candidates[(t, node)] = (n, n1, [int(f) for f in chosen], cuts)
+            # open nodes that no row reached (cannot happen for the root) become leaves
+            reached = {(int(r.t), int(r.node)) for r in stats.itertuples(index=False)}
+            for t, node in zip(*np.nonzero(state == OPEN)):
+                if (int(t), int(node)) not in reached:
+                    state[t, node] = LEAF
+            if not candidates:
+                continue
+            counts = self._candidate_counts(spark, data, feature, thresh, state, depth, candidates)
+            best: dict[tuple[int, int], tuple[float, int]] = {}
+            for row in counts.itertuples(index=False):
+                key = (int(row.t), int(row.node))
+                n, n1, feats, cuts = candidates[key]
+                nl, n1l = int(row.nl), int(row.n1l)
+                nr, n1r = n - nl, n1 - n1l
+                gain = _gini(n, n1) - _gini(nl, n1l) - _gini(nr, n1r)
+                c = int(row.c)
+                if key not in best or gain > best[key][0] or (gain == best[key][0] and c < best[key][1]):
+                    best[key] = (gain, c)
+            for (t, node), (n, n1, feats, cuts) in candidates.items():
+                gain, c = best.get((t, node), (0.0, 0))
+                feature[t, node] = feats[c]
+                thresh[t, node] = cuts[c]
+                state[t, node] = INTERNAL
+                state[t, 2 * node + 1] = OPEN
+                state[t, 2 * node + 2] = OPEN
+        return ExtraTreesModel(self.features, feature, thresh, value, state)
+
+    def _node_stats(self, spark: SparkSession, data: DataFrame, feature, thresh, state,
+                    depth: int, nf: int) -> pd.DataFrame:
+        bc = spark.sparkContext.broadcast((feature, thresh, state))
+        nt = self.num_trees
+        schema = StructType([StructField("t", LongType()), StructField("node", LongType()),
+                             StructField("n", LongType()), StructField("n1", LongType())]
+                            + [StructField(f"lo{i}", DoubleType()) for i in range(nf)]
+                            + [StructField(f"hi{i}", DoubleType()) for i in range(nf)])
+
+        def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            feat, thr, st = bc.value
+            for pdf in batches:
+                x = pdf[[f"x{i}" for i in range(nf)]].to_numpy(dtype=np.float64)
+                y = pdf["y"].to_numpy(dtype=np.float64)
+                parts = []
+                for t in range(nt):
+                    node = _route(x, feat, thr, st, t, depth)
+                    keep = st[t, node] == OPEN
+                    if not keep.any():
+                        continue
+                    frame = pd.DataFrame(x[keep], columns=[f"v{i}" for i in range(nf)])
+                    frame["node"] = node[keep]
+                    frame["y"] = y[keep]
+                    g = frame.groupby("node", sort=False)
+                    out = pd.DataFrame({"n": g.size(), "n1": g["y"].sum()})
+                    for i in range(nf):
+                        out[f"lo{i}"] = g[f"v{i}"].min()
+                        out[f"hi{i}"] = g[f"v{i}"].max()
+                    out = out.reset_index()
+                    out.insert(0, "t", t)
+                    parts.append(out)
+                if parts:
+                    res = pd.concat(parts, ignore_index=True)
+                    res["n"] = res["n"].astype("int64")
+                    res["n1"] = res["n1"].round().astype("int64")
+                    yield res[[f.name for f in schema.fields]]
+
+        merged = (data.mapInPandas(partial, schema).groupBy("t", "node")
+                  .agg(F.sum("n").alias("n"), F.sum("n1").alias("n1"),
+                       *[F.min(f"lo{i}").alias(f"lo{i}") for i in range(nf)],
+                       *[F.max(f"hi{i}").alias(f"hi{i}") for i in range(nf)]))
+        result = merged.toPandas()
+        bc.unpersist()
+        return result
+
+    def _candidate_counts(self, spark: SparkSession, data: DataFrame, feature, thresh, state,
+                          depth: int, candidates: dict) -> pd.DataFrame:
+        nt = self.num_trees
+        width = self.max_features
+        size = feature.shape[1]
+        cand_feat = np.full((nt, size, width), -1, dtype=np.int64)
+        cand_cut = np.zeros((nt, size, width), dtype=np.float64)
+        for (t, node), (_, _, feats, cuts) in candidates.items():
+            for c, (f, cut) in enumerate(zip(feats, cuts)):
+                cand_feat[t, node, c] = f
+                cand_cut[t, node, c] = cut
+        bc = spark.sparkContext.broadcast((feature, thresh, state, cand_feat, cand_cut))
+        nf = len(self.features)
+        schema = StructType([StructField("t", LongType()), StructField("node", LongType()),
+                             StructField("c", LongType()), StructField("nl", LongType()),
+                             StructField("n1l", LongType())])
+
+        def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            feat, thr, st, cf, cc = bc.value
+            for pdf in batches:
+                x = pdf[[f"x{i}" for i in range(nf)]].to_numpy(dtype=np.float64)
+                y = pdf["y"].to_numpy(dtype=np.float64)
+                rows = np.arange(x.shape[0])
+                parts = []
+                for t in range(nt):
+                    node = _route(x, feat, thr, st, t, depth)
+                    for c in range(width):
+                        f = cf[t, node, c]
+                        keep = (st[t, node] == OPEN) & (f >= 0)
+                        if not keep.any():
+                            continue
+                        left = x[rows[keep], f[keep]] <= cc[t, node[keep], c]
+                        frame = pd.DataFrame({"node": node[keep], "l": left.astype(np.int64),
+                                              "l1": (left & (y[keep] > 0.5)).astype(np.int64)})
+                        g = frame.groupby("node", sort=False).sum().reset_index()
+                        g.insert(0, "t", t)
+                        g.insert(2, "c", c)
+                        parts.append(g.rename(columns={"l": "nl", "l1": "n1l"}))
+                if parts:
+                    yield pd.concat(parts, ignore_index=True)[["t", "node", "c", "nl", "n1l"]]
+
+        merged = (data.mapInPandas(partial, schema).groupBy("t", "node", "c")
+                  .agg(F.sum("nl").alias("nl"), F.sum("n1l").alias("n1l")))
+        result = merged.toPandas()
+        bc.unpersist()
+        return result
+
+
+def _gini(n: int, n1: int) -> float:
+    """n times the Gini impurity of a node with n rows, n1 of them positive."""
+    if n == 0:
+        return 0.0
+    p = n1 / n
+    return n * (1.0 - p * p - (1.0 - p) * (1.0 - p))
+
+
+class ExtraTreesModel:
+    """Fitted trees; scores are the mean over trees of the leaf's positive share."""
+
+    def __init__(self, features: Sequence[str], feature: np.ndarray, thresh: np.ndarray,
+                 value: np.ndarray, state: np.ndarray):
+        self.features = list(features)
+        self.feature, self.thresh, self.value, self.state = feature, thresh, value, state
+
+    @property
+    def depth(self) -> int:
+        used = np.flatnonzero((self.state != UNKNOWN).any(axis=0))
+        return int(np.floor(np.log2(used.max() + 1))) if used.size else 0
+
+    def transform(self, df: DataFrame, output: str = "score") -> DataFrame:
+        """Append ``output`` (double); every other column passes through."""
+        spark = df.sparkSession
+        bc = spark.sparkContext.broadcast((self.feature, self.thresh, self.value, self.state))
+        nf, depth, nt = len(self.features), self.depth, self.feature.shape[0]
+        cols = list(df.columns)
+        tmp = [f"__x{i}" for i in range(nf)]
+        prepared = df.select(*cols, *[F.col(c).cast("double").alias(tmp[i])
+                                      for i, c in enumerate(self.features)])
+        schema = StructType(df.schema.fields + [StructField(output, DoubleType())])
+
+        def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            feat, thr, val, st = bc.value
+            for pdf in batches:
+                x = pdf[tmp].to_numpy(dtype=np.float64)
+                total = np.zeros(x.shape[0])
+                for t in range(nt):
+                    total += val[t, _route(x, feat, thr, st, t, depth)]
+                out = pdf[cols].copy()
+                out[output] = total / nt
+                yield out
+
+        return prepared.mapInPandas(score, schema)
+
+    # --- persistence: one JSON document written and read through Spark, so the
+    # path may be on any file system the cluster uses.
+    def to_json(self) -> str:
+        t, node = np.nonzero(self.state != UNKNOWN)
+        return json.dumps({
+            "features": self.features, "shape": list(self.feature.shape),
+            "t": t.tolist(), "node": node.tolist(),
+            "feature": self.feature[t, node].tolist(), "thresh": self.thresh[t, node].tolist(),
+            "value": self.value[t, node].tolist(), "state": self.state[t, node].tolist()})
+
+    @classmethod
+    def from_json(cls, text: str) -> "ExtraTreesModel":
+        d = json.loads(text)
+        shape = tuple(d["shape"])
+        feature = np.full(shape, -1, dtype=np.int64)
+        thresh = np.zeros(shape)
+        value = np.zeros(shape)
+        state = np.zeros(shape, dtype=np.int8)
+        t, node = np.array(d["t"], dtype=np.int64), np.array(d["node"], dtype=np.int64)
+        feature[t, node] = d["feature"]
+        thresh[t, node] = d["thresh"]
+        value[t, node] = d["value"]
+        state[t, node] = d["state"]
+        return cls(d["features"], feature, thresh, value, state)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        spark.createDataFrame([(self.to_json(),)], "model string").coalesce(1) \
+            .write.mode("overwrite").parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ExtraTreesModel":
+        return cls.from_json(spark.read.parquet(path).first()["model"])

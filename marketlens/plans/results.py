@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import catalog, facts, history, profile, rfm, sellers
+from ..operators import catalog, facts, history, profile, rfm, sellers, snapshots
 from ..sources.lookup import read_category_lookup
 from ..sources.tables import marketplace, table_path
 
@@ -105,6 +105,10 @@ def rfm_segment_counts_by_state(spark: SparkSession, base: str) -> DataFrame:
     return rfm.rfm_segment_counts_by_state(m.accounts, m.headers, m.payments)
 
 
+def monthly_rfm_snapshots(spark: SparkSession, base: str) -> DataFrame:
+    return snapshots.monthly_rfm_snapshots(_paid(spark, base))
+
+
 def distinct_persons_approx(spark: SparkSession, base: str) -> DataFrame:
     m = marketplace(spark, base)
     return catalog.distinct_persons_approx(m.accounts, m.headers, m.payments, m.lines)

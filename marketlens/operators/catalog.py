@@ -92,14 +92,17 @@ def result_preview(parts: Sequence[tuple[str, DataFrame, str]], n: int = 5) -> D
     return out
 
 
-def global_date_stats(paid: DataFrame, facts: DataFrame, raw_sellers: DataFrame,
+def global_date_stats(paid: DataFrame, dates: DataFrame, raw_sellers: DataFrame,
                       days: int = 180) -> DataFrame:
-    """One row of table-wide anchors, each a scalar subquery."""
+    """One row of table-wide anchors, each a scalar subquery.
+
+    ``dates`` is the per-(person, date) review-fact table.
+    """
     spark = paid.sparkSession
     anchor = paid.agg(F.max("purchase_date")).scalar()
-    last = facts.agg(F.max("purchase_date")).scalar()
+    last = dates.agg(F.max("purchase_date")).scalar()
     cutoff = F.date_sub(last, days)
-    hist_last = facts.agg(F.max(F.when(F.col("purchase_date") <= cutoff,
+    hist_last = dates.agg(F.max(F.when(F.col("purchase_date") <= cutoff,
                                        F.col("purchase_date")))).scalar()
     mean = raw_sellers.agg(F.avg(F.col("days").cast("double"))).scalar()
     return spark.range(1).select(

@@ -5,11 +5,12 @@ before the latest review-fact purchase date L: facts dated on or before the
 cutoff are *history*, later ones the *label window*.  Features use history
 only; the label says whether the person spent anything in the window.
 
-L is a scalar subquery; every per-person quantity, for both periods, comes
-from ONE conditional ``groupBy`` over the facts, so the fact join is shuffled
-once by person with partial aggregation.  Location is the account of the
-latest history fact (ties to the larger order id), found with a ``max`` over a
-struct in the same aggregate.  Text codes come from ``dense_codes``.
+The facts are first reduced to one row per (person, purchase date); L and
+every per-person quantity, for both periods, come from that smaller table with
+ONE conditional ``groupBy``, so the fact join runs once and is shuffled once
+with partial aggregation.  Location is the account of the latest history fact
+(ties to the larger order id), found with a ``max`` over a struct in the same
+aggregates.  Text codes come from ``dense_codes``.
 """
 
 from __future__ import annotations
@@ -40,76 +41,105 @@ def cutoff_of(facts: DataFrame, days: int = LABEL_WINDOW_DAYS) -> Column:
     return F.date_sub(latest_fact_date(facts), days)
 
 
-def with_period(facts: DataFrame, days: int = LABEL_WINDOW_DAYS) -> DataFrame:
-    cutoff = cutoff_of(facts, days)
+def with_period(facts: DataFrame, cutoff: Column) -> DataFrame:
     return facts.withColumn(
         "period", F.when(F.col("purchase_date") <= cutoff, F.lit("history")).otherwise(F.lit("window")))
 
 
-def history_window_split(facts: DataFrame, days: int = LABEL_WINDOW_DAYS) -> DataFrame:
-    return with_period(facts, days).select(
+def history_window_split(facts: DataFrame, cutoff: Column | None = None,
+                         days: int = LABEL_WINDOW_DAYS) -> DataFrame:
+    """Every review fact tagged 'history' or 'window'.
+
+    ``cutoff`` may come from a smaller table (see ``cutoff_of``); by default it
+    is taken from the facts themselves.
+    """
+    cut = cutoff if cutoff is not None else cutoff_of(facts, days)
+    return with_period(facts, cut).select(
         "order_id", "customer_unique_id", "purchase_date", "review_score",
         from_cents("paid_cents").alias("paid_total"), "period")
 
 
-def cutoff_summary(facts: DataFrame, days: int = LABEL_WINDOW_DAYS) -> DataFrame:
-    """``last_date, cutoff_date, history_rows, window_rows`` in one pass."""
-    last = latest_fact_date(facts)
+def cutoff_summary(dates: DataFrame, days: int = LABEL_WINDOW_DAYS) -> DataFrame:
+    """``last_date, cutoff_date, history_rows, window_rows`` from the per-date table."""
+    last = dates.agg(F.max("purchase_date")).scalar()
     cutoff = F.date_sub(last, days)
-    row = facts.agg(F.count_if(F.col("purchase_date") <= cutoff).alias("history_rows"),
-                    F.count_if(F.col("purchase_date") > cutoff).alias("window_rows"))
+    row = dates.agg(
+        F.coalesce(F.sum(F.when(F.col("purchase_date") <= cutoff, F.col("rows"))), F.lit(0)).alias("h"),
+        F.coalesce(F.sum(F.when(F.col("purchase_date") > cutoff, F.col("rows"))), F.lit(0)).alias("w"))
     return row.select(last.alias("last_date"), cutoff.alias("cutoff_date"),
-                      F.col("history_rows").cast("long"), F.col("window_rows").cast("long"))
+                      F.col("h").cast("long").alias("history_rows"),
+                      F.col("w").cast("long").alias("window_rows"))
 
 
-def person_periods(facts: DataFrame, days: int = LABEL_WINDOW_DAYS) -> DataFrame:
+def person_dates(facts: DataFrame) -> DataFrame:
+    """Review facts reduced to one row per (person, purchase date).
+
+    Columns: ``customer_unique_id, purchase_date, rows, cents, rev_sum, rev_n,
+    latest`` (struct of the largest order id that day with its city and
+    state).  Everything per person - for history and window alike - can be
+    derived from this smaller table, so the fact join runs once.
+    """
+    return facts.groupBy("customer_unique_id", "purchase_date").agg(
+        F.count("*").alias("rows"),
+        F.sum("paid_cents").alias("cents"),
+        F.sum("review_score").alias("rev_sum"),
+        F.count("review_score").alias("rev_n"),
+        F.max(F.struct("order_id", "customer_city", "customer_state")).alias("latest"))
+
+
+def periods_from_dates(dates: DataFrame, days: int = LABEL_WINDOW_DAYS) -> DataFrame:
     """Per person with any review fact, history and window aggregates together.
 
     Columns: ``customer_unique_id, fact_rows, h_rows, h_cents, h_rev_sum,
     h_rev_n, first_date, last_date, location`` (struct of date, order id,
     city, state of the latest history fact) and ``w_rows, w_cents``.
     """
-    cutoff = cutoff_of(facts, days)
+    cutoff = F.date_sub(dates.agg(F.max("purchase_date")).scalar(), days)
     hist = F.col("purchase_date") <= cutoff
     win = ~hist
-    return facts.groupBy("customer_unique_id").agg(
-        F.count("*").alias("fact_rows"),
-        F.count_if(hist).alias("h_rows"),
-        F.sum(F.when(hist, F.col("paid_cents"))).alias("h_cents"),
-        F.sum(F.when(hist, F.col("review_score"))).alias("h_rev_sum"),
-        F.count(F.when(hist, F.col("review_score"))).alias("h_rev_n"),
+    return dates.groupBy("customer_unique_id").agg(
+        F.sum("rows").alias("fact_rows"),
+        F.coalesce(F.sum(F.when(hist, F.col("rows"))), F.lit(0)).alias("h_rows"),
+        F.sum(F.when(hist, F.col("cents"))).alias("h_cents"),
+        F.sum(F.when(hist, F.col("rev_sum"))).alias("h_rev_sum"),
+        F.sum(F.when(hist, F.col("rev_n"))).alias("h_rev_n"),
         F.min(F.when(hist, F.col("purchase_date"))).alias("first_date"),
         F.max(F.when(hist, F.col("purchase_date"))).alias("last_date"),
-        F.max(F.when(hist, F.struct("purchase_date", "order_id", "customer_city",
-                                    "customer_state"))).alias("location"),
-        F.count_if(win).alias("w_rows"),
-        F.sum(F.when(win, F.col("paid_cents"))).alias("w_cents"))
+        F.max(F.when(hist, F.struct(
+            F.col("purchase_date"), F.col("latest.order_id").alias("order_id"),
+            F.col("latest.customer_city").alias("customer_city"),
+            F.col("latest.customer_state").alias("customer_state")))).alias("location"),
+        F.coalesce(F.sum(F.when(win, F.col("rows"))), F.lit(0)).alias("w_rows"),
+        F.sum(F.when(win, F.col("cents"))).alias("w_cents"))
 
 
-def window_spend(facts: DataFrame, days: int = LABEL_WINDOW_DAYS) -> DataFrame:
-    p = person_periods(facts, days)
-    return p.where(F.col("w_rows") > 0).select(
+def person_periods(facts: DataFrame, days: int = LABEL_WINDOW_DAYS) -> DataFrame:
+    return periods_from_dates(person_dates(facts), days)
+
+
+def window_spend(periods: DataFrame) -> DataFrame:
+    """Paid totals over label-window facts, for persons with a window fact."""
+    return periods.where(F.col("w_rows") > 0).select(
         "customer_unique_id", from_cents("w_cents").alias("window_spend"))
 
 
-def labels_from_periods(periods: DataFrame) -> DataFrame:
+def purchase_labels(periods: DataFrame) -> DataFrame:
+    """``customer_unique_id, payment_value, purchased`` for every person with a fact."""
     spend = F.coalesce(F.col("w_cents"), F.lit(0))
     return periods.select(
         "customer_unique_id", from_cents(spend).alias("payment_value"),
         F.when(spend > 0, 1).otherwise(0).cast("int").alias(LABEL_COLUMN))
 
 
-def purchase_labels(facts: DataFrame, days: int = LABEL_WINDOW_DAYS) -> DataFrame:
-    """``customer_unique_id, payment_value, purchased`` for every person with a fact."""
-    return labels_from_periods(person_periods(facts, days))
+labels_from_periods = purchase_labels
 
 
-def purchase_labels_by_window(facts: DataFrame,
+def purchase_labels_by_window(dates: DataFrame,
                               windows: Sequence[int] = (90, 180, 365)) -> DataFrame:
-    """Labels for several window lengths from one pass over the facts."""
-    last = latest_fact_date(facts)
-    sums = facts.groupBy("customer_unique_id").agg(*[
-        F.sum(F.when(F.col("purchase_date") > F.date_sub(last, w), F.col("paid_cents")))
+    """Labels for several window lengths from one pass over the per-date table."""
+    last = dates.agg(F.max("purchase_date")).scalar()
+    sums = dates.groupBy("customer_unique_id").agg(*[
+        F.sum(F.when(F.col("purchase_date") > F.date_sub(last, w), F.col("cents")))
         .alias(f"w{i}") for i, w in enumerate(windows)])
     long = sums.select("customer_unique_id", F.inline(F.array(*[
         F.struct(F.lit(w).cast("int").alias("window_days"),
@@ -124,21 +154,21 @@ def history_persons(periods: DataFrame) -> DataFrame:
     return periods.where(F.col("h_rows") > 0)
 
 
-def customer_avg_review(facts: DataFrame, days: int = LABEL_WINDOW_DAYS) -> DataFrame:
-    h = history_persons(person_periods(facts, days))
+def customer_avg_review(periods: DataFrame) -> DataFrame:
+    h = history_persons(periods)
     return h.select("customer_unique_id",
                     F.try_divide(F.col("h_rev_sum").cast("double"),
                                  F.col("h_rev_n").cast("double")).alias("avg_review"))
 
 
-def purchase_span(facts: DataFrame, days: int = LABEL_WINDOW_DAYS) -> DataFrame:
-    h = history_persons(person_periods(facts, days))
+def purchase_span(periods: DataFrame) -> DataFrame:
+    h = history_persons(periods)
     return h.select("customer_unique_id", "first_date", "last_date",
                     days_between("last_date", "first_date").cast("long").alias("diff_first_last"))
 
 
-def customer_location_latest(facts: DataFrame, days: int = LABEL_WINDOW_DAYS) -> DataFrame:
-    h = history_persons(person_periods(facts, days))
+def customer_location_latest(periods: DataFrame) -> DataFrame:
+    h = history_persons(periods)
     return h.select("customer_unique_id",
                     F.col("location.order_id").alias("last_order_id"),
                     F.col("location.customer_city").alias("customer_city"),
@@ -172,7 +202,8 @@ def _features(h: DataFrame, as_of) -> DataFrame:
         F.col("h_rows").cast("long").alias("frequency"),
         F.col("location.customer_city").alias("city_text"),
         F.col("location.customer_state").alias("state_text"),
-        F.coalesce(F.col("w_cents"), F.lit(0)).alias("w_cents"))
+        F.coalesce(F.col("w_cents"), F.lit(0)).alias("w_cents"),
+        F.col("fact_rows"))
 
 
 def encode_locations(features: DataFrame, city_codes: DataFrame, state_codes: DataFrame) -> DataFrame:
@@ -189,10 +220,8 @@ def encode_locations(features: DataFrame, city_codes: DataFrame, state_codes: Da
     return out
 
 
-def feature_table(facts: DataFrame, as_of=None, days: int = LABEL_WINDOW_DAYS,
-                  keep_text: bool = False) -> DataFrame:
+def feature_table(periods: DataFrame, as_of=None, keep_text: bool = False) -> DataFrame:
     """Features (with codes) and window cents per history person."""
-    periods = person_periods(facts, days)
     feats = _features(history_persons(periods), as_of)
     city = dense_codes(feats, "city_text")
     state = dense_codes(feats, "state_text")
@@ -203,28 +232,34 @@ def feature_table(facts: DataFrame, as_of=None, days: int = LABEL_WINDOW_DAYS,
     return coded.select(*cols)
 
 
-def customer_features(facts: DataFrame, as_of=None, days: int = LABEL_WINDOW_DAYS) -> DataFrame:
-    return feature_table(facts, as_of, days).select("customer_unique_id", *FEATURE_COLUMNS)
+def customer_features(periods: DataFrame, as_of=None) -> DataFrame:
+    return feature_table(periods, as_of).select("customer_unique_id", *FEATURE_COLUMNS)
 
 
-def training_set(facts: DataFrame, as_of=None, days: int = LABEL_WINDOW_DAYS,
-                 seed: int = DEFAULT_SEED, test_share: int = DEFAULT_TEST_SHARE) -> DataFrame:
-    """One row per history person: features, label and a stable split."""
-    feats = feature_table(facts, as_of, days)
-    return feats.select(
+def labelled_rows(features: DataFrame, seed: int = DEFAULT_SEED,
+                  test_share: int = DEFAULT_TEST_SHARE) -> DataFrame:
+    """Feature rows (with ``w_cents``) plus label and split."""
+    return features.select(
         "customer_unique_id", *FEATURE_COLUMNS,
         F.when(F.coalesce(F.col("w_cents"), F.lit(0)) > 0, 1).otherwise(0).cast("int").alias(LABEL_COLUMN),
         split_label("customer_unique_id", seed, test_share).alias("split"))
 
 
+def training_set(periods: DataFrame, as_of=None, seed: int = DEFAULT_SEED,
+                 test_share: int = DEFAULT_TEST_SHARE) -> DataFrame:
+    """One row per history person: features, label and a stable split."""
+    return labelled_rows(feature_table(periods, as_of), seed, test_share)
+
+
 def train_test_split(training: DataFrame, seed: int = DEFAULT_SEED,
                      test_share: int = DEFAULT_TEST_SHARE) -> DataFrame:
     return training.select("customer_unique_id",
                            split_label("customer_unique_id", seed, test_share).alias("split"))
 
 
-def training_set_joined(facts: DataFrame, as_of=None, days: int = LABEL_WINDOW_DAYS,
-                        seed: int = DEFAULT_SEED, test_share: int = DEFAULT_TEST_SHARE) -> DataFrame:
+def training_set_joined(facts: DataFrame, periods: DataFrame, cutoff: Column, as_of=None,
+                        seed: int = DEFAULT_SEED,
+                        test_share: int = DEFAULT_TEST_SHARE) -> DataFrame:
     """The row-multiplied form: h history facts x n review facts per person.
 
     Each history fact keeps its own city and state (coded over all history
@@ -232,10 +267,7 @@ def training_set_joined(facts: DataFrame, as_of=None, days: int = LABEL_WINDOW_D
     repetition is a per-row ``explode`` of a count, so it is spread over the
     tasks holding the history facts; the result has sum(h x n) rows.
     """
-    periods = person_periods(facts, days)
-    feats = _features(history_persons(periods), as_of).join(
-        periods.select("customer_unique_id", "fact_rows"), "customer_unique_id")
-    cutoff = cutoff_of(facts, days)
+    feats = _features(history_persons(periods), as_of)
     hist = facts.where(F.col("purchase_date") <= cutoff).select(
         "customer_unique_id", F.col("customer_city").alias("city_text"),
         F.col("customer_state").alias("state_text"))

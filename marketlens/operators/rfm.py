@@ -131,17 +131,14 @@ def repeat_rate(rfm: DataFrame) -> DataFrame:
                                      F.col("persons").cast("double"))).alias("repeat_rate"))
 
 
-def rfm_segment_counts_by_state(accounts: DataFrame, headers: DataFrame,
-                                payments: DataFrame) -> DataFrame:
+def rfm_segment_counts_by_state(totals: DataFrame) -> DataFrame:
     """Six segment sizes per state of each person's latest paid order.
 
-    Cuts come from all persons, never per state.  Each person contributes a
-    0/1 for all six segments, so every (state, segment) pair of a state held by
-    a scored person appears, with 0 where nobody qualifies; no cross product is
-    built.
+    ``totals`` comes from ``person_totals(..., with_state=True)``.  Cuts come
+    from all persons, never per state.  Each person contributes a 0/1 for all
+    six segments, so every (state, segment) pair of a state held by a scored
+    person appears, with 0 where nobody qualifies; no cross product is built.
     """
-    totals = person_totals(paid_orders(accounts, headers, payments, with_location=True),
-                           with_state=True)
     scored = score_rfm(rfm_from_totals(totals, keep=("latest_state",)))
     flags = F.array(*[F.struct(F.lit(name).alias("segment"),
                                F.when(pred, 1).otherwise(0).alias("member"))

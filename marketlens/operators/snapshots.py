@@ -24,12 +24,16 @@ from ..functions.scoring import quartile_score, score_code
 from .rfm import RFM_SPECS
 
 
-def person_month_snapshots(paid: DataFrame) -> DataFrame:
+def person_months(paid: DataFrame) -> DataFrame:
+    """Paid orders reduced to one row per (person, month)."""
+    return (paid.withColumn("month", F.trunc("purchase_date", "month"))
+            .groupBy("customer_unique_id", "month")
+            .agg(F.max("purchase_date").alias("m_last"), F.count("*").alias("m_n"),
+                 F.sum("paid_cents").alias("m_cents")))
+
+
+def person_month_snapshots(monthly: DataFrame) -> DataFrame:
     """``snapshot_month, customer_unique_id, last_purchase_date, Frequency, monetary_cents``."""
-    monthly = (paid.withColumn("month", F.trunc("purchase_date", "month"))
-               .groupBy("customer_unique_id", "month")
-               .agg(F.max("purchase_date").alias("m_last"), F.count("*").alias("m_n"),
-                    F.sum("paid_cents").alias("m_cents")))
     last_month = monthly.agg(F.max("month")).scalar()
     w = Window.partitionBy("customer_unique_id").orderBy("month")
     running = monthly.select(
@@ -44,9 +48,9 @@ def person_month_snapshots(paid: DataFrame) -> DataFrame:
         "customer_unique_id", "last_purchase_date", "Frequency", "monetary_cents")
 
 
-def monthly_rfm_scores(paid: DataFrame) -> DataFrame:
+def monthly_rfm_scores(monthly: DataFrame) -> DataFrame:
     """Per (snapshot_month, person): Recency, Frequency, Monetary, digits and RFMScore."""
-    snaps = person_month_snapshots(paid)
+    snaps = person_month_snapshots(monthly)
     anchors = snaps.groupBy("snapshot_month").agg(F.max("last_purchase_date").alias("anchor"))
     rfm = (snaps.join(F.broadcast(anchors), "snapshot_month")
            .select("snapshot_month", "customer_unique_id",
@@ -65,8 +69,11 @@ def monthly_rfm_scores(paid: DataFrame) -> DataFrame:
         .drop(*[f"__c_{m}" for m, _, _ in RFM_SPECS])
 
 
-def monthly_rfm_snapshots(paid: DataFrame) -> DataFrame:
-    """``snapshot_month, RFMScore, persons`` for codes held in each monthly snapshot."""
-    return (monthly_rfm_scores(paid).groupBy("snapshot_month", "RFMScore")
+def monthly_rfm_snapshots(monthly: DataFrame) -> DataFrame:
+    """``snapshot_month, RFMScore, persons`` for codes held in each monthly snapshot.
+
+    ``monthly`` is ``person_months(paid orders)``.
+    """
+    return (monthly_rfm_scores(monthly).groupBy("snapshot_month", "RFMScore")
             .agg(F.count("*").alias("persons")))
 

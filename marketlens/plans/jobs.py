@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..models import learners
-from ..models.data import KEY, numeric_features, threshold
-from ..operators import catalog, facts, history, profile, rfm, sellers
+from ..models.data import KEY, numeric_features
+from ..operators import facts, history, profile, rfm, sellers
 from ..session import scratch_path
 from ..sources.raw_load import load_raw_tables
 from ..sources.tables import marketplace
@@ -52,7 +52,9 @@ def customer_rfm_report(spark: SparkSession, base: str, output: str | None = Non
     """
     out = _out(spark, output, "customer-report")
     m = marketplace(spark, base)
-    scored = rfm.score_rfm(rfm.rfm_table(m.accounts, m.headers, m.payments), method)
+    paid = facts.paid_orders(m.accounts, m.headers, m.payments)
+    totals = _write(rfm.person_totals(paid), f"{out}/person_totals")
+    scored = rfm.score_rfm(rfm.rfm_from_totals(totals), method)
     stored = _write(scored.select(*rfm.RFM_SEGMENTATION_COLUMNS), f"{out}/rfm_scores")
     _write(rfm.customer_segment_counts(stored), f"{out}/segments")
     _write(rfm.repeat_rate(stored), f"{out}/repeat_rate")
@@ -76,7 +78,8 @@ def seller_scorecard_report(spark: SparkSession, base: str, output: str | None =
     kept, rejected = sellers.split_seller_facts(raw)
     _write(kept, f"{out}/seller_facts")
     _write(rejected, f"{out}/rejected_seller_facts")
-    metrics = sellers.metrics_from_partials(sellers.seller_partials(raw))
+    partials = _write(sellers.seller_partials(raw), f"{out}/seller_partials")
+    metrics = sellers.metrics_from_partials(partials)
     card = _write(sellers.score_sellers(metrics, method), f"{out}/scorecard")
     _write(sellers.seller_segment_counts(card), f"{out}/segments")
     _write(sellers.fast_and_top_reviewed(card), f"{out}/fast_and_top_reviewed")
@@ -94,10 +97,11 @@ def purchase_training_set_build(spark: SparkSession, base: str, output: str | No
     """
     out = _out(spark, output, "training-set")
     m = marketplace(spark, base)
-    rf = _write(facts.review_facts(m.accounts, m.headers, m.reviews, m.payments), f"{out}/review_facts")
-    periods = _write(history.person_periods(rf, days), f"{out}/person_periods")
-    _write(history.labels_from_periods(periods), f"{out}/labels")
-    feats = _write(history.feature_table(rf, as_of, days, keep_text=True), f"{out}/feature_rows")
+    rf = facts.review_facts(m.accounts, m.headers, m.reviews, m.payments)
+    dates = _write(history.person_dates(rf), f"{out}/person_dates")
+    periods = _write(history.periods_from_dates(dates, days), f"{out}/person_periods")
+    _write(history.purchase_labels(periods), f"{out}/labels")
+    feats = _write(history.feature_table(periods, as_of, keep_text=True), f"{out}/feature_rows")
     codes = (feats.select(F.lit("customer_city").alias("column_name"), F.col("city_text").alias("value"),
                           F.col("customer_city").alias("code"))
              .unionByName(feats.select(F.lit("customer_state").alias("column_name"),
@@ -106,12 +110,7 @@ def purchase_training_set_build(spark: SparkSession, base: str, output: str | No
              .where(F.col("value").isNotNull()).distinct())
     _write(codes, f"{out}/location_codes")
     _write(feats.select(KEY, *history.FEATURE_COLUMNS), f"{out}/features")
-    labelled = feats.select(
-        KEY, *history.FEATURE_COLUMNS,
-        F.when(F.coalesce(F.col("w_cents"), F.lit(0)) > 0, 1).otherwise(0).cast("int")
-        .alias(history.LABEL_COLUMN),
-        history.split_label(KEY).alias("split"))
-    stored = _write(labelled, f"{out}/labelled")
+    stored = _write(history.labelled_rows(feats), f"{out}/labelled")
     _write(stored, f"{out}/split", partition_by="split")
     return stored
 
@@ -134,13 +133,3 @@ def model_comparison_run(spark: SparkSession, base: str, output: str | None = No
     preds = all_model_predictions(data, seed, max_depth)
     stored = _write(preds, f"{out}/predictions", partition_by="model")
     return _write(metrics_by_model(stored), f"{out}/metrics")
-
-
-def report_preview(scored: DataFrame, card: DataFrame, labels: DataFrame) -> DataFrame:
-    return catalog.result_preview([("rfm_segmentation", scored, "Cust_unique_Id"),
-                                   ("seller_scorecard", card, "seller_id"),
-                                   ("purchase_labels", labels, KEY)])
-
-
-__all__ = ["raw_tables_load", "customer_rfm_report", "seller_scorecard_report",
-           "purchase_training_set_build", "model_comparison_run", "threshold"]

@@ -1,9 +1,14 @@
 """Every result as a function of ``(spark, base)``.
 
 ``base`` is the folder holding the raw tables (``<table>.parquet`` each).  Each
-function reads only the tables it needs, builds the plan lazily and returns
-the result DataFrame; nothing is collected.  Parameters beyond the two have
-the documented defaults.
+function reads only the tables it needs and returns the result DataFrame;
+nothing is collected.  Parameters beyond the two have the documented defaults.
+
+Where a result reads one entity table several times (the anchor date, the
+quartile cuts and the scoring pass all read the per-person totals), that
+table is materialised once (``session.materialize``: checkpointed to the
+shared checkpoint folder when there is one), so the joins over the raw
+inputs run once per result instead of once per pass.
 """
 
 from __future__ import annotations
@@ -12,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import catalog, facts, history, profile, rfm, sellers, snapshots
+from ..session import materialize
 from ..sources.lookup import read_category_lookup
 from ..sources.tables import marketplace, table_path
 
@@ -23,8 +29,15 @@ def _paid(spark: SparkSession, base: str) -> DataFrame:
     return facts.paid_orders(m.accounts, m.headers, m.payments)
 
 
+def _totals(spark: SparkSession, base: str, with_state: bool = False) -> DataFrame:
+    """Materialised per-person totals of paid orders."""
+    m = marketplace(spark, base)
+    paid = facts.paid_orders(m.accounts, m.headers, m.payments, with_location=with_state)
+    return materialize(rfm.person_totals(paid, with_state=with_state))
+
+
 def _rfm(spark: SparkSession, base: str) -> DataFrame:
-    return rfm.rfm_from_totals(rfm.person_totals(_paid(spark, base)))
+    return rfm.rfm_from_totals(_totals(spark, base))
 
 
 def _rfm_scored(spark: SparkSession, base: str, method: str = "exact") -> DataFrame:
@@ -101,12 +114,12 @@ def rfm_code_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rfm_segment_counts_by_state(spark: SparkSession, base: str) -> DataFrame:
-    m = marketplace(spark, base)
-    return rfm.rfm_segment_counts_by_state(m.accounts, m.headers, m.payments)
+    return rfm.rfm_segment_counts_by_state(_totals(spark, base, with_state=True))
 
 
 def monthly_rfm_snapshots(spark: SparkSession, base: str) -> DataFrame:
-    return snapshots.monthly_rfm_snapshots(_paid(spark, base))
+    months = materialize(snapshots.person_months(_paid(spark, base)))
+    return snapshots.monthly_rfm_snapshots(months)
 
 
 def distinct_persons_approx(spark: SparkSession, base: str) -> DataFrame:
@@ -123,7 +136,8 @@ def _raw_sellers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _seller_metrics(spark: SparkSession, base: str) -> DataFrame:
-    return sellers.metrics_from_partials(sellers.seller_partials(_raw_sellers(spark, base)))
+    partials = materialize(sellers.seller_partials(_raw_sellers(spark, base)))
+    return sellers.metrics_from_partials(partials)
 
 
 def _scorecard(spark: SparkSession, base: str, method: str = "exact") -> DataFrame:
@@ -196,53 +210,69 @@ def order_review_facts(spark: SparkSession, base: str) -> DataFrame:
     return facts.order_review_facts(m.accounts, m.headers, m.reviews, m.payments)
 
 
+def _dates(spark: SparkSession, base: str) -> DataFrame:
+    """Materialised per-(person, purchase date) review-fact table."""
+    return materialize(history.person_dates(_review_facts(spark, base)))
+
+
+def _periods(spark: SparkSession, base: str, days: int = history.LABEL_WINDOW_DAYS) -> DataFrame:
+    """Materialised per-person history and window aggregates."""
+    return materialize(history.periods_from_dates(_dates(spark, base), days))
+
+
 def cutoff_date(spark: SparkSession, base: str, days: int = history.LABEL_WINDOW_DAYS) -> DataFrame:
-    return history.cutoff_summary(_review_facts(spark, base), days)
+    return history.cutoff_summary(_dates(spark, base), days)
 
 
-def history_window_split(spark: SparkSession, base: str) -> DataFrame:
-    return history.history_window_split(_review_facts(spark, base))
+def history_window_split(spark: SparkSession, base: str,
+                         days: int = history.LABEL_WINDOW_DAYS) -> DataFrame:
+    cutoff = history.cutoff_of(_dates(spark, base), days)
+    return history.history_window_split(_review_facts(spark, base), cutoff)
 
 
 def window_spend(spark: SparkSession, base: str) -> DataFrame:
-    return history.window_spend(_review_facts(spark, base))
+    return history.window_spend(_periods(spark, base))
 
 
 def purchase_labels(spark: SparkSession, base: str) -> DataFrame:
-    return history.purchase_labels(_review_facts(spark, base))
+    return history.purchase_labels(_periods(spark, base))
 
 
 def purchase_labels_by_window(spark: SparkSession, base: str,
                               windows=(90, 180, 365)) -> DataFrame:
-    return history.purchase_labels_by_window(_review_facts(spark, base), windows)
+    return history.purchase_labels_by_window(_dates(spark, base), windows)
 
 
 def customer_avg_review(spark: SparkSession, base: str) -> DataFrame:
-    return history.customer_avg_review(_review_facts(spark, base))
+    return history.customer_avg_review(_periods(spark, base))
 
 
 def purchase_span(spark: SparkSession, base: str) -> DataFrame:
-    return history.purchase_span(_review_facts(spark, base))
+    return history.purchase_span(_periods(spark, base))
 
 
 def customer_location_latest(spark: SparkSession, base: str) -> DataFrame:
-    return history.customer_location_latest(_review_facts(spark, base))
+    return history.customer_location_latest(_periods(spark, base))
 
 
 def location_codes(spark: SparkSession, base: str) -> DataFrame:
-    return history.location_codes(history.customer_location_latest(_review_facts(spark, base)))
+    return history.location_codes(history.customer_location_latest(_periods(spark, base)))
 
 
 def customer_features(spark: SparkSession, base: str, as_of=None) -> DataFrame:
-    return history.customer_features(_review_facts(spark, base), as_of)
+    return history.customer_features(_periods(spark, base), as_of)
 
 
 def training_set(spark: SparkSession, base: str, as_of=None) -> DataFrame:
-    return history.training_set(_review_facts(spark, base), as_of)
+    return history.training_set(_periods(spark, base), as_of)
 
 
-def training_set_joined(spark: SparkSession, base: str, as_of=None) -> DataFrame:
-    return history.training_set_joined(_review_facts(spark, base), as_of)
+def training_set_joined(spark: SparkSession, base: str, as_of=None,
+                        days: int = history.LABEL_WINDOW_DAYS) -> DataFrame:
+    dates = _dates(spark, base)
+    periods = materialize(history.periods_from_dates(dates, days))
+    return history.training_set_joined(_review_facts(spark, base), periods,
+                                       history.cutoff_of(dates, days), as_of)
 
 
 def train_test_split(spark: SparkSession, base: str) -> DataFrame:
@@ -250,7 +280,7 @@ def train_test_split(spark: SparkSession, base: str) -> DataFrame:
 
 
 def global_date_stats(spark: SparkSession, base: str) -> DataFrame:
-    return catalog.global_date_stats(_paid(spark, base), _review_facts(spark, base),
+    return catalog.global_date_stats(_paid(spark, base), _dates(spark, base),
                                      _raw_sellers(spark, base))
 
 

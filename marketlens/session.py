@@ -23,6 +23,8 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # remove checkpoint files once the DataFrame that made them is gone
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

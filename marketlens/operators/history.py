@@ -206,17 +206,23 @@ def _features(h: DataFrame, as_of) -> DataFrame:
         F.col("fact_rows"))
 
 
-def encode_locations(features: DataFrame, city_codes: DataFrame, state_codes: DataFrame) -> DataFrame:
-    """Replace city/state text with codes; a value missing from a code table gets
-    the next free code (one past the largest), so unseen values still score."""
+def encode_locations(features: DataFrame, city_codes: DataFrame, state_codes: DataFrame,
+                     allow_unseen: bool = False) -> DataFrame:
+    """Replace city/state text with codes.
+
+    With ``allow_unseen`` (code tables built from other rows, as when scoring
+    new data with stored mappings) a value missing from its table gets the
+    next free code, one past the largest, so it still scores.
+    """
     out = features
     for text, codes, name in (("city_text", city_codes, "customer_city"),
                               ("state_text", state_codes, "customer_state")):
-        unseen = codes.agg(F.coalesce(F.max("code") + 1, F.lit(0).cast("long"))).scalar()
-        out = (out.join(codes.select(F.col("value").alias(text), F.col("code").alias(name)),
-                        text, "left")
-               .withColumn(name, F.when(F.col(text).isNull(), F.lit(None).cast("long"))
-                           .otherwise(F.coalesce(F.col(name), unseen))))
+        out = out.join(codes.select(F.col("value").alias(text), F.col("code").alias(name)),
+                       text, "left")
+        if allow_unseen:
+            unseen = codes.agg(F.coalesce(F.max("code") + 1, F.lit(0).cast("long"))).scalar()
+            out = out.withColumn(name, F.when(F.col(text).isNull(), F.lit(None).cast("long"))
+                                 .otherwise(F.coalesce(F.col(name), unseen)))
     return out
 
 

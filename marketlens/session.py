@@ -23,8 +23,6 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # remove checkpoint files once the DataFrame that made them is gone
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -74,11 +72,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
-    With a checkpoint folder the rows are written there (reliable, survives
-    executor loss); otherwise they are persisted in memory and disk, which
-    Spark recomputes from lineage if an executor is lost.
+    With a checkpoint folder the rows are written there as Parquet, in one
+    job, and read back: reliable storage that survives executor loss, read
+    with column pruning and with real sizes for adaptive planning.  (An eager
+    ``checkpoint()`` would compute its input twice unless it was cached.)
+    Without a checkpoint folder the rows are persisted in memory and disk,
+    which Spark recomputes from lineage if an executor is lost.
     """
-    if checkpoint_dir(df.sparkSession):
-        ensure_checkpoint_dir(df.sparkSession, checkpoint_dir(df.sparkSession))
-        return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    if checkpoint_dir(spark):
+        path = scratch_path(spark, "table")
+        df.write.parquet(path)
+        return spark.read.parquet(path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)

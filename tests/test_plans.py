@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import pytest
 
+from marketlens.operators import rfm
 from marketlens.plans import results
+from marketlens.sources.tables import marketplace
 
 CORE = ["rfm_segmentation", "customer_segment_counts", "seller_scorecard", "seller_facts",
         "purchase_labels", "training_set", "monthly_rfm_snapshots", "history_window_split",
@@ -25,7 +27,8 @@ def test_no_python_udf_and_no_cartesian(spark, sf0001, name):
 
 
 def test_scans_read_only_named_columns(spark, sf0001):
-    plan = _plan(results.rfm_table(spark, sf0001))
+    m = marketplace(spark, sf0001)
+    plan = _plan(rfm.rfm_table(m.accounts, m.headers, m.payments))
     assert "order_status" not in plan
     assert "ReadSchema: struct<order_id:string,customer_id:string,order_purchase_timestamp:timestamp_ntz>" in plan
 

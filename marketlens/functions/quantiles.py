@@ -10,16 +10,24 @@ memory: an approximate sketch brackets each target rank, only rows inside the
 bracket are ranked (in parallel, one task per metric and point), and a failed
 bracket raises instead of returning a wrong value.
 
+``method="auto"`` (the default of the scorers) picks per metric: integral
+metrics (day counts, order and item counts) use ``percentile``, since their
+distinct values are few - a day count is bounded by the date range, and counts
+summing to N take at most sqrt(2N) distinct values - while fractional metrics
+(money, means) use ``"ranked"``.  Both give the same exact points.
+
 ``method="approx"`` returns ``percentile_approx`` points, whose rank error is at
 most n / ``accuracy``.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 QUARTILES = (0.25, 0.5, 0.75)
 DEFAULT_ACCURACY = 10000
@@ -29,9 +37,23 @@ def _point_columns(probs: Sequence[float]) -> list[str]:
     return [f"q{int(round(p * 100))}" for p in probs]
 
 
+def has_few_values(df: DataFrame, metric: str) -> bool:
+    """Whether ``metric`` is integral, so exact ``percentile`` holds few distinct values."""
+    return isinstance(df.schema[metric].dataType, IntegralType)
+
+
 def quantile_row(df: DataFrame, metrics: Sequence[str], probs: Sequence[float] = QUARTILES,
-                 method: str = "exact", accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                 method: str = "auto", accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """One row, one ``array<double>`` column per metric holding its points."""
+    if method == "auto":
+        few = [m for m in metrics if has_few_values(df, m)]
+        many = [m for m in metrics if m not in few]
+        parts = ([quantile_row(df, few, probs, "exact", accuracy)] if few else []) + \
+                ([quantile_row(df, many, probs, "ranked", accuracy)] if many else [])
+        row = parts[0]
+        for other in parts[1:]:
+            row = row.crossJoin(other)  # one row each
+        return row.select(*metrics)
     if method == "ranked":
         table = ranked_quantile_table(df, metrics, probs, accuracy)
         names = _point_columns(probs)
@@ -51,7 +73,7 @@ def quantile_row(df: DataFrame, metrics: Sequence[str], probs: Sequence[float] =
 
 
 def quantile_table(df: DataFrame, metrics: Sequence[str], probs: Sequence[float] = QUARTILES,
-                   method: str = "exact", accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                   method: str = "auto", accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """One row per metric: ``metric, q25, q50, q75`` (names follow ``probs``)."""
     if method == "ranked":
         return ranked_quantile_table(df, metrics, probs, accuracy)
@@ -76,7 +98,7 @@ def ranked_quantile_table(df: DataFrame, metrics: Sequence[str],
                           accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """Exact interpolated points without gathering all distinct values in one task.
 
-    1. One pass: count, min, max and approximate points at p +- 2/accuracy,
+    1. One pass: count and approximate points at p +- (2/accuracy + 2/n),
        which bracket the exact ranks floor(p(n-1)) and ceil(p(n-1)).
     2. One pass: per (metric, point), the number of values below the bracket
        and the values inside it (about 4n/accuracy rows per point).
@@ -85,27 +107,38 @@ def ranked_quantile_table(df: DataFrame, metrics: Sequence[str],
        interpolate.  A bracket that misses its ranks raises.
     """
     names = _point_columns(probs)
-    margin = 2.0 / accuracy
+    base = 2.0 / accuracy
+    # Rank error of the sketch is n / accuracy, and it answers at whole ranks,
+    # so a bracket of p +- (2 / accuracy + 2 / n) holds both neighbours.  n is
+    # known only after the pass, so the sketch is asked for a ladder of margins
+    # base + 2^-j at once; each metric then takes the smallest rung >= 2 / n.
+    rungs = int(math.ceil(math.log2(accuracy))) + 2
+    ladder = [base + 2.0 ** -j for j in range(rungs)]
     long = df.select(F.inline(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("x"))
         for m in metrics]))).where(F.col("x").isNotNull())
-    lows = [max(0.0, p - margin) for p in probs]
-    highs = [min(1.0, p + margin) for p in probs]
+    lows = [max(0.0, p - d) for p in probs for d in ladder]
+    highs = [min(1.0, p + d) for p in probs for d in ladder]
     stats = (long.groupBy("metric").agg(
         F.count("*").alias("n"),
         F.percentile_approx("x", lows, accuracy).alias("lo"),
         F.percentile_approx("x", highs, accuracy).alias("hi")))
     # one row per (metric, point): the ranks wanted and the bracket around them
+    rung = F.least(F.greatest(F.floor(F.log2(F.col("n") / F.lit(2.0))), F.lit(0)),
+                   F.lit(rungs - 1)).cast("int")
     targets = stats.select(
-        "metric", "n",
+        "metric", "n", "lo", "hi", rung.alias("rung"),
         F.inline(F.arrays_zip(
             F.array(*[F.lit(i) for i in range(len(probs))]).alias("idx"),
-            F.array(*[F.lit(float(p)) for p in probs]).alias("p"),
-            F.col("lo").alias("lo"), F.col("hi").alias("hi"))))
+            F.array(*[F.lit(float(p)) for p in probs]).alias("p"))))
+    margin = F.element_at(F.array(*[F.lit(d) for d in ladder]), F.col("rung") + 1)
+    pick = F.col("idx") * F.lit(rungs) + F.col("rung") + 1
     targets = targets.select(
         "metric", "n", "idx", "p",
-        F.when(F.col("p") <= margin, F.lit(float("-inf"))).otherwise(F.col("lo")).alias("lo"),
-        F.when(F.col("p") >= 1 - margin, F.lit(float("inf"))).otherwise(F.col("hi")).alias("hi"),
+        F.when(F.col("p") - margin <= 0, F.lit(float("-inf")))
+         .otherwise(F.element_at("lo", pick)).alias("lo"),
+        F.when(F.col("p") + margin >= 1, F.lit(float("inf")))
+         .otherwise(F.element_at("hi", pick)).alias("hi"),
         (F.col("p") * (F.col("n") - 1)).alias("pos"))
     # bounded: one row per metric and point
     joined = long.join(F.broadcast(targets), "metric")

@@ -14,20 +14,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.quantiles import DEFAULT_ACCURACY, quantile_table
+from ..functions.quantiles import DEFAULT_ACCURACY, quantile_row, quantile_table
 
 MAX_BINS = 50
 
 
-def describe(df: DataFrame, metrics: Sequence[str]) -> DataFrame:
+def describe(df: DataFrame, metrics: Sequence[str], quantile_method: str = "auto") -> DataFrame:
     """count, mean, sample std (null for one value), min, p25, p50, p75, max."""
     aggs = []
     for i, m in enumerate(metrics):
         x = F.col(m).cast("double")
         aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"),
                  F.stddev_samp(x).alias(f"std{i}"), F.min(x).alias(f"min{i}"),
-                 F.percentile(x, [0.25, 0.5, 0.75]).alias(f"q{i}"), F.max(x).alias(f"max{i}")]
-    row = df.agg(*aggs)
+                 F.max(x).alias(f"max{i}")]
+    points = quantile_row(df, metrics, (0.25, 0.5, 0.75), quantile_method)
+    # both sides are single global-aggregate rows
+    row = df.agg(*aggs).crossJoin(points.select(*[F.col(m).alias(f"q{i}")
+                                                  for i, m in enumerate(metrics)]))
     return row.select(F.inline(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.col(f"n{i}").cast("long").alias("count"),
                  F.col(f"mean{i}").alias("mean"), F.col(f"std{i}").alias("std"),
@@ -37,7 +40,7 @@ def describe(df: DataFrame, metrics: Sequence[str]) -> DataFrame:
         for i, m in enumerate(metrics)])))
 
 
-def quartiles(df: DataFrame, metrics: Sequence[str], method: str = "exact") -> DataFrame:
+def quartiles(df: DataFrame, metrics: Sequence[str], method: str = "auto") -> DataFrame:
     """``metric, q25, q50, q75``."""
     return quantile_table(df, metrics, method=method)
 
@@ -51,7 +54,7 @@ def _bin_count(n, lo, hi, q25, q75, max_bins: int):
 
 
 def histogram(df: DataFrame, metrics: Sequence[str], max_bins: int = MAX_BINS,
-              quantile_method: str = "exact", accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+              quantile_method: str = "auto", accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """Equal-width histograms: ``metric, bin, bin_low, bin_high, rows``.
 
     The bin count follows the Freedman-Diaconis rule,
@@ -62,11 +65,10 @@ def histogram(df: DataFrame, metrics: Sequence[str], max_bins: int = MAX_BINS,
     aggs = []
     for i, m in enumerate(metrics):
         x = F.col(m).cast("double")
-        q = (F.percentile(x, [0.25, 0.75]) if quantile_method == "exact"
-             else F.percentile_approx(x, [0.25, 0.75], accuracy).cast("array<double>"))
-        aggs += [F.count(x).alias(f"n{i}"), F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"),
-                 q.alias(f"q{i}")]
-    stats = df.agg(*aggs)
+        aggs += [F.count(x).alias(f"n{i}"), F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
+    points = quantile_row(df, metrics, (0.25, 0.75), quantile_method, accuracy)
+    stats = df.agg(*aggs).crossJoin(points.select(*[F.col(m).alias(f"q{i}")
+                                                    for i, m in enumerate(metrics)]))
     for i in range(len(metrics)):
         stats = stats.withColumn(f"k{i}", _bin_count(
             F.col(f"n{i}"), F.col(f"lo{i}"), F.col(f"hi{i}"),

@@ -94,7 +94,7 @@ def rfm_table(accounts: DataFrame, headers: DataFrame, payments: DataFrame) -> D
     return rfm_from_totals(person_totals(paid_orders(accounts, headers, payments)))
 
 
-def score_rfm(rfm: DataFrame, method: str = "exact") -> DataFrame:
+def score_rfm(rfm: DataFrame, method: str = "auto") -> DataFrame:
     """Add R/F/M quartile digits and the ``RFMScore`` code (R, F, M order)."""
     scored = scorecard.score_by_quartiles(rfm, RFM_SPECS, method=method)
     return scored.withColumn("RFMScore", score_code("R_Quartile", "F_Quartile", "M_Quartile"))
@@ -105,7 +105,7 @@ RFM_SEGMENTATION_COLUMNS = ("Cust_unique_Id", "Recency", "Frequency", "Monetary"
 
 
 def rfm_segmentation(accounts: DataFrame, headers: DataFrame, payments: DataFrame,
-                     method: str = "exact") -> DataFrame:
+                     method: str = "auto") -> DataFrame:
     return score_rfm(rfm_table(accounts, headers, payments), method).select(*RFM_SEGMENTATION_COLUMNS)
 
 

@@ -21,7 +21,7 @@ MetricSpec = tuple[str, str, str]  # (metric column, 'up' | 'down', score column
 
 
 def score_by_quartiles(entities: DataFrame, specs: Sequence[MetricSpec],
-                       method: str = "exact", cuts: DataFrame | None = None) -> DataFrame:
+                       method: str = "auto", cuts: DataFrame | None = None) -> DataFrame:
     """Add one 1..4 score column per spec, comparing with that metric's cuts."""
     metrics = [m for m, _, _ in specs]
     cut_row = cuts if cuts is not None else quantile_row(entities, metrics, method=method)

@@ -118,7 +118,7 @@ def negative_dispatch_rows(lines: DataFrame, headers: DataFrame, reviews: DataFr
     return rejected.where(F.col("days_to_del") < 0)
 
 
-def score_sellers(metrics: DataFrame, method: str = "exact") -> DataFrame:
+def score_sellers(metrics: DataFrame, method: str = "auto") -> DataFrame:
     """Quartile digits and ``SellerScore`` (sales, amount, review, delivery)."""
     scored = scorecard.score_by_quartiles(metrics, SELLER_SPECS, method=method)
     return scored.withColumn("SellerScore", score_code(
@@ -127,7 +127,7 @@ def score_sellers(metrics: DataFrame, method: str = "exact") -> DataFrame:
 
 
 def seller_scorecard(lines: DataFrame, headers: DataFrame, reviews: DataFrame,
-                     method: str = "exact") -> DataFrame:
+                     method: str = "auto") -> DataFrame:
     return score_sellers(seller_metrics(lines, headers, reviews), method)
 
 

@@ -43,7 +43,7 @@ def raw_tables_load(spark: SparkSession, base: str, output: str | None = None) -
 
 
 def customer_rfm_report(spark: SparkSession, base: str, output: str | None = None,
-                        method: str = "exact") -> DataFrame:
+                        method: str = "auto") -> DataFrame:
     """Score persons by RFM and write the table plus its reports.
 
     Outputs under ``output``: ``rfm_scores`` (keyed by person), ``segments``
@@ -64,7 +64,7 @@ def customer_rfm_report(spark: SparkSession, base: str, output: str | None = Non
 
 
 def seller_scorecard_report(spark: SparkSession, base: str, output: str | None = None,
-                            method: str = "exact") -> DataFrame:
+                            method: str = "auto") -> DataFrame:
     """Score sellers and write the scorecard plus its reports.
 
     Outputs: ``seller_facts`` (kept rows) and ``negative_dispatch`` (rows

@@ -40,7 +40,7 @@ def _rfm(spark: SparkSession, base: str) -> DataFrame:
     return rfm.rfm_from_totals(_totals(spark, base))
 
 
-def _rfm_scored(spark: SparkSession, base: str, method: str = "exact") -> DataFrame:
+def _rfm_scored(spark: SparkSession, base: str, method: str = "auto") -> DataFrame:
     return rfm.score_rfm(_rfm(spark, base), method)
 
 
@@ -69,7 +69,7 @@ def rfm_table(spark: SparkSession, base: str) -> DataFrame:
     return _rfm(spark, base)
 
 
-def rfm_quartiles(spark: SparkSession, base: str, method: str = "exact") -> DataFrame:
+def rfm_quartiles(spark: SparkSession, base: str, method: str = "auto") -> DataFrame:
     return profile.quartiles(_rfm(spark, base), rfm.RFM_METRICS, method)
 
 
@@ -77,7 +77,7 @@ def rfm_quartiles_approx(spark: SparkSession, base: str) -> DataFrame:
     return rfm_quartiles(spark, base, "approx")
 
 
-def rfm_segmentation(spark: SparkSession, base: str, method: str = "exact") -> DataFrame:
+def rfm_segmentation(spark: SparkSession, base: str, method: str = "auto") -> DataFrame:
     return _rfm_scored(spark, base, method).select(*rfm.RFM_SEGMENTATION_COLUMNS)
 
 
@@ -140,7 +140,7 @@ def _seller_metrics(spark: SparkSession, base: str) -> DataFrame:
     return sellers.metrics_from_partials(partials)
 
 
-def _scorecard(spark: SparkSession, base: str, method: str = "exact") -> DataFrame:
+def _scorecard(spark: SparkSession, base: str, method: str = "auto") -> DataFrame:
     return sellers.score_sellers(_seller_metrics(spark, base), method)
 
 
@@ -161,7 +161,7 @@ def seller_metrics(spark: SparkSession, base: str) -> DataFrame:
     return _seller_metrics(spark, base)
 
 
-def seller_quartiles(spark: SparkSession, base: str, method: str = "exact") -> DataFrame:
+def seller_quartiles(spark: SparkSession, base: str, method: str = "auto") -> DataFrame:
     return profile.quartiles(_seller_metrics(spark, base), sellers.SELLER_METRICS, method)
 
 

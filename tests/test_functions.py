@@ -53,6 +53,27 @@ def test_ranked_quantiles_are_exact(spark, ties):
         assert (got[m].q25, got[m].q50, got[m].q75) == pytest.approx(tuple(want), abs=1e-12)
 
 
+@SLOW
+@given(st.lists(st.integers(-3, 3), min_size=1, max_size=12), st.sampled_from([100, 10000]))
+def test_ranked_quantiles_are_exact_on_few_values(spark, values, accuracy):
+    # few rows: the bracket must widen by whole ranks, not only by n / accuracy
+    df = spark.createDataFrame([(float(v),) for v in values], "x double")
+    row = ranked_quantile_table(df, ["x"], accuracy=accuracy).first()
+    want = np.percentile(values, [25, 50, 75])
+    assert (row.q25, row.q50, row.q75) == pytest.approx(tuple(want), abs=1e-12)
+
+
+def test_auto_quantiles_mix_integral_and_fractional_metrics(spark):
+    rng = np.random.default_rng(5)
+    counts, money = rng.integers(1, 6, 300), rng.exponential(50.0, 300).round(2)
+    df = spark.createDataFrame([(int(c), float(m)) for c, m in zip(counts, money)],
+                               "orders long, spend double")
+    got = {r.metric: r for r in quantile_table(df, ["orders", "spend"], method="auto").collect()}
+    for m, values in (("orders", counts), ("spend", money)):
+        want = np.percentile(values, [25, 50, 75])
+        assert (got[m].q25, got[m].q50, got[m].q75) == pytest.approx(tuple(want), abs=1e-9)
+
+
 def test_approx_quantiles_stay_within_rank_bound(spark):
     values = np.random.default_rng(3).exponential(size=20000)
     df = spark.createDataFrame([(float(v),) for v in values], "x double")

@@ -33,9 +33,26 @@ def test_scans_read_only_named_columns(spark, sf0001):
     assert "ReadSchema: struct<order_id:string,customer_id:string,order_purchase_timestamp:timestamp_ntz>" in plan
 
 
+def _keyless_joins(node):
+    """Yield every join without a condition in a logical plan tree."""
+    if node.nodeName() == "Join" and node.condition().isEmpty():
+        yield node
+    children = node.children()
+    for i in range(children.size()):
+        yield from _keyless_joins(children.apply(i))
+
+
+def _at_most_one_row(node) -> bool:
+    rows = node.maxRows()
+    return rows.isDefined() and rows.get() <= 1
+
+
 def test_cross_joins_only_against_one_row(spark, sf0001):
     df = results.rfm_segmentation(spark, sf0001)
-    plan = df._jdf.queryExecution().optimizedPlan().toString()
-    # the only key-less join is with the one-row global aggregate of cut points
-    assert plan.count("Join Cross") <= 1
-    assert "Aggregate [percentile" in plan.replace("\n", " ") or "percentile(" in plan
+    plan = df._jdf.queryExecution().optimizedPlan()
+    joins = list(_keyless_joins(plan))
+    assert joins
+    # every key-less join pairs the data with a one-row global aggregate of cut points
+    for join in joins:
+        assert _at_most_one_row(join.right()) or _at_most_one_row(join.left()), join.toString()
+    assert "percentile(" in plan.toString()

@@ -15,9 +15,11 @@ def category_sales_translated(lines: DataFrame, products: DataFrame,
                               categories: DataFrame) -> DataFrame:
     """Sales per stored category name, with its English name.
 
-    The category lookup has a fixed size (one row per category), so it is
-    broadcast; products grow with the data and are joined by shuffle.  Lines
-    of unknown products or products without category form the null group.
+    Products grow with the data and are joined by shuffle.  Sales are reduced
+    to one row per category before the lookup is joined, so that join is small
+    on both sides; no broadcast is forced, and the planner broadcasts a side
+    only when its measured size is under the broadcast threshold.  Lines of
+    unknown products or products without category form the null group.
     """
     named = (lines.select("order_id", "seller_id", "product_id",
                           to_cents("price").alias("price_cents"),
@@ -29,7 +31,7 @@ def category_sales_translated(lines: DataFrame, products: DataFrame,
         F.count_distinct("seller_id").alias("sellers"),
         F.sum("price_cents").alias("price_cents"),
         F.sum("freight_cents").alias("freight_cents"))
-    lookup = F.broadcast(categories.select("product_category_name", "product_category_name_english"))
+    lookup = categories.select("product_category_name", "product_category_name_english")
     return (per_category.join(lookup, "product_category_name", "left")
             .select("product_category_name", "product_category_name_english",
                     F.col("lines").cast("long"), F.col("orders").cast("long"),

@@ -95,9 +95,14 @@ def attach_cuts(df: DataFrame, cuts_row: DataFrame) -> DataFrame:
 
 def ranked_quantile_table(df: DataFrame, metrics: Sequence[str],
                           probs: Sequence[float] = QUARTILES,
-                          accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                          accuracy: int = DEFAULT_ACCURACY,
+                          by: Sequence[str] = ()) -> DataFrame:
     """Exact interpolated points without gathering all distinct values in one task.
 
+    With ``by``, points are computed per group of those columns (output
+    ``*by, metric, q25, ...``).  The per-(group, metric, point) brackets are
+    broadcast, so ``by`` must have few values, such as calendar months.
+
     1. One pass: count and approximate points at p +- (2/accuracy + 2/n),
        which bracket the exact ranks floor(p(n-1)) and ceil(p(n-1)).
     2. One pass: per (metric, point), the number of values below the bracket
@@ -114,55 +119,56 @@ def ranked_quantile_table(df: DataFrame, metrics: Sequence[str],
     # base + 2^-j at once; each metric then takes the smallest rung >= 2 / n.
     rungs = int(math.ceil(math.log2(accuracy))) + 2
     ladder = [base + 2.0 ** -j for j in range(rungs)]
-    long = df.select(F.inline(F.array(*[
+    keys = [*by, "metric"]
+    long = df.select(*by, F.inline(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("x"))
         for m in metrics]))).where(F.col("x").isNotNull())
     lows = [max(0.0, p - d) for p in probs for d in ladder]
     highs = [min(1.0, p + d) for p in probs for d in ladder]
-    stats = (long.groupBy("metric").agg(
+    stats = (long.groupBy(*keys).agg(
         F.count("*").alias("n"),
         F.percentile_approx("x", lows, accuracy).alias("lo"),
         F.percentile_approx("x", highs, accuracy).alias("hi")))
-    # one row per (metric, point): the ranks wanted and the bracket around them
+    # one row per (group, metric, point): the ranks wanted and the bracket around them
     rung = F.least(F.greatest(F.floor(F.log2(F.col("n") / F.lit(2.0))), F.lit(0)),
                    F.lit(rungs - 1)).cast("int")
     targets = stats.select(
-        "metric", "n", "lo", "hi", rung.alias("rung"),
+        *keys, "n", "lo", "hi", rung.alias("rung"),
         F.inline(F.arrays_zip(
             F.array(*[F.lit(i) for i in range(len(probs))]).alias("idx"),
             F.array(*[F.lit(float(p)) for p in probs]).alias("p"))))
     margin = F.element_at(F.array(*[F.lit(d) for d in ladder]), F.col("rung") + 1)
     pick = F.col("idx") * F.lit(rungs) + F.col("rung") + 1
     targets = targets.select(
-        "metric", "n", "idx", "p",
+        *keys, "n", "idx", "p",
         F.when(F.col("p") - margin <= 0, F.lit(float("-inf")))
          .otherwise(F.element_at("lo", pick)).alias("lo"),
         F.when(F.col("p") + margin >= 1, F.lit(float("inf")))
          .otherwise(F.element_at("hi", pick)).alias("hi"),
         (F.col("p") * (F.col("n") - 1)).alias("pos"))
-    # bounded: one row per metric and point
-    joined = long.join(F.broadcast(targets), "metric")
-    below = (joined.groupBy("metric", "idx")
+    # bounded: one row per group, metric and point
+    joined = long.join(F.broadcast(targets), keys)
+    below = (joined.groupBy(*keys, "idx")
              .agg(F.count_if(F.col("x") < F.col("lo")).alias("below")))
     # Values inside the bracket, collapsed to (value, multiplicity) first, so a
     # value repeated by most rows is one row here, not a hot partition.
     inside = (joined.where((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi")))
-              .groupBy("metric", "idx", "x").agg(F.count("*").alias("cnt")))
-    w = Window.partitionBy("metric", "idx").orderBy("x")
-    spans = (inside.join(F.broadcast(below), ["metric", "idx"])
+              .groupBy(*keys, "idx", "x").agg(F.count("*").alias("cnt")))
+    w = Window.partitionBy(*keys, "idx").orderBy("x")
+    spans = (inside.join(F.broadcast(below), [*keys, "idx"])
              .withColumn("start", F.col("below") + F.sum("cnt").over(w) - F.col("cnt"))
              .withColumn("end", F.col("start") + F.col("cnt") - 1))
-    checked = spans.join(F.broadcast(targets.select("metric", "idx", "pos")),
-                         ["metric", "idx"], "right")
+    checked = spans.join(F.broadcast(targets.select(*keys, "idx", "pos")),
+                         [*keys, "idx"], "right")
     lo_rank, hi_rank = F.floor("pos"), F.ceil("pos")
-    picked = checked.groupBy("metric", "idx", "pos").agg(
+    picked = checked.groupBy(*keys, "idx", "pos").agg(
         F.max(F.when((F.col("start") <= lo_rank) & (lo_rank <= F.col("end")), F.col("x"))).alias("v_lo"),
         F.max(F.when((F.col("start") <= hi_rank) & (hi_rank <= F.col("end")), F.col("x"))).alias("v_hi"))
     point = F.when(
         F.col("v_lo").isNotNull() & F.col("v_hi").isNotNull(),
         F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * (F.col("pos") - F.floor("pos")),
     ).otherwise(F.raise_error(F.lit("quantile bracket missed its rank; raise accuracy")))
-    values = picked.select("metric", "idx", point.cast("double").alias("v"))
-    return (values.groupBy("metric")
+    values = picked.select(*keys, "idx", point.cast("double").alias("v"))
+    return (values.groupBy(*keys)
             .agg(*[F.first(F.when(F.col("idx") == i, F.col("v")), ignorenulls=True).alias(name)
                    for i, name in enumerate(names)]))

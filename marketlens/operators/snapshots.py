@@ -11,7 +11,8 @@ work is linear in persons x months:
    current (``sequence`` up to the month before the next active one), which
    gives every person a row in every snapshot from their first month on;
 4. per snapshot: the anchor date (latest purchase so far) and exact cuts come
-   from one grouped aggregate, one row per month, broadcast back for scoring.
+   from grouped aggregates, one row per month, broadcast back for scoring;
+   spend cuts use the bracketed exact quantiles, grouped by month.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.money import from_cents
+from ..functions.quantiles import QUARTILES, has_few_values, ranked_quantile_table
 from ..functions.scoring import quartile_score, score_code
 from .rfm import RFM_SPECS
 
@@ -57,9 +59,19 @@ def monthly_rfm_scores(monthly: DataFrame) -> DataFrame:
                    F.datediff("anchor", "last_purchase_date").cast("long").alias("Recency"),
                    F.col("Frequency").cast("long"),
                    from_cents("monetary_cents").alias("Monetary")))
-    probs = [0.25, 0.5, 0.75]
+    # Day and order counts have few distinct values, so exact ``percentile``
+    # per month is cheap; spend per month uses the bracketed exact method,
+    # which never gathers a month's distinct amounts in one task.
+    few = [m for m, _, _ in RFM_SPECS if has_few_values(rfm, m)]
+    many = [m for m, _, _ in RFM_SPECS if m not in few]
     cuts = rfm.groupBy("snapshot_month").agg(*[
-        F.percentile(F.col(m).cast("double"), probs).alias(f"__c_{m}") for m, _, _ in RFM_SPECS])
+        F.percentile(F.col(m).cast("double"), list(QUARTILES)).alias(f"__c_{m}") for m in few])
+    if many:
+        ranked = ranked_quantile_table(rfm, many, QUARTILES, by=["snapshot_month"])
+        points = F.array("q25", "q50", "q75")
+        cuts = cuts.join(ranked.groupBy("snapshot_month").agg(*[
+            F.first(F.when(F.col("metric") == m, points), ignorenulls=True).alias(f"__c_{m}")
+            for m in many]), "snapshot_month")
     # one row per snapshot month: bounded by the calendar, not by the data
     scored = rfm.join(F.broadcast(cuts), "snapshot_month")
     for metric, direction, out in RFM_SPECS:

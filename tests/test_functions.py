@@ -63,6 +63,24 @@ def test_ranked_quantiles_are_exact_on_few_values(spark, values, accuracy):
     assert (row.q25, row.q50, row.q75) == pytest.approx(tuple(want), abs=1e-12)
 
 
+def test_ranked_quantiles_per_group_match_numpy(spark):
+    # groups of very different sizes, one holding most rows, one with a single row
+    rng = np.random.default_rng(17)
+    sizes = {"big": 4000, "mid": 300, "tiny": 3, "one": 1}
+    rows, by_group = [], {}
+    for g, n in sizes.items():
+        values = rng.exponential(20.0, n).round(2)
+        by_group[g] = values
+        rows += [(g, float(v)) for v in values]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {r.g: r for r in ranked_quantile_table(df, ["x"], accuracy=100, by=["g"]).collect()}
+    assert set(got) == set(sizes)
+    for g, values in by_group.items():
+        want = np.percentile(values, [25, 50, 75])
+        assert got[g].metric == "x"
+        assert (got[g].q25, got[g].q50, got[g].q75) == pytest.approx(tuple(want), abs=1e-12)
+
+
 def test_auto_quantiles_mix_integral_and_fractional_metrics(spark):
     rng = np.random.default_rng(5)
     counts, money = rng.integers(1, 6, 300), rng.exponential(50.0, 300).round(2)

@@ -10,9 +10,10 @@ work is linear in persons x months:
 3. each (person, month) row is repeated for the snapshot months it stays
    current (``sequence`` up to the month before the next active one), which
    gives every person a row in every snapshot from their first month on;
-4. per snapshot: the anchor date (latest purchase so far) and exact cuts come
-   from grouped aggregates, one row per month, broadcast back for scoring;
-   spend cuts use the bracketed exact quantiles, grouped by month.
+4. the caller materialises those snapshot rows; then, per snapshot, the
+   anchor date (latest purchase so far) and exact cuts come from grouped
+   aggregates, one row per month, broadcast back for scoring; spend cuts use
+   the bracketed exact quantiles, grouped by month.
 """
 
 from __future__ import annotations
@@ -50,9 +51,13 @@ def person_month_snapshots(monthly: DataFrame) -> DataFrame:
         "customer_unique_id", "last_purchase_date", "Frequency", "monetary_cents")
 
 
-def monthly_rfm_scores(monthly: DataFrame) -> DataFrame:
-    """Per (snapshot_month, person): Recency, Frequency, Monetary, digits and RFMScore."""
-    snaps = person_month_snapshots(monthly)
+def monthly_rfm_scores(snaps: DataFrame) -> DataFrame:
+    """Per (snapshot_month, person): Recency, Frequency, Monetary, digits and RFMScore.
+
+    ``snaps`` is ``person_month_snapshots(...)``.  It is read once for the
+    anchors, once per cut-point pass and once for scoring, so callers
+    materialise it rather than recompute the per-person window each time.
+    """
     anchors = snaps.groupBy("snapshot_month").agg(F.max("last_purchase_date").alias("anchor"))
     rfm = (snaps.join(F.broadcast(anchors), "snapshot_month")
            .select("snapshot_month", "customer_unique_id",
@@ -81,11 +86,34 @@ def monthly_rfm_scores(monthly: DataFrame) -> DataFrame:
         .drop(*[f"__c_{m}" for m, _, _ in RFM_SPECS])
 
 
-def monthly_rfm_snapshots(monthly: DataFrame) -> DataFrame:
+def monthly_rfm_snapshots(snaps: DataFrame) -> DataFrame:
     """``snapshot_month, RFMScore, persons`` for codes held in each monthly snapshot.
 
-    ``monthly`` is ``person_months(paid orders)``.
+    ``snaps`` is ``person_month_snapshots(person_months(paid orders))``.
     """
-    return (monthly_rfm_scores(monthly).groupBy("snapshot_month", "RFMScore")
+    return (monthly_rfm_scores(snaps).groupBy("snapshot_month", "RFMScore")
             .agg(F.count("*").alias("persons")))
 
+
+
+def rfm_code_transitions(snaps: DataFrame) -> DataFrame:
+    """``snapshot_month, from_code, to_code, persons``: month-over-month code moves.
+
+    For each snapshot month and person, ``from_code`` is the person's RFMScore
+    in the snapshot before (null in their first snapshot, when they enter) and
+    ``to_code`` the score in this one; ``persons`` counts each pair.  Summed
+    over ``from_code`` the counts equal ``monthly_rfm_snapshots``.
+
+    A person holds at most one snapshot row per month, so the window per
+    person is bounded by the calendar however many orders they place, and the
+    final count is a partial aggregate.
+    """
+    scores = monthly_rfm_scores(snaps).select("snapshot_month", "customer_unique_id", "RFMScore")
+    w = Window.partitionBy("customer_unique_id").orderBy("snapshot_month")
+    # a person's snapshots are consecutive months, so the previous row is the previous month
+    previous = F.when(F.lag("snapshot_month").over(w) == F.add_months("snapshot_month", -1),
+                      F.lag("RFMScore").over(w))
+    moves = scores.select("snapshot_month", previous.alias("from_code"),
+                          F.col("RFMScore").alias("to_code"))
+    return (moves.groupBy("snapshot_month", "from_code", "to_code")
+            .agg(F.count("*").alias("persons")))

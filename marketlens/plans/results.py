@@ -117,9 +117,18 @@ def rfm_segment_counts_by_state(spark: SparkSession, base: str) -> DataFrame:
     return rfm.rfm_segment_counts_by_state(_totals(spark, base, with_state=True))
 
 
-def monthly_rfm_snapshots(spark: SparkSession, base: str) -> DataFrame:
+def _month_snapshots(spark: SparkSession, base: str) -> DataFrame:
+    """Materialised (snapshot month, person) rows: the per-person window runs once."""
     months = materialize(snapshots.person_months(_paid(spark, base)))
-    return snapshots.monthly_rfm_snapshots(months)
+    return materialize(snapshots.person_month_snapshots(months))
+
+
+def monthly_rfm_snapshots(spark: SparkSession, base: str) -> DataFrame:
+    return snapshots.monthly_rfm_snapshots(_month_snapshots(spark, base))
+
+
+def rfm_code_transitions(spark: SparkSession, base: str) -> DataFrame:
+    return snapshots.rfm_code_transitions(_month_snapshots(spark, base))
 
 
 def distinct_persons_approx(spark: SparkSession, base: str) -> DataFrame:

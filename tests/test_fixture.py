@@ -6,8 +6,10 @@ import datetime as dt
 
 import pytest
 
-from marketlens.operators import history
+from marketlens.operators import history, snapshots
+from marketlens.operators.facts import paid_orders
 from marketlens.plans import results
+from marketlens.sources.tables import marketplace
 
 from .fixture import write_fixture
 
@@ -103,3 +105,28 @@ def test_segments(spark, base):
     assert sellers["highest_reviewed"].sellers == 1
     assert sellers["fastest_delivering"].sellers == 1
     assert results.fast_and_top_reviewed(spark, base).first().sellers == 0
+
+
+def test_code_transitions_follow_each_person(spark, base):
+    m = marketplace(spark, base)
+    scores = snapshots.monthly_rfm_scores(snapshots.person_month_snapshots(snapshots.person_months(
+        paid_orders(m.accounts, m.headers, m.payments)))).collect()
+    # brute force: walk each person's snapshots month by month
+    code = {(r.customer_unique_id, r.snapshot_month): r.RFMScore for r in scores}
+    want = {}
+    for (person, month), to_code in code.items():
+        prev = (month.replace(year=month.year - 1, month=12) if month.month == 1
+                else month.replace(month=month.month - 1))
+        key = (month, code.get((person, prev)), to_code)
+        want[key] = want.get(key, 0) + 1
+    got = {(r.snapshot_month, r.from_code, r.to_code): r.persons
+           for r in results.rfm_code_transitions(spark, base).collect()}
+    assert got == want
+    # entering persons: u6 in June 2017, u1 in December 2017
+    assert got[(dt.date(2017, 6, 1), None, code[("u6", dt.date(2017, 6, 1))])] == 1
+    snapshot_counts = {(r.snapshot_month, r.RFMScore): r.persons
+                       for r in results.monthly_rfm_snapshots(spark, base).collect()}
+    summed = {}
+    for (month, _, to_code), n in got.items():
+        summed[(month, to_code)] = summed.get((month, to_code), 0) + n
+    assert summed == snapshot_counts

@@ -135,6 +135,28 @@ def seller_segment_counts(scored: DataFrame) -> DataFrame:
     return scorecard.segment_counts(scored, _segments(), "sellers")
 
 
+def seller_segment_counts_by_state(scored: DataFrame, merchants: DataFrame) -> DataFrame:
+    """``seller_state, segment, sellers``: the three segment sizes per merchant state.
+
+    Cuts come from all scored sellers, never per state.  Merchant rows are
+    reduced to one state per seller first (the smallest, should a seller be
+    listed twice), so no seller counts twice; sellers without a merchant row
+    form the null state.  Each seller contributes a 0/1 for every segment, so
+    every (state, segment) pair of a state with a scored seller appears, with
+    0 where nobody qualifies.  Both join sides are one row per seller and the
+    join is left to the planner.
+    """
+    states = (merchants.where(F.col("seller_id").isNotNull())
+              .groupBy("seller_id").agg(F.min("seller_state").alias("seller_state")))
+    flags = F.array(*[F.struct(F.lit(name).alias("segment"),
+                               F.when(pred, 1).otherwise(0).alias("member"))
+                      for name, pred in _segments()])
+    return (scored.join(states, "seller_id", "left")
+            .select("seller_state", F.inline(flags))
+            .groupBy("seller_state", "segment")
+            .agg(F.sum("member").cast("long").alias("sellers")))
+
+
 def seller_segment_members(scored: DataFrame) -> DataFrame:
     return scorecard.segment_members(scored, _segments(), "seller_id")
 

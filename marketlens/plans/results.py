@@ -194,6 +194,11 @@ def seller_segment_counts(spark: SparkSession, base: str) -> DataFrame:
     return sellers.seller_segment_counts(_scorecard(spark, base))
 
 
+def seller_segment_counts_by_state(spark: SparkSession, base: str) -> DataFrame:
+    return sellers.seller_segment_counts_by_state(_scorecard(spark, base),
+                                                  marketplace(spark, base).merchants)
+
+
 def seller_segment_members(spark: SparkSession, base: str) -> DataFrame:
     return sellers.seller_segment_members(_scorecard(spark, base))
 

@@ -130,3 +130,24 @@ def test_code_transitions_follow_each_person(spark, base):
     for (month, _, to_code), n in got.items():
         summed[(month, to_code)] = summed.get((month, to_code), 0) + n
     assert summed == snapshot_counts
+
+
+def test_seller_segments_by_state_sum_to_the_totals(spark, base):
+    card = results.seller_scorecard(spark, base).collect()
+    state = {r.seller_id: r.seller_state for r in marketplace(spark, base).merchants.collect()}
+    members = {"best_sellers": lambda r: r.SellerScore == "4444",
+               "highest_reviewed": lambda r: r.Avg_review_Quartile == 4,
+               "fastest_delivering": lambda r: r.Avg_delivery_Quartile == 4}
+    want = {}
+    for r in card:
+        for segment, test in members.items():
+            key = (state.get(r.seller_id), segment)
+            want[key] = want.get(key, 0) + int(bool(test(r)))
+    got = {(r.seller_state, r.segment): r.sellers
+           for r in results.seller_segment_counts_by_state(spark, base).collect()}
+    assert got == want
+    # only s1 has a merchant row; the other sellers fall in the null state
+    assert {s for s, _ in got} == {"SP", None}
+    totals = {r.segment: r.sellers for r in results.seller_segment_counts(spark, base).collect()}
+    for segment, n in totals.items():
+        assert sum(v for (_, seg), v in got.items() if seg == segment) == n

@@ -10,7 +10,8 @@ from marketlens.plans import results
 from marketlens.sources.tables import marketplace
 
 CORE = ["rfm_segmentation", "customer_segment_counts", "seller_scorecard", "seller_facts",
-        "purchase_labels", "training_set", "monthly_rfm_snapshots", "history_window_split",
+        "purchase_labels", "training_set", "monthly_rfm_snapshots", "rfm_code_transitions",
+        "history_window_split",
         "category_sales_translated", "rfm_histogram"]
 
 

@@ -40,6 +40,38 @@ def category_sales_translated(lines: DataFrame, products: DataFrame,
                     from_cents(F.coalesce("freight_cents", F.lit(0))).alias("freight")))
 
 
+def category_review_scores(lines: DataFrame, products: DataFrame, categories: DataFrame,
+                           reviews: DataFrame) -> DataFrame:
+    """Review rows, reviewed orders and mean review score per stored category.
+
+    The grain is the one sellers are scored on: every order line paired with
+    every review row of its order.  That product is never built: reviews are
+    reduced to one row per order (rows, scored rows, score sum) and lines to
+    one row per (order, category), and the join multiplies the counts, which
+    is exact for integer scores.  Both reductions are partial aggregates, so
+    an order with many lines or reviews costs one row per task before the
+    shuffle.  Lines of unknown products or products without category form
+    the null group; orders without reviews do not count.
+    """
+    per_order = reviews.groupBy("order_id").agg(
+        F.count("*").alias("r_rows"), F.count("review_score").alias("r_scored"),
+        F.sum(F.col("review_score").cast("long")).alias("r_sum"))
+    per_line = (lines.select("order_id", "product_id")
+                .join(products.select("product_id", "product_category_name"), "product_id", "left")
+                .groupBy("order_id", "product_category_name").agg(F.count("*").alias("l_rows")))
+    pairs = per_line.join(per_order, "order_id")
+    per_category = pairs.groupBy("product_category_name").agg(
+        F.sum(F.col("l_rows") * F.col("r_rows")).alias("review_rows"),
+        F.count("*").alias("reviewed_orders"),
+        F.sum(F.col("l_rows") * F.col("r_scored")).alias("scored_rows"),
+        F.sum(F.col("l_rows") * F.col("r_sum")).alias("score_sum"))
+    lookup = categories.select("product_category_name", "product_category_name_english")
+    return (per_category.join(lookup, "product_category_name", "left")
+            .select("product_category_name", "product_category_name_english",
+                    F.col("review_rows").cast("long"), F.col("reviewed_orders").cast("long"),
+                    (F.col("score_sum").cast("double") / F.col("scored_rows")).alias("avg_review")))
+
+
 def multi_review_orders(reviews: DataFrame) -> DataFrame:
     """Orders with two or more review rows."""
     return (reviews.groupBy("order_id")

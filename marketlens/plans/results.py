@@ -306,6 +306,11 @@ def category_sales_translated(spark: SparkSession, base: str) -> DataFrame:
     return catalog.category_sales_translated(m.lines, m.products, m.categories)
 
 
+def category_review_scores(spark: SparkSession, base: str) -> DataFrame:
+    m = marketplace(spark, base)
+    return catalog.category_review_scores(m.lines, m.products, m.categories, m.reviews)
+
+
 def multi_review_orders(spark: SparkSession, base: str) -> DataFrame:
     return catalog.multi_review_orders(marketplace(spark, base).reviews)
 

@@ -11,7 +11,7 @@ from marketlens.operators.facts import paid_orders
 from marketlens.plans import results
 from marketlens.sources.tables import marketplace
 
-from .fixture import write_fixture
+from .fixture import ITEMS, REVIEWS, write_fixture
 
 AS_OF = dt.date(2018, 9, 1)
 
@@ -151,3 +151,15 @@ def test_seller_segments_by_state_sum_to_the_totals(spark, base):
     totals = {r.segment: r.sellers for r in results.seller_segment_counts(spark, base).collect()}
     for segment, n in totals.items():
         assert sum(v for (_, seg), v in got.items() if seg == segment) == n
+
+
+def test_category_review_scores_pair_every_line_with_every_review(spark, base):
+    # brute force: build the (order line, review) pairs the scores are defined on
+    pairs = [score for o, items in ITEMS.items() for _ in items for score in REVIEWS.get(o, [])]
+    orders = {o for o in ITEMS if REVIEWS.get(o)}
+    rows = results.category_review_scores(spark, base).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r.product_category_name, r.product_category_name_english) == ("cat", "category")
+    assert (r.review_rows, r.reviewed_orders) == (len(pairs), len(orders))
+    assert r.avg_review == pytest.approx(sum(pairs) / len(pairs), abs=1e-12)

@@ -69,14 +69,19 @@ def monthly_rfm_scores(snaps: DataFrame) -> DataFrame:
     # which never gathers a month's distinct amounts in one task.
     few = [m for m, _, _ in RFM_SPECS if has_few_values(rfm, m)]
     many = [m for m, _, _ in RFM_SPECS if m not in few]
-    cuts = rfm.groupBy("snapshot_month").agg(*[
-        F.percentile(F.col(m).cast("double"), list(QUARTILES)).alias(f"__c_{m}") for m in few])
+    parts = []
+    if few:
+        parts.append(rfm.groupBy("snapshot_month").agg(*[
+            F.percentile(F.col(m).cast("double"), list(QUARTILES)).alias(f"__c_{m}") for m in few]))
     if many:
         ranked = ranked_quantile_table(rfm, many, QUARTILES, by=["snapshot_month"])
         points = F.array("q25", "q50", "q75")
-        cuts = cuts.join(ranked.groupBy("snapshot_month").agg(*[
+        parts.append(ranked.groupBy("snapshot_month").agg(*[
             F.first(F.when(F.col("metric") == m, points), ignorenulls=True).alias(f"__c_{m}")
-            for m in many]), "snapshot_month")
+            for m in many]))
+    cuts = parts[0]
+    for other in parts[1:]:
+        cuts = cuts.join(other, "snapshot_month")
     # one row per snapshot month: bounded by the calendar, not by the data
     scored = rfm.join(F.broadcast(cuts), "snapshot_month")
     for metric, direction, out in RFM_SPECS:

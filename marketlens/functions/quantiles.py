@@ -105,11 +105,11 @@ def ranked_quantile_table(df: DataFrame, metrics: Sequence[str],
 
     1. One pass: count and approximate points at p +- (2/accuracy + 2/n),
        which bracket the exact ranks floor(p(n-1)) and ceil(p(n-1)).
-    2. One pass: per (metric, point), the number of values below the bracket
-       and the values inside it (about 4n/accuracy rows per point).
-    3. Collapse bracket rows to distinct values with counts, give each value its
-       span of ranks with a running sum, pick the two neighbours and
-       interpolate.  A bracket that misses its ranks raises.
+    2. One pass: per (metric, point), the values inside the bracket (about
+       4n/accuracy rows per point) collapsed to distinct values with counts,
+       and the values below it collapsed to one count.
+    3. Give each value its span of ranks with a running sum, pick the two
+       neighbours and interpolate.  A bracket that misses its ranks raises.
     """
     names = _point_columns(probs)
     base = 2.0 / accuracy
@@ -148,16 +148,19 @@ def ranked_quantile_table(df: DataFrame, metrics: Sequence[str],
         (F.col("p") * (F.col("n") - 1)).alias("pos"))
     # bounded: one row per group, metric and point
     joined = long.join(F.broadcast(targets), keys)
-    below = (joined.groupBy(*keys, "idx")
-             .agg(F.count_if(F.col("x") < F.col("lo")).alias("below")))
-    # Values inside the bracket, collapsed to (value, multiplicity) first, so a
-    # value repeated by most rows is one row here, not a hot partition.
-    inside = (joined.where((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi")))
-              .groupBy(*keys, "idx", "x").agg(F.count("*").alias("cnt")))
-    w = Window.partitionBy(*keys, "idx").orderBy("x")
-    spans = (inside.join(F.broadcast(below), [*keys, "idx"])
-             .withColumn("start", F.col("below") + F.sum("cnt").over(w) - F.col("cnt"))
-             .withColumn("end", F.col("start") + F.col("cnt") - 1))
+    # One pass: values inside the bracket are collapsed to (value, multiplicity),
+    # so a value repeated by most rows is one row here, not a hot partition, and
+    # all values below the bracket collapse to one flagged row that sorts first,
+    # so the running count gives every value its first rank directly.
+    is_below = F.col("x") < F.col("lo")
+    collapsed = (joined.where(F.col("x") <= F.col("hi"))
+                 .groupBy(*keys, "idx", is_below.alias("below"),
+                          F.when(~is_below, F.col("x")).alias("x"))
+                 .agg(F.count("*").alias("cnt")))
+    w = Window.partitionBy(*keys, "idx").orderBy(F.col("below").desc(), F.col("x"))
+    spans = (collapsed.withColumn("start", F.sum("cnt").over(w) - F.col("cnt"))
+             .withColumn("end", F.col("start") + F.col("cnt") - 1)
+             .where(~F.col("below")))
     checked = spans.join(F.broadcast(targets.select(*keys, "idx", "pos")),
                          [*keys, "idx"], "right")
     lo_rank, hi_rank = F.floor("pos"), F.ceil("pos")

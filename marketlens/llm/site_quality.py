@@ -5,6 +5,7 @@ text go with a label. Each such feature that differs significantly has a
 weight, the log ratio of how often it occurs with and without the label. A
 text's weights for and against are summed apart, since longer texts gather
 more of both, and a logistic regression turns the two sums into evidence.
+Weights are squared first, so that one strong feature outdoes many weak ones.
 
 The evidence meets a prior from the text's site. Labels are counted for each
 host and for each path within it. The share of a path is shrunk towards its
@@ -122,7 +123,7 @@ def _evidence(learned: dict[str, tuple]) -> Callable:
                 known = features[at] == feature if len(features) else np.zeros(len(feature), dtype=bool)
                 found = weights[at[known]] if len(features) else weights
                 for part in (np.maximum(found, 0), np.minimum(found, 0)):
-                    columns.append(pa.array(np.bincount(row[known], weights=part, minlength=len(batch)).astype(np.float64)))
+                    columns.append(pa.array(np.bincount(row[known], weights=part * abs(part), minlength=len(batch)).astype(np.float64)))
             others = [c for c in batch.schema.names if c != "text"]
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in others), *columns], [*others, *_sums(learned)])
     return run

@@ -18,6 +18,7 @@ rows are packed as often as they occur.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Callable, Iterator
@@ -37,25 +38,57 @@ MAX_CACHED = 600_000
 class Encoder:
     """Token ids of texts, as little-endian 32-bit integers.
 
-    For tokenizers that drop white space and never join text across it: each
-    stretch between blanks is encoded once and remembered.
+    For tokenizers that drop white space, split letters from other characters,
+    ignore the case of A-Z and close each word with an end-of-word suffix.
+    Each stretch between blanks is encoded once and remembered. Most are a word
+    of letters, perhaps with a comma or stop after it; such words are encoded
+    many at a time, as one text that is cut where words end.
     """
 
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core
         self.tokenizer = Tokenizer.from_str(definition)
+        model = json.loads(definition)["model"]
+        suffix = model.get("end_of_word_suffix") or None
+        self.ends_word = np.zeros(max(model["vocab"].values()) + 1, dtype=bool)
+        self.ends_word[[i for token, i in model["vocab"].items() if suffix and token.endswith(suffix)]] = True
         self.known: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
+
+    def _encode_each(self, pieces: list[str]) -> list[bytes]:
+        return [np.array(found.ids, dtype="<u4").tobytes() for found in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, dtype="<u4")
+        cuts = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+        if len(cuts) != len(words):  # some letters come apart when normalised
+            return self._encode_each(words)
+        data = ids.tobytes()
+        return [data[a:b] for a, b in zip([0, *cuts], cuts)]
+
+    def _learn(self, new: list[str]) -> None:
+        split, others = [], []
+        for piece in new:
+            word, tail = (piece[:-1], piece[-1]) if piece[-1:] in (",", ".") else (piece, "")
+            if word.isalpha():
+                split.append((piece, word.lower() if word.isascii() else word, tail))
+            else:
+                others.append(piece)
+        words = list({word for _, word, _ in split} - self.words.keys())
+        for encode, some, known in ((self._encode_words, words, self.words), (self._encode_each, others, self.known)):
+            for start in range(0, len(some), 10_000):
+                part = some[start:start + 10_000]
+                known.update(zip(part, encode(part)))
+        tails = dict(zip(("", ",", "."), self._encode_each(["", ",", "."])))
+        self.known.update((piece, self.words[word] + tails[tail]) for piece, word, tail in split)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > MAX_CACHED:
             self.known.clear()
-        new = list(set().union(*split) - self.known.keys())
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            for piece, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[piece] = np.array(found.ids, dtype="<u4").tobytes()
+            self.words.clear()
+        self._learn(list(set().union(*split) - self.known.keys()))
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
 
 

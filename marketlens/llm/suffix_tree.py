@@ -64,6 +64,11 @@ def _block(number: int, parts: list[tuple]) -> Iterator[pa.RecordBatch]:
         sizes.append(np.diff(words.first))
     starts, ends, sizes, marks = (np.concatenate(x) for x in (starts, ends, sizes, marks))
     _, first, positions = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+    # Common words come first: their small positions compress well.
+    common = np.argsort(-np.bincount(positions, minlength=len(first)), kind="stable")
+    place = np.empty_like(common)
+    place[common] = np.arange(len(common))
+    first, positions = first[common], place[positions]
     trained = np.bincount(positions[np.repeat(~np.array(held, dtype=bool), sizes)], minlength=len(first))
     cuts = np.concatenate([[0], np.cumsum(sizes)])
     codes = positions.astype("<i4")
@@ -282,7 +287,9 @@ def score_texts(docs: DataFrame, depth: int = 6, least_share: float = 1e-5, gain
     tree = learn_tree(vocabulary.where(F.col("trained") > 0), depth, least_share, gain)
 
     scored = vocabulary.mapInArrow(_word_scores(tree, languages), "word binary, mark int, count long, score double")
-    answers = words.select(F.col("block").alias("of_block"), "position", "word", "mark").join(scored, ["word", "mark"]).drop("word", "mark")
+    key = F.xxhash64("word", "mark").alias("key")
+    answers = (words.select(F.col("block").alias("of_block"), "position", key)
+               .join(scored.select(key, "count", "score"), "key").drop("key"))
     return (texts.select("block", "doc_id", "held_out", "mark", "words").groupBy("block").cogroup(answers.groupBy("of_block"))
             .applyInArrow(_text_scores(tokens, kinds, sum(ends.values()), languages), SCORE_SCHEMA)
             .withColumn("train_tokens", F.lit(tokens).cast("long")))

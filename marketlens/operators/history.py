@@ -263,34 +263,6 @@ def train_test_split(training: DataFrame, seed: int = DEFAULT_SEED,
                            split_label("customer_unique_id", seed, test_share).alias("split"))
 
 
-def training_set_joined(facts: DataFrame, periods: DataFrame, cutoff: Column, as_of=None,
-                        seed: int = DEFAULT_SEED,
-                        test_share: int = DEFAULT_TEST_SHARE) -> DataFrame:
-    """The row-multiplied form: h history facts x n review facts per person.
-
-    Each history fact keeps its own city and state (coded over all history
-    facts' values) and is repeated once per review fact of the person.  The
-    repetition is a per-row ``explode`` of a count, so it is spread over the
-    tasks holding the history facts; the result has sum(h x n) rows.
-    """
-    feats = _features(history_persons(periods), as_of)
-    hist = facts.where(F.col("purchase_date") <= cutoff).select(
-        "customer_unique_id", F.col("customer_city").alias("city_text"),
-        F.col("customer_state").alias("state_text"))
-    city = dense_codes(hist, "city_text")
-    state = dense_codes(hist, "state_text")
-    hist = encode_locations(hist, city, state)
-    label = F.when(F.coalesce(F.col("w_cents"), F.lit(0)) > 0, 1).otherwise(0).cast("int")
-    numeric = [c for c in FEATURE_COLUMNS if c not in ("customer_city", "customer_state")]
-    rows = hist.join(feats.select("customer_unique_id", *numeric, "w_cents", "fact_rows"),
-                     "customer_unique_id")
-    return rows.select(
-        "customer_unique_id", *numeric, "customer_city", "customer_state",
-        label.alias(LABEL_COLUMN), split_label("customer_unique_id", seed, test_share).alias("split"),
-        F.explode(F.sequence(F.lit(1), F.col("fact_rows").cast("int"))).alias("__copy")
-    ).drop("__copy").select("customer_unique_id", *FEATURE_COLUMNS, LABEL_COLUMN, "split")
-
-
 def facts_from_tables(accounts: DataFrame, headers: DataFrame, reviews: DataFrame,
                       payments: DataFrame) -> DataFrame:
     return review_facts(accounts, headers, reviews, payments)

@@ -80,8 +80,12 @@ def histogram(df: DataFrame, metrics: Sequence[str], max_bins: int = MAX_BINS,
     pairs = []
     for i, m in enumerate(metrics):
         x, lo, hi, k = F.col(f"x{i}"), F.col(f"lo{i}"), F.col(f"hi{i}"), F.col(f"k{i}")
+        # rounding may put a value on an edge one bin off; the published edges decide
+        guess = F.least(F.floor((x - lo) * k / (hi - lo)), k - 1)
+        width = (hi - lo) / k
         b = F.when(hi == lo, F.lit(0)).otherwise(
-            F.least(F.floor((x - lo) / (hi - lo) * k), k - 1)).cast("int")
+            guess + F.when((guess < k - 1) & (x >= lo + (guess + 1) * width), 1)
+            .when((guess > 0) & (x < lo + guess * width), -1).otherwise(0)).cast("int")
         pairs.append(F.struct(F.lit(m).alias("metric"), F.when(x.isNotNull(), b).alias("bin")))
     counts = (binned.select(F.inline(F.array(*pairs))).where(F.col("bin").isNotNull())
               .groupBy("metric", "bin").agg(F.count("*").alias("rows")))

@@ -281,14 +281,6 @@ def training_set(spark: SparkSession, base: str, as_of=None) -> DataFrame:
     return history.training_set(_periods(spark, base), as_of)
 
 
-def training_set_joined(spark: SparkSession, base: str, as_of=None,
-                        days: int = history.LABEL_WINDOW_DAYS) -> DataFrame:
-    dates = _dates(spark, base)
-    periods = materialize(history.periods_from_dates(dates, days))
-    return history.training_set_joined(_review_facts(spark, base), periods,
-                                       history.cutoff_of(dates, days), as_of)
-
-
 def train_test_split(spark: SparkSession, base: str) -> DataFrame:
     return history.train_test_split(training_set(spark, base))
 

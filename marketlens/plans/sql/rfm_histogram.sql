@@ -45,7 +45,9 @@ vals AS (
 binned AS (
     SELECT v.metric,
            CAST(CASE WHEN kk.hi = kk.lo THEN 0
-                     ELSE least(floor((v.x - kk.lo) / (kk.hi - kk.lo) * kk.k), kk.k - 1) END AS INTEGER) AS bin
+                     ELSE least(floor((v.x - kk.lo) * kk.k / (kk.hi - kk.lo)), kk.k - 1)
+                          + CASE WHEN least(floor((v.x - kk.lo) * kk.k / (kk.hi - kk.lo)), kk.k - 1) < kk.k - 1 AND v.x >= kk.lo + (least(floor((v.x - kk.lo) * kk.k / (kk.hi - kk.lo)), kk.k - 1) + 1) * ((kk.hi - kk.lo) / kk.k) THEN 1
+                                 WHEN least(floor((v.x - kk.lo) * kk.k / (kk.hi - kk.lo)), kk.k - 1) > 0 AND v.x < kk.lo + least(floor((v.x - kk.lo) * kk.k / (kk.hi - kk.lo)), kk.k - 1) * ((kk.hi - kk.lo) / kk.k) THEN -1 ELSE 0 END END AS INTEGER) AS bin
     FROM vals v JOIN kk ON v.metric = kk.metric WHERE v.x IS NOT NULL),
 counts AS (SELECT metric, bin, count(*) AS c FROM binned GROUP BY metric, bin)
 SELECT b.metric, b.bin,

@@ -24,13 +24,14 @@ def _state(spark: SparkSession, state: str | None, purpose: str) -> str:
 
 
 def quarter_batches(df: DataFrame, ts_column: str) -> list[tuple[int, DataFrame]]:
-    """Split rows into (yyyyq, rows) batches by the quarter of ``ts_column``, oldest first.
+    """Split rows into (yyyyq, rows) batches by the quarter of ``ts_column``, oldest first; rows without one lead.
 
     Only the list of quarters (a few dozen values) reaches the driver.
     """
     quarter = F.year(ts_column) * 10 + F.quarter(ts_column)
     ids = sorted(r[0] for r in df.select(quarter.alias("q")).distinct().collect() if r[0] is not None)
-    return [(int(q), df.where(quarter == F.lit(q))) for q in ids]
+    undated = [(0, df.where(quarter.isNull()))]
+    return undated + [(int(q), df.where(quarter == F.lit(q))) for q in ids]
 
 
 def order_paid_total_stream(spark: SparkSession, base: str, state: str | None = None,

@@ -25,7 +25,7 @@ def strip_bom_columns(df: DataFrame) -> DataFrame:
 def read_delimited_text(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Header-bound, all-text read of a delimited file, byte-order mark removed."""
     df = (spark.read.option("header", True).option("sep", sep).option("encoding", "UTF-8")
-          .option("inferSchema", False).option("ignoreLeadingWhiteSpace", False)
+          .option("inferSchema", False).option("multiLine", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
           .option("ignoreTrailingWhiteSpace", False).option("mode", "PERMISSIVE")
           .csv(path))
     df = strip_bom_columns(df)

@@ -88,14 +88,6 @@ def test_training_set(spark, base):
     assert cutoff.cutoff_date == dt.date(2018, 3, 3)
 
 
-def test_joined_training_rows(spark, base):
-    rows = results.training_set_joined(spark, base, as_of=AS_OF).collect()
-    per_person = {}
-    for r in rows:
-        per_person[r.customer_unique_id] = per_person.get(r.customer_unique_id, 0) + 1
-    assert per_person == {"u1": 12, "u2": 1, "u6": 1}
-
-
 def test_segments(spark, base):
     counts = _by(results.customer_segment_counts(spark, base).collect(), "segment")
     assert counts["lost_cheap_customers"].persons == 1

@@ -180,7 +180,9 @@ def learn_tree(words: DataFrame, depth: int, least_share: float, gain: float) ->
         .withColumn("context", F.shiftright("code", 8)))
     contexts = follows.groupBy("context", "width").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("kinds"))
     symbols = follows.where(F.col("width") == 1).agg(F.sum("n")).first()[0] or 0
-    frequent = follows.join(contexts.where(F.col("total") >= least_share * symbols).drop("width"), "context")
+    # At most depth / least_share rows, which is small enough to send to every task.
+    common = F.broadcast(materialize(contexts.where(F.col("total") >= least_share * symbols).drop("width")))
+    frequent = materialize(follows.join(common, "context"))
     suffix = frequent.select(F.col("code").alias("suffix"), (F.col("n") / F.col("total")).alias("suffix_share"))
     better = (frequent.where(F.col("width") > 1).withColumn("suffix", cut("code", F.col("width") - 1)).join(suffix, "suffix")
               .groupBy("context").agg(F.sum(F.col("n") * F.log(F.col("n") / F.col("total") / F.col("suffix_share"))).alias("gain"),

@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import math
 import string
+import zlib
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -76,7 +77,7 @@ def _block(number: int, parts: list[tuple]) -> Iterator[pa.RecordBatch]:
                         ("position", pa.int32()), ("word", pa.binary()), ("trained", pa.int64())])
     for columns in (
             {"doc_id": pa.array(ids, pa.int64()), "held_out": pa.array(held, pa.bool_()), "mark": pa.array(marks),
-             "words": pa.array([codes[a:b].tobytes() for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())], pa.binary())},
+             "words": pa.array([zlib.compress(codes[a:b].tobytes(), 1) for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())], pa.binary())},
             {"position": pa.array(np.arange(len(first), dtype=np.int32)), "mark": pa.array(np.repeat(marks, sizes)[first]),
              "word": take_spans(np.concatenate(data), starts[first], ends[first]), "trained": pa.array(trained, pa.int64())}):
         n = len(next(iter(columns.values())))
@@ -245,7 +246,7 @@ def _text_scores(tokens: int, kinds: int, ends: int, languages: dict[int, Langua
         values = np.zeros((3, len(at)))
         counts = words["count"].to_numpy()
         values[:, at] = counts > 0, base(counts), words["score"].to_numpy()
-        codes = texts["words"].to_pylist()
+        codes = [zlib.decompress(c) for c in texts["words"].to_pylist()]
         sizes = np.array([len(c) // 4 for c in codes], dtype=np.int64)
         owner = np.repeat(np.arange(len(codes)), sizes)
         flat = np.frombuffer(b"".join(codes), dtype="<i4")

@@ -2,11 +2,17 @@
 
 Streams read the raw table files with Structured Streaming
 (``trigger(availableNow=True)``: everything available, in as many
-micro-batches as the source limits allow, then stop).  Upserts apply the raw
-rows in arrival batches, one per calendar quarter of the row's own date, in
-time order.  State, checkpoints and keyed tables go to a fresh folder under
-the session's checkpoint folder unless ``state`` is given; rerunning with the
-same ``state`` resumes from the checkpoint without counting a row twice.
+micro-batches as the source limits allow, then stop).  State, checkpoints and
+keyed tables go to a fresh folder under the session's checkpoint folder unless
+``state`` is given; rerunning with the same ``state`` resumes from the
+checkpoint without counting a row twice.
+
+Upserts take the rows in one of two ways; use the same one for all runs on a
+``state``.  Without ``delivery``, the folder holds all rows so far: they are
+split by the calendar quarter of their own date, and quarters that late rows
+have changed are computed anew.  With ``delivery``, a name, the folder holds
+only the rows that this delivery adds, whatever their dates; a delivery that
+is repeated adds nothing.
 """
 
 from __future__ import annotations
@@ -23,15 +29,10 @@ def _state(spark: SparkSession, state: str | None, purpose: str) -> str:
     return (state or scratch_path(spark, purpose)).rstrip("/")
 
 
-def quarter_batches(df: DataFrame, ts_column: str) -> list[tuple[int, DataFrame]]:
-    """Split rows into (yyyyq, rows) batches by the quarter of ``ts_column``, oldest first; rows without one lead.
-
-    Only the list of quarters (a few dozen values) reaches the driver.
-    """
-    quarter = F.year(ts_column) * 10 + F.quarter(ts_column)
-    ids = sorted(r[0] for r in df.select(quarter.alias("q")).distinct().collect() if r[0] is not None)
-    undated = [(0, df.where(quarter.isNull()))]
-    return undated + [(int(q), df.where(quarter == F.lit(q))) for q in ids]
+def name_batches(df: DataFrame, ts_column: str, delivery: str | None = None) -> DataFrame:
+    """``df`` with a column ``batch``: ``delivery``, or else the quarter of ``ts_column``."""
+    quarter = F.concat_ws("-", F.year(ts_column), F.quarter(ts_column))  # empty for rows without a date
+    return df.withColumn("batch", quarter if delivery is None else F.lit(delivery))
 
 
 def order_paid_total_stream(spark: SparkSession, base: str, state: str | None = None,
@@ -60,15 +61,17 @@ def customer_rfm_stream(spark: SparkSession, base: str, state: str | None = None
                                     f"{root}/checkpoint")
 
 
-def customer_rfm_upsert(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+def customer_rfm_upsert(spark: SparkSession, base: str, state: str | None = None,
+                        delivery: str | None = None) -> DataFrame:
     root = _state(spark, state, "customer-upsert")
     m = marketplace(spark, base)
-    batches = quarter_batches(m.headers, "order_purchase_timestamp")
-    return inc.upsert_person_totals(spark, f"{root}/table", batches, m.accounts, m.payments)
+    headers = name_batches(m.headers, "order_purchase_timestamp", delivery)
+    return inc.upsert_person_totals(spark, f"{root}/table", headers, m.accounts, m.payments)
 
 
-def seller_metrics_upsert(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+def seller_metrics_upsert(spark: SparkSession, base: str, state: str | None = None,
+                          delivery: str | None = None) -> DataFrame:
     root = _state(spark, state, "seller-upsert")
     m = marketplace(spark, base)
-    batches = quarter_batches(m.lines, "shipping_limit_date")
-    return inc.upsert_seller_sums(spark, f"{root}/table", batches, m.headers, m.reviews)
+    lines = name_batches(m.lines, "shipping_limit_date", delivery)
+    return inc.upsert_seller_sums(spark, f"{root}/table", lines, m.headers, m.reviews)

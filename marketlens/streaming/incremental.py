@@ -1,13 +1,14 @@
 """Incremental maintenance of the per-order, per-person and per-seller aggregates.
 
-Two delivery styles share the keyed snapshot tables of ``keyed_table``:
+Rows arrive in one of two ways:
 
 * **streams** (Structured Streaming, ``trigger(availableNow=True)`` or any
-  trigger): progress is checkpointed by Spark; each micro-batch is applied in
-  ``foreachBatch`` under its batch id, so a batch replayed after a restart is
-  skipped instead of counted twice;
-* **upserts**: the caller hands over batches with increasing ids; re-applying
-  an id is a no-op.
+  trigger): progress is checkpointed by Spark; each micro-batch is applied to a
+  snapshot table of ``keyed_table`` in ``foreachBatch`` under its batch id, so
+  a batch replayed after a restart is skipped instead of counted twice;
+* **upserts**: the caller names the batch of each row, and ``batch_totals``
+  keeps the totals of each batch. Batches may come in any order. One that comes
+  again changes nothing, and one that has changed replaces its former rows.
 
 Where Spark's stateful aggregation can hold the running totals (one stream,
 one grouping) it does, and the sink replaces rows by key.  The customer
@@ -20,8 +21,6 @@ each touched order into a change of its person's totals.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
@@ -29,6 +28,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 from ..functions.dates import day_of, days_between
 from ..functions.money import from_cents, to_cents
 from ..sources.schemas import SCHEMAS
+from .batch_totals import BatchTotals
 from .keyed_table import KeyedTable
 
 ORDER_TOTALS = StructType([StructField("order_id", StringType()),
@@ -124,20 +124,23 @@ def seller_sums_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, ["seller_id"], SELLER_SUMS)
 
 
-def read_seller_sums(table: KeyedTable) -> DataFrame:
-    return table.read().select(
+def read_seller_sums(sums: DataFrame) -> DataFrame:
+    return sums.select(
         "seller_id", "fact_rows", from_cents("price_cents").alias("price_sum"),
         F.try_divide(F.col("review_sum").cast("double"), F.col("review_n").cast("double")).alias("review_mean"),
         "days_known", "days_sum")
 
 
-def seller_fact_sums(lines: DataFrame, headers: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Per-seller additive sums over lines x header rows x reviews (no imputation)."""
+def seller_fact_sums(lines: DataFrame, headers: DataFrame, reviews: DataFrame, *by: str) -> DataFrame:
+    """Per-seller additive sums over lines x header rows x reviews (no imputation).
+
+    ``by``: columns of ``lines`` to keep apart as well.
+    """
     orders = headers.select("order_id", days_between(day_of("order_delivered_carrier_date"),
                                                      day_of("order_purchase_timestamp")).alias("days"))
-    joined = (lines.select("order_id", "seller_id", "price").join(orders, "order_id")
+    joined = (lines.select(*by, "order_id", "seller_id", "price").join(orders, "order_id")
               .join(reviews.select("order_id", "review_score"), "order_id"))
-    return joined.groupBy("seller_id").agg(
+    return joined.groupBy(*by, "seller_id").agg(
         F.count("*").alias("fact_rows"),
         F.sum(to_cents("price")).alias("price_cents"),
         F.sum("review_score").alias("review_sum"),
@@ -146,14 +149,6 @@ def seller_fact_sums(lines: DataFrame, headers: DataFrame, reviews: DataFrame) -
         F.coalesce(F.sum("days"), F.lit(0)).cast("long").alias("days_sum"))
 
 
-def add_seller_sums(current: DataFrame, new: DataFrame) -> DataFrame:
-    cols = [f.name for f in SELLER_SUMS.fields if f.name != "seller_id"]
-    both = current.alias("c").join(new.alias("n"), "seller_id", "full")
-    return both.select("seller_id", *[
-        (F.coalesce(F.col(f"c.{c}"), F.lit(0)) + F.coalesce(F.col(f"n.{c}"), F.lit(0))).cast("long").alias(c)
-        for c in cols])
-
-
 def stream_seller_sums(spark: SparkSession, lines: DataFrame, headers: DataFrame,
                        reviews: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
     """Per-seller sums from a stream of order lines joined to complete orders and reviews."""
@@ -165,18 +160,17 @@ def stream_seller_sums(spark: SparkSession, lines: DataFrame, headers: DataFrame
         table.drop_superseded()
 
     _run(sums.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
-    return read_seller_sums(table)
+    return read_seller_sums(table.read())
 
 
-def upsert_seller_sums(spark: SparkSession, table_path: str,
-                       batches: Iterable[tuple[int, DataFrame]], headers: DataFrame,
+def upsert_seller_sums(spark: SparkSession, table_path: str, lines: DataFrame, headers: DataFrame,
                        reviews: DataFrame) -> DataFrame:
-    """Merge batches of order lines into the per-seller table, in id order."""
-    table = seller_sums_table(spark, table_path)
-    for batch_id, lines in batches:
-        table.merge(batch_id, seller_fact_sums(lines, headers, reviews), add_seller_sums)
-        table.drop_superseded()
-    return read_seller_sums(table)
+    """Merge order lines, each with the name of its ``batch``, into the stored per-seller table."""
+    table = BatchTotals(spark, table_path, SELLER_SUMS)
+    table.add(lines.select("batch", "order_id", "seller_id", "price"),
+              lambda new: seller_fact_sums(new, headers, reviews, "batch"))
+    sums = [F.sum(c).alias(c) for c in SELLER_SUMS.names if c != "seller_id"]
+    return read_seller_sums(table.read().groupBy("seller_id").agg(*sums))
 
 
 # ------------------------------------------------------------ person totals
@@ -186,8 +180,8 @@ def person_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, ["customer_unique_id"], PERSON_TOTALS)
 
 
-def read_person_totals(table: KeyedTable) -> DataFrame:
-    return (table.read().where(F.col("Frequency") > 0)
+def read_person_totals(totals: DataFrame) -> DataFrame:
+    return (totals.where(F.col("Frequency") > 0)
             .select("customer_unique_id", "last_purchase_date", "Frequency",
                     from_cents("monetary_cents").alias("Monetary")))
 
@@ -204,26 +198,26 @@ def add_person_totals(current: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def paid_person_totals(headers: DataFrame, accounts: DataFrame, payments: DataFrame) -> DataFrame:
-    """Per person totals of a batch of header rows against complete payments."""
+    """Totals per batch and person of header rows against complete payments."""
     paid = (payments.groupBy("order_id")
             .agg(F.coalesce(F.sum(to_cents("payment_value")), F.lit(0).cast("long")).alias("cents")))
-    rows = (headers.select("order_id", "customer_id", day_of("order_purchase_timestamp").alias("d"))
+    rows = (headers.select("batch", "order_id", "customer_id", day_of("order_purchase_timestamp").alias("d"))
             .join(accounts.select("customer_id", "customer_unique_id"), "customer_id")
             .join(paid, "order_id"))
-    return rows.groupBy("customer_unique_id").agg(
+    return rows.groupBy("batch", "customer_unique_id").agg(
         F.max("d").alias("last_purchase_date"), F.count("*").alias("Frequency"),
         F.sum("cents").alias("monetary_cents"))
 
 
-def upsert_person_totals(spark: SparkSession, table_path: str,
-                         batches: Iterable[tuple[int, DataFrame]], accounts: DataFrame,
+def upsert_person_totals(spark: SparkSession, table_path: str, headers: DataFrame, accounts: DataFrame,
                          payments: DataFrame) -> DataFrame:
-    """Merge batches of order header rows into the per-person table, in id order."""
-    table = person_table(spark, table_path)
-    for batch_id, headers in batches:
-        table.merge(batch_id, paid_person_totals(headers, accounts, payments), add_person_totals)
-        table.drop_superseded()
-    return read_person_totals(table)
+    """Merge order header rows, each with the name of its ``batch``, into the stored per-person table."""
+    table = BatchTotals(spark, table_path, PERSON_TOTALS)
+    table.add(headers.select("batch", "order_id", "customer_id", "order_purchase_timestamp"),
+              lambda new: paid_person_totals(new, accounts, payments))
+    return read_person_totals(table.read().groupBy("customer_unique_id").agg(
+        F.max("last_purchase_date").alias("last_purchase_date"), F.sum("Frequency").alias("Frequency"),
+        F.sum("monetary_cents").alias("monetary_cents")))
 
 
 def _contribution(state: DataFrame, accounts: DataFrame, prefix: str) -> DataFrame:
@@ -301,7 +295,7 @@ def stream_person_totals(spark: SparkSession, headers: DataFrame, payments: Data
         apply_order_events(spark, batch, batch_id, orders, persons, accounts)
 
     _run(order_events(headers, payments).writeStream.foreachBatch(sink), checkpoint)
-    return read_person_totals(persons)
+    return read_person_totals(persons.read())
 
 
 __all__ = ["stream_order_paid_totals", "stream_seller_sums", "stream_person_totals",

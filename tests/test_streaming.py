@@ -7,11 +7,13 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketlens.plans import results, stream_results
 from marketlens.sources.schemas import SCHEMAS
 from marketlens.sources.tables import marketplace
 from marketlens.streaming import incremental as inc
+from marketlens.streaming.batch_totals import BatchTotals
 from marketlens.streaming.keyed_table import KeyedTable
 
 from .compare import assert_same_rows
@@ -89,16 +91,59 @@ def test_customer_stream_with_late_rows(spark, sf001, workdir):
     assert {r.customer_unique_id: r.last_purchase_date for r in final.collect()} == last
 
 
-def test_upsert_is_idempotent_and_split_independent(spark, sf001, workdir):
+def _person_upsert(spark, m, table):
+    return lambda rows: inc.upsert_person_totals(spark, table, rows, m.accounts, m.payments)
+
+
+def test_late_rows_and_repeated_deliveries(spark, sf001, workdir):
+    m = marketplace(spark, sf001)
+    late = F.pmod(F.xxhash64("order_id"), F.lit(10)) == 0  # of all dates
+    first, second = (stream_results.name_batches(m.headers.where(part), "order_purchase_timestamp", name)
+                     for part, name in ((~late, "first"), (late, "second")))
+    upsert = _person_upsert(spark, m, os.path.join(workdir, "people"))
+    whole = _person_upsert(spark, m, os.path.join(workdir, "whole"))(m.headers.withColumn("batch", F.lit("all"))).collect()
+    part = _person_upsert(spark, m, os.path.join(workdir, "part"))(first).collect()
+    assert sum(r.Frequency for r in part) < sum(r.Frequency for r in whole)
+    assert_same_rows(upsert(first), part)
+    for delivery in (second, first, second):
+        assert_same_rows(upsert(delivery), whole)
+
+
+def test_quarters_take_in_late_rows(spark, sf001, workdir):
     m = marketplace(spark, sf001)
-    table = os.path.join(workdir, "people")
-    batches = stream_results.quarter_batches(m.headers, "order_purchase_timestamp")
-    inc.upsert_person_totals(spark, table, batches[:3], m.accounts, m.payments)
-    # re-applying the first batches is a no-op; then the rest
-    done = inc.upsert_person_totals(spark, table, batches, m.accounts, m.payments)
-    whole = inc.upsert_person_totals(spark, os.path.join(workdir, "one"),
-                                     [(1, m.headers)], m.accounts, m.payments)
-    assert_same_rows(done, whole.collect())
+    late = F.pmod(F.xxhash64("order_id"), F.lit(10)) == 0
+    headers = stream_results.name_batches(m.headers, "order_purchase_timestamp")
+    lines = stream_results.name_batches(m.lines, "shipping_limit_date")
+    people, sellers = os.path.join(workdir, "people"), os.path.join(workdir, "sellers")
+    _person_upsert(spark, m, f"{people}/table")(headers.where(~late))
+    inc.upsert_seller_sums(spark, f"{sellers}/table", lines.where(~late), m.headers, m.reviews)
+    assert_same_rows(stream_results.customer_rfm_upsert(spark, sf001, people),
+                     stream_results.customer_rfm_upsert(spark, sf001).collect())
+    assert_same_rows(stream_results.seller_metrics_upsert(spark, sf001, sellers),
+                     stream_results.seller_metrics_upsert(spark, sf001).collect())
+
+
+def test_batch_totals_write_only_what_changed(spark, workdir):
+    path = os.path.join(workdir, "t")
+    table = BatchTotals(spark, path, StructType().add("k", "string").add("n", "long"))
+
+    def add(*rows, total=F.sum("n")):
+        return table.add(spark.createDataFrame(rows, "batch string, k string, n long"),
+                         lambda new: new.groupBy("batch", "k").agg(total.alias("n")))
+
+    def now():
+        return sorted(tuple(r) for r in table.read().collect())
+    assert now() == []
+    assert add(("a", "x", 1), ("b", "x", 2), ("b", "y", 3))
+    with pytest.raises(Exception, match="stopped"):
+        add(("a", "x", 9), total=F.max(F.raise_error(F.lit("stopped")).cast("long")))
+    assert now() == [("a", "x", 1), ("b", "x", 2), ("b", "y", 3)]
+    assert add(("a", "x", 1), ("a", "x", 1))  # a repeated row is a change
+    assert not add(("a", "x", 1), ("a", "x", 1))
+    assert add(("b", "x", 2), ("b", "y", 3), ("c", "x", 9))
+    assert now() == [("a", "x", 2), ("b", "x", 2), ("b", "y", 3), ("c", "x", 9)]
+    last = max(os.listdir(f"{path}/totals"))
+    assert [tuple(r) for r in spark.read.parquet(f"{path}/totals/{last}").collect()] == [("c", "x", 9)]
 
 
 def test_seller_upsert_equals_stream(spark, sf001):

@@ -27,7 +27,3 @@ def days_between(end: Column | str, start: Column | str) -> Column:
 def months_between_days(end: Column | str, start: Column | str) -> Column:
     """Days from ``start`` to ``end`` in average Gregorian months (double)."""
     return F.datediff(end, start).cast("double") / F.lit(AVERAGE_MONTH_DAYS)
-
-
-def date_minus_days(d: Column | str, days: int) -> Column:
-    return F.date_sub(d, days)

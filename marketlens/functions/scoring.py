@@ -8,8 +8,6 @@ whole-stage codegen with no Python in the hot path.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,11 +43,6 @@ def score_code(*digits: Column | str) -> Column:
     return F.concat(*[_c(d).cast("string") for d in digits])
 
 
-def cut_scores(value: Column | str, cuts: Column, direction: str = UP) -> Column:
-    """Score against a three-element array column of cut points."""
-    return quartile_score(value, cuts[0], cuts[1], cuts[2], direction)
-
-
 def stable_mean(total: Column, count: Column, places: int = 9) -> Column:
     """Mean rounded to ``places`` decimals, so equal means compare equal.
 
@@ -57,8 +50,3 @@ def stable_mean(total: Column, count: Column, places: int = 9) -> Column:
     changes a value by less than half a unit in the 9th decimal.
     """
     return F.round(F.try_divide(total.cast("double"), count.cast("double")), places)
-
-
-def segment_flags(score_col: str, segments: Sequence[tuple[str, Column]]) -> list[Column]:
-    """Turn ``(name, predicate)`` pairs into 0/1 count expressions."""
-    return [F.count_if(pred).alias(name) for name, pred in segments]

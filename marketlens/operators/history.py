@@ -24,7 +24,6 @@ from ..functions.codes import dense_codes
 from ..functions.dates import days_between, months_between_days
 from ..functions.hashing import DEFAULT_SEED, DEFAULT_TEST_SHARE, split_label
 from ..functions.money import from_cents
-from .facts import review_facts
 
 LABEL_WINDOW_DAYS = 180
 FEATURE_COLUMNS = ("total_amount", "avg_review", "diff_first_today", "diff_first_last",
@@ -261,8 +260,3 @@ def train_test_split(training: DataFrame, seed: int = DEFAULT_SEED,
                      test_share: int = DEFAULT_TEST_SHARE) -> DataFrame:
     return training.select("customer_unique_id",
                            split_label("customer_unique_id", seed, test_share).alias("split"))
-
-
-def facts_from_tables(accounts: DataFrame, headers: DataFrame, reviews: DataFrame,
-                      payments: DataFrame) -> DataFrame:
-    return review_facts(accounts, headers, reviews, payments)

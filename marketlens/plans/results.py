@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.hashing import DEFAULT_SEED, DEFAULT_TEST_SHARE
 from ..operators import catalog, facts, history, profile, rfm, sellers, snapshots
 from ..session import materialize
 from ..sources.lookup import read_category_lookup
@@ -281,8 +282,9 @@ def training_set(spark: SparkSession, base: str, as_of=None) -> DataFrame:
     return history.training_set(_periods(spark, base), as_of)
 
 
-def train_test_split(spark: SparkSession, base: str) -> DataFrame:
-    return history.train_test_split(training_set(spark, base))
+def train_test_split(spark: SparkSession, base: str, seed: int = DEFAULT_SEED,
+                     test_share: int = DEFAULT_TEST_SHARE) -> DataFrame:
+    return history.train_test_split(training_set(spark, base), seed, test_share)
 
 
 def global_date_stats(spark: SparkSession, base: str) -> DataFrame:

@@ -9,7 +9,7 @@ DEFAULT_SEED = 31
 DEFAULT_TEST_SHARE = 20
 
 
-def hash_bucket(key: Column | str, seed: int = DEFAULT_SEED, buckets: int = 100) -> Column:
+def hash_bucket(key: Column | str, seed: int | str = DEFAULT_SEED, buckets: int = 100) -> Column:
     """First 8 hex digits of md5('<seed>:<key>') as an unsigned number, mod ``buckets``.
 
     Depends only on the key, never on row order or partitioning, unlike

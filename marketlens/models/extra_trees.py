@@ -4,9 +4,9 @@ MLlib has no Extra Trees, so all trees are grown together, one level at a
 time, with the training rows staying distributed:
 
 1. *statistics pass* - each task routes its rows down every tree (the splits
-   chosen so far are broadcast), keeps rows that reach an open node, and
-   emits partial (count, positives, per-feature min/max) per (tree, node);
-   a ``groupBy`` merges the partials.
+   chosen so far are broadcast), adds up rows that reach an open node, and at
+   its end emits one partial (count, positives, per-feature min/max) per (tree,
+   node); a ``groupBy`` merges the partials.
 2. the driver draws, per open node, ``max_features`` features among those not
    constant in the node and one threshold for each, uniformly in the node's
    [min, max); the seed of each draw is (seed, tree, node), so results do not
@@ -138,31 +138,23 @@ class ExtraTreesClassifier:
 
         def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             feat, thr, st = bc.value
+            first, width = 2 ** depth - 1, 2 ** depth  # open nodes all lie on this level
+            n, n1 = np.zeros((nt, width), dtype=np.int64), np.zeros((nt, width))
+            lo, hi = np.full((nt, width, nf), np.inf), np.full((nt, width, nf), -np.inf)
             for pdf in batches:
                 x = pdf[[f"x{i}" for i in range(nf)]].to_numpy(dtype=np.float64)
                 y = pdf["y"].to_numpy(dtype=np.float64)
-                parts = []
                 for t in range(nt):
                     node = _route(x, feat, thr, st, t, depth)
                     keep = st[t, node] == OPEN
-                    if not keep.any():
-                        continue
-                    frame = pd.DataFrame(x[keep], columns=[f"v{i}" for i in range(nf)])
-                    frame["node"] = node[keep]
-                    frame["y"] = y[keep]
-                    g = frame.groupby("node", sort=False)
-                    out = pd.DataFrame({"n": g.size(), "n1": g["y"].sum()})
-                    for i in range(nf):
-                        out[f"lo{i}"] = g[f"v{i}"].min()
-                        out[f"hi{i}"] = g[f"v{i}"].max()
-                    out = out.reset_index()
-                    out.insert(0, "t", t)
-                    parts.append(out)
-                if parts:
-                    res = pd.concat(parts, ignore_index=True)
-                    res["n"] = res["n"].astype("int64")
-                    res["n1"] = res["n1"].round().astype("int64")
-                    yield res[[f.name for f in schema.fields]]
+                    at = node[keep] - first
+                    n[t] += np.bincount(at, minlength=width)
+                    n1[t] += np.bincount(at, weights=y[keep], minlength=width)
+                    np.minimum.at(lo[t], at, x[keep])
+                    np.maximum.at(hi[t], at, x[keep])
+            t, at = np.nonzero(n)
+            yield pd.DataFrame({"t": t, "node": at + first, "n": n[t, at], "n1": n1[t, at].round().astype(np.int64)}
+                               | {f"lo{i}": lo[t, at, i] for i in range(nf)} | {f"hi{i}": hi[t, at, i] for i in range(nf)})
 
         merged = (data.mapInPandas(partial, schema).groupBy("t", "node")
                   .agg(F.sum("n").alias("n"), F.sum("n1").alias("n1"),
@@ -191,27 +183,21 @@ class ExtraTreesClassifier:
 
         def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             feat, thr, st, cf, cc = bc.value
+            first, level = 2 ** depth - 1, 2 ** depth
+            nl, n1l = np.zeros((nt, width, level), dtype=np.int64), np.zeros((nt, width, level), dtype=np.int64)
             for pdf in batches:
                 x = pdf[[f"x{i}" for i in range(nf)]].to_numpy(dtype=np.float64)
                 y = pdf["y"].to_numpy(dtype=np.float64)
                 rows = np.arange(x.shape[0])
-                parts = []
                 for t in range(nt):
                     node = _route(x, feat, thr, st, t, depth)
                     for c in range(width):
                         f = cf[t, node, c]
-                        keep = (st[t, node] == OPEN) & (f >= 0)
-                        if not keep.any():
-                            continue
-                        left = x[rows[keep], f[keep]] <= cc[t, node[keep], c]
-                        frame = pd.DataFrame({"node": node[keep], "l": left.astype(np.int64),
-                                              "l1": (left & (y[keep] > 0.5)).astype(np.int64)})
-                        g = frame.groupby("node", sort=False).sum().reset_index()
-                        g.insert(0, "t", t)
-                        g.insert(2, "c", c)
-                        parts.append(g.rename(columns={"l": "nl", "l1": "n1l"}))
-                if parts:
-                    yield pd.concat(parts, ignore_index=True)[["t", "node", "c", "nl", "n1l"]]
+                        left = (st[t, node] == OPEN) & (f >= 0) & (x[rows, f] <= cc[t, node, c])
+                        nl[t, c] += np.bincount(node[left] - first, minlength=level)
+                        n1l[t, c] += np.bincount(node[left & (y > 0.5)] - first, minlength=level)
+            t, c, at = np.nonzero(nl)
+            yield pd.DataFrame({"t": t, "node": at + first, "c": c, "nl": nl[t, c, at], "n1l": n1l[t, c, at]})
 
         merged = (data.mapInPandas(partial, schema).groupBy("t", "node", "c")
                   .agg(F.sum("nl").alias("nl"), F.sum("n1l").alias("n1l")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.money import from_cents, to_cents
@@ -126,7 +126,7 @@ def result_preview(parts: Sequence[tuple[str, DataFrame, str]], n: int = 5) -> D
     return out
 
 
-def global_date_stats(paid: DataFrame, dates: DataFrame, raw_sellers: DataFrame,
+def global_date_stats(paid: DataFrame, dates: DataFrame, mean_dispatch_days: Column,
                       days: int = 180) -> DataFrame:
     """One row of table-wide anchors, each a scalar subquery.
 
@@ -138,9 +138,8 @@ def global_date_stats(paid: DataFrame, dates: DataFrame, raw_sellers: DataFrame,
     cutoff = F.date_sub(last, days)
     hist_last = dates.agg(F.max(F.when(F.col("purchase_date") <= cutoff,
                                        F.col("purchase_date")))).scalar()
-    mean = raw_sellers.agg(F.avg(F.col("days").cast("double"))).scalar()
     return spark.range(1).select(
         anchor.alias("rfm_anchor_date"), last.alias("review_fact_last_date"),
         cutoff.alias("cutoff_date"), hist_last.alias("history_last_date"),
-        mean.alias("mean_days_to_del"))
+        mean_dispatch_days.alias("mean_days_to_del"))
 

@@ -76,6 +76,16 @@ def review_facts(accounts: DataFrame, headers: DataFrame, reviews: DataFrame,
                     "purchase_date", "review_score", "paid_cents"))
 
 
+def latest_review_fact_date(accounts: DataFrame, headers: DataFrame, reviews: DataFrame,
+                            payments: DataFrame) -> DataFrame:
+    """One row, ``last_date``: the latest purchase date of the review facts, without building them."""
+    orders = headers.select("order_id", "customer_id", day_of("order_purchase_timestamp").alias("purchase_date"))
+    return (orders.join(payments.select("order_id"), "order_id", "left_semi")
+            .join(reviews.select("order_id"), "order_id", "left_semi")
+            .join(accounts.select("customer_id"), "customer_id", "left_semi")
+            .agg(F.max("purchase_date").alias("last_date")))
+
+
 def order_review_facts(accounts: DataFrame, headers: DataFrame, reviews: DataFrame,
                        payments: DataFrame) -> DataFrame:
     """Review facts with the paid total as a double, for reporting."""

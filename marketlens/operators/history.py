@@ -86,14 +86,16 @@ def person_dates(facts: DataFrame) -> DataFrame:
         F.max(F.struct("order_id", "customer_city", "customer_state")).alias("latest"))
 
 
-def periods_from_dates(dates: DataFrame, days: int = LABEL_WINDOW_DAYS) -> DataFrame:
+def periods_from_dates(dates: DataFrame, days: int = LABEL_WINDOW_DAYS, cutoff: Column | None = None) -> DataFrame:
     """Per person with any review fact, history and window aggregates together.
 
     Columns: ``customer_unique_id, fact_rows, h_rows, h_cents, h_rev_sum,
     h_rev_n, first_date, last_date, location`` (struct of date, order id,
     city, state of the latest history fact) and ``w_rows, w_cents``.
+    ``cutoff``: the last day of history, by default ``days`` before the latest fact.
     """
-    cutoff = F.date_sub(dates.agg(F.max("purchase_date")).scalar(), days)
+    if cutoff is None:
+        cutoff = F.date_sub(dates.agg(F.max("purchase_date")).scalar(), days)
     hist = F.col("purchase_date") <= cutoff
     win = ~hist
     return dates.groupBy("customer_unique_id").agg(
@@ -220,8 +222,7 @@ def encode_locations(features: DataFrame, city_codes: DataFrame, state_codes: Da
                        text, "left")
         if allow_unseen:
             unseen = codes.agg(F.coalesce(F.max("code") + 1, F.lit(0).cast("long"))).scalar()
-            out = out.withColumn(name, F.when(F.col(text).isNull(), F.lit(None).cast("long"))
-                                 .otherwise(F.coalesce(F.col(name), unseen)))
+            out = out.withColumn(name, F.coalesce(F.col(name), unseen))
     return out
 
 
@@ -237,6 +238,20 @@ def feature_table(periods: DataFrame, as_of=None, keep_text: bool = False) -> Da
     return coded.select(*cols)
 
 
+def codes_in(features: DataFrame) -> DataFrame:
+    """``column_name, value, code``: the location codes used in a feature table that kept its text."""
+    parts = [features.select(F.lit(name).alias("column_name"), F.col(text).alias("value"), F.col(name).alias("code"))
+             for text, name in (("city_text", "customer_city"), ("state_text", "customer_state"))]
+    return parts[0].unionByName(parts[1]).where(F.col("value").isNotNull()).distinct()
+
+
+def features_with_codes(periods: DataFrame, codes: DataFrame, as_of=None) -> DataFrame:
+    """Features of new rows with stored location codes (see ``codes_in``), and window cents."""
+    city, state = (codes.where(F.col("column_name") == name) for name in ("customer_city", "customer_state"))
+    coded = encode_locations(_features(history_persons(periods), as_of), city, state, allow_unseen=True)
+    return coded.select("customer_unique_id", *FEATURE_COLUMNS, "w_cents")
+
+
 def customer_features(periods: DataFrame, as_of=None) -> DataFrame:
     return feature_table(periods, as_of).select("customer_unique_id", *FEATURE_COLUMNS)
 

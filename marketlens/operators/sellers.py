@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.dates import day_of, days_between
 from ..functions.money import from_cents
 from ..functions.scoring import DOWN, UP, score_code, stable_mean
 from . import scorecard
@@ -65,6 +66,20 @@ def imputation_mean(raw: DataFrame) -> Column:
     return raw.agg(F.avg(F.col("days").cast("double"))).scalar()
 
 
+def mean_dispatch_days(lines: DataFrame, headers: DataFrame, reviews: DataFrame) -> Column:
+    """The same mean as a scalar subquery that does not build the facts.
+
+    An order's days count once for each pair of its lines and reviews, so
+    counts per order are enough.
+    """
+    orders = headers.select("order_id", days_between(day_of("order_delivered_carrier_date"),
+                                                     day_of("order_purchase_timestamp")).alias("days")).dropna()
+    pairs = (orders.join(lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("l")), "order_id")
+             .join(reviews.groupBy("order_id").agg(F.count(F.lit(1)).alias("r")), "order_id"))
+    weight = F.col("l") * F.col("r")
+    return pairs.agg(F.try_divide(F.sum(F.col("days") * weight).cast("double"), F.sum(weight).cast("double"))).scalar()
+
+
 def metrics_from_partials(partials: DataFrame) -> DataFrame:
     """Finish per-seller metrics once the global mean is known."""
     mean = partials.agg(F.try_divide(F.sum("known_days").cast("double"),
@@ -91,30 +106,35 @@ def seller_metrics(lines: DataFrame, headers: DataFrame, reviews: DataFrame) ->
     return metrics_from_partials(seller_partials(raw_seller_facts(lines, headers, reviews)))
 
 
-def imputed_seller_facts(raw: DataFrame) -> DataFrame:
-    """Raw facts with ``days_to_del`` imputed (double), before dropping negatives."""
+def imputed_seller_facts(raw: DataFrame, mean: Column | None = None) -> DataFrame:
+    """Raw facts with ``days_to_del`` imputed (double), before dropping negatives.
+
+    ``mean``: see ``mean_dispatch_days``; by default it is taken from ``raw``,
+    which should then be a written table.
+    """
+    mean = imputation_mean(raw) if mean is None else mean
     return raw.select("order_id", "seller_id", "price", "review_score",
-                      F.coalesce(F.col("days").cast("double"), imputation_mean(raw)).alias("days_to_del"))
+                      F.coalesce(F.col("days").cast("double"), mean).alias("days_to_del"))
 
 
-def split_seller_facts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_seller_facts(raw: DataFrame, mean: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """(kept, rejected): rows with ``days_to_del >= 0`` and the rest.
 
     Both sides come from the same imputed rows, so together they make up all
     facts; the rejected side is the audit trail of what the scorecard ignores.
     """
-    imputed = imputed_seller_facts(raw)
+    imputed = imputed_seller_facts(raw, mean)
     kept = imputed.where(F.col("days_to_del") >= 0)
     rejected = imputed.where(~(F.col("days_to_del") >= 0) | F.col("days_to_del").isNull())
     return kept, rejected
 
 
 def seller_facts(lines: DataFrame, headers: DataFrame, reviews: DataFrame) -> DataFrame:
-    return split_seller_facts(raw_seller_facts(lines, headers, reviews))[0]
+    return split_seller_facts(raw_seller_facts(lines, headers, reviews), mean_dispatch_days(lines, headers, reviews))[0]
 
 
 def negative_dispatch_rows(lines: DataFrame, headers: DataFrame, reviews: DataFrame) -> DataFrame:
-    rejected = split_seller_facts(raw_seller_facts(lines, headers, reviews))[1]
+    rejected = split_seller_facts(raw_seller_facts(lines, headers, reviews), mean_dispatch_days(lines, headers, reviews))[1]
     return rejected.where(F.col("days_to_del") < 0)
 
 

@@ -13,9 +13,8 @@ under the session's checkpoint folder is used.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ..models import learners
+from ..models import clusters, learners
 from ..models.data import KEY, numeric_features
 from ..operators import facts, history, profile, rfm, sellers
 from ..session import scratch_path
@@ -36,10 +35,21 @@ def _write(df: DataFrame, path: str, partition_by: str | None = None) -> DataFra
     return df.sparkSession.read.parquet(path)
 
 
-def raw_tables_load(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
-    """Validate and write the nine raw tables; one summary row per table."""
+def raw_tables_load(spark: SparkSession, base: str, output: str | None = None,
+                    source_format: str = "parquet") -> DataFrame:
+    """Validate and write the nine raw tables; one summary row per table.
+
+    ``source_format``: ``parquet``, or ``text`` for ``<table>.csv`` files.
+    """
     out = _out(spark, output, "raw-load")
-    return _write(load_raw_tables(spark, base, out), f"{out}/summary")
+    return _write(load_raw_tables(spark, base, out, source_format=source_format), f"{out}/summary")
+
+
+def raw_text_load(spark: SparkSession, extracts: str, output: str | None = None) -> DataFrame:
+    """Load the nine raw tables from comma-separated text and return the loaded reviews."""
+    out = _out(spark, output, "text-load")
+    raw_tables_load(spark, extracts, out, "text")
+    return spark.read.parquet(f"{out}/tables/order_reviews")
 
 
 def customer_rfm_report(spark: SparkSession, base: str, output: str | None = None,
@@ -63,6 +73,17 @@ def customer_rfm_report(spark: SparkSession, base: str, output: str | None = Non
     return stored
 
 
+def rfm_clusters(spark: SparkSession, base: str, k: int = 4, seed: int = learners.DEFAULT_SEED,
+                 output: str | None = None) -> DataFrame:
+    """Group persons by similar recency, frequency and spend; writes ``clusters`` and ``centres``."""
+    out = _out(spark, output, "clusters")
+    m = marketplace(spark, base)
+    totals = _write(rfm.person_totals(facts.paid_orders(m.accounts, m.headers, m.payments)), f"{out}/person_totals")
+    found = _write(clusters.rfm_clusters(rfm.rfm_from_totals(totals), k, seed), f"{out}/clusters")
+    _write(clusters.cluster_centres(found), f"{out}/centres")
+    return found
+
+
 def seller_scorecard_report(spark: SparkSession, base: str, output: str | None = None,
                             method: str = "auto") -> DataFrame:
     """Score sellers and write the scorecard plus its reports.
@@ -102,13 +123,7 @@ def purchase_training_set_build(spark: SparkSession, base: str, output: str | No
     periods = _write(history.periods_from_dates(dates, days), f"{out}/person_periods")
     _write(history.purchase_labels(periods), f"{out}/labels")
     feats = _write(history.feature_table(periods, as_of, keep_text=True), f"{out}/feature_rows")
-    codes = (feats.select(F.lit("customer_city").alias("column_name"), F.col("city_text").alias("value"),
-                          F.col("customer_city").alias("code"))
-             .unionByName(feats.select(F.lit("customer_state").alias("column_name"),
-                                       F.col("state_text").alias("value"),
-                                       F.col("customer_state").alias("code")))
-             .where(F.col("value").isNotNull()).distinct())
-    _write(codes, f"{out}/location_codes")
+    _write(history.codes_in(feats), f"{out}/location_codes")
     _write(feats.select(KEY, *history.FEATURE_COLUMNS), f"{out}/features")
     stored = _write(history.labelled_rows(feats), f"{out}/labelled")
     _write(stored, f"{out}/split", partition_by="split")

@@ -13,11 +13,11 @@ inputs run once per result instead of once per pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.hashing import DEFAULT_SEED, DEFAULT_TEST_SHARE
-from ..operators import catalog, facts, history, profile, rfm, sellers, snapshots
+from ..operators import catalog, delivery, facts, history, loyalty, places, profile, rfm, sellers, snapshots
 from ..session import materialize
 from ..sources.lookup import read_category_lookup
 from ..sources.tables import marketplace, table_path
@@ -137,6 +137,40 @@ def distinct_persons_approx(spark: SparkSession, base: str) -> DataFrame:
     return catalog.distinct_persons_approx(m.accounts, m.headers, m.payments, m.lines)
 
 
+def cohort_retention(spark: SparkSession, base: str) -> DataFrame:
+    return loyalty.cohort_retention(materialize(loyalty.cohort_months(_paid(spark, base))))
+
+
+def categories_bought_together(spark: SparkSession, base: str) -> DataFrame:
+    m = marketplace(spark, base)
+    return loyalty.categories_bought_together(
+        materialize(loyalty.category_sets(m.lines, m.products, m.headers, m.accounts)))
+
+
+# ------------------------------------------------------------------ delivery
+
+
+def order_delivery_delay(spark: SparkSession, base: str) -> DataFrame:
+    m = marketplace(spark, base)
+    return delivery.order_delivery_delay(materialize(delivery.delivered_orders(m.headers, m.reviews)))
+
+
+def seller_deadline_report(spark: SparkSession, base: str) -> DataFrame:
+    m = marketplace(spark, base)
+    return delivery.seller_deadline_report(m.lines, m.headers)
+
+
+def clean_locations(spark: SparkSession, base: str) -> DataFrame:
+    m = marketplace(spark, base)
+    return places.clean_locations(m.accounts, m.merchants, m.zip_geo)
+
+
+def customer_seller_distance(spark: SparkSession, base: str) -> DataFrame:
+    m = marketplace(spark, base)
+    return places.with_correlation(materialize(
+        places.line_distances(m.lines, m.headers, m.accounts, m.merchants, m.zip_geo)))
+
+
 # ------------------------------------------------------------------- sellers
 
 
@@ -145,6 +179,11 @@ def _raw_sellers(spark: SparkSession, base: str) -> DataFrame:
     return facts.raw_seller_facts(m.lines, m.headers, m.reviews)
 
 
+def _mean_dispatch_days(spark: SparkSession, base: str) -> Column:
+    m = marketplace(spark, base)
+    return sellers.mean_dispatch_days(m.lines, m.headers, m.reviews)
+
+
 def _seller_metrics(spark: SparkSession, base: str) -> DataFrame:
     partials = materialize(sellers.seller_partials(_raw_sellers(spark, base)))
     return sellers.metrics_from_partials(partials)
@@ -159,11 +198,11 @@ def order_dispatch_days(spark: SparkSession, base: str) -> DataFrame:
 
 
 def seller_facts(spark: SparkSession, base: str) -> DataFrame:
-    return sellers.split_seller_facts(_raw_sellers(spark, base))[0]
+    return sellers.split_seller_facts(_raw_sellers(spark, base), _mean_dispatch_days(spark, base))[0]
 
 
 def negative_dispatch_rows(spark: SparkSession, base: str) -> DataFrame:
-    rejected = sellers.split_seller_facts(_raw_sellers(spark, base))[1]
+    rejected = sellers.split_seller_facts(_raw_sellers(spark, base), _mean_dispatch_days(spark, base))[1]
     return rejected.where(F.col("days_to_del") < 0)
 
 
@@ -241,8 +280,9 @@ def cutoff_date(spark: SparkSession, base: str, days: int = history.LABEL_WINDOW
 
 def history_window_split(spark: SparkSession, base: str,
                          days: int = history.LABEL_WINDOW_DAYS) -> DataFrame:
-    cutoff = history.cutoff_of(_dates(spark, base), days)
-    return history.history_window_split(_review_facts(spark, base), cutoff)
+    m = marketplace(spark, base)
+    last = facts.latest_review_fact_date(m.accounts, m.headers, m.reviews, m.payments)
+    return history.history_window_split(_review_facts(spark, base), F.date_sub(last.scalar(), days))
 
 
 def window_spend(spark: SparkSession, base: str) -> DataFrame:
@@ -289,7 +329,7 @@ def train_test_split(spark: SparkSession, base: str, seed: int = DEFAULT_SEED,
 
 def global_date_stats(spark: SparkSession, base: str) -> DataFrame:
     return catalog.global_date_stats(_paid(spark, base), _dates(spark, base),
-                                     _raw_sellers(spark, base))
+                                     _mean_dispatch_days(spark, base))
 
 
 # ------------------------------------------------------------------ catalogue

@@ -23,7 +23,11 @@ def strip_bom_columns(df: DataFrame) -> DataFrame:
 
 
 def read_delimited_text(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """Header-bound, all-text read of a delimited file, byte-order mark removed."""
+    """Header-bound, all-text read of a delimited file, byte-order mark removed.
+
+    Quoted values keep their line breaks, and an empty value is null. A file
+    is read by one task, so large extracts should come as several files.
+    """
     df = (spark.read.option("header", True).option("sep", sep).option("encoding", "UTF-8")
           .option("inferSchema", False).option("multiLine", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
           .option("ignoreTrailingWhiteSpace", False).option("mode", "PERMISSIVE")
@@ -31,7 +35,8 @@ def read_delimited_text(spark: SparkSession, path: str, sep: str = ",") -> DataF
     df = strip_bom_columns(df)
     first = df.columns[0]
     # a mark that survived inside the first value of the first row
-    return df.withColumn(first, F.regexp_replace(F.col(first), f"^{BOM}", ""))
+    df = df.withColumn(first, F.regexp_replace(F.col(first), f"^{BOM}", ""))
+    return df.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in df.columns])
 
 
 def read_category_lookup(spark: SparkSession, path: str) -> DataFrame:

@@ -6,72 +6,59 @@ bad rows go to a quarantine table with the table name, the raw row as JSON
 and the reason.  Outputs are written in overwrite mode, so a rerun after a
 stop replaces them instead of appending a second copy.
 
-Inputs may be Parquet (already typed) or delimited text with a header (every
-column read as text, then converted with ``try_cast``; the lookup's byte-order
-mark is stripped from the header).
+Inputs may be Parquet or delimited text with a header (every column read as
+text; the lookup's byte-order mark is stripped from the header). Columns that
+are not stored with their declared type are converted with ``try_cast``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from .lookup import read_delimited_text
 from .schemas import SCHEMAS, TABLE_NAMES
 from .tables import table_path
 
 
-def _typed_from_text(raw: DataFrame, schema: StructType) -> tuple[DataFrame, Column]:
-    """Convert text columns to the schema; also return a 'some value failed' flag."""
-    cols, failures = [], []
+def validate(df: DataFrame, schema: StructType) -> DataFrame:
+    """Typed rows with ``__bad`` (bool), ``__reason`` and ``__record`` columns.
+
+    A column stored with another type than declared, as all those of text
+    files are, is converted value by value; a column that is missing is null.
+    """
+    columns, failed = [], F.lit(False)
     for field in schema.fields:
-        if field.name in raw.columns:
-            text = F.col(field.name)
-        else:
-            text = F.lit(None).cast("string")
-        if isinstance(field.dataType, StringType):
-            value = text
-        else:
-            value = F.expr(f"try_cast(`{field.name}` AS {field.dataType.simpleString()})") \
-                if field.name in raw.columns else F.lit(None).cast(field.dataType)
-            failures.append(text.isNotNull() & (F.trim(text) != "") & value.isNull())
-        cols.append(value.alias(field.name))
-    failed = F.lit(False)
-    for f in failures:
-        failed = failed | f
-    return raw.select(*cols, failed.alias("__type_error"),
-                      F.to_json(F.struct(*[F.col(c) for c in raw.columns])).alias("__record")), failed
-
-
-def validate(df: DataFrame, schema: StructType, from_text: bool) -> DataFrame:
-    """Typed rows with ``__bad`` (bool), ``__reason`` and ``__record`` columns."""
-    if from_text:
-        typed, _ = _typed_from_text(df, schema)
-    else:
-        typed = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields],
-                          F.lit(False).alias("__type_error"),
-                          F.to_json(F.struct(*[F.col(f.name) for f in schema.fields])).alias("__record"))
+        if field.name not in df.columns:
+            columns.append(F.lit(None).cast(field.dataType).alias(field.name))
+            continue
+        stored = F.col(field.name)
+        if df.schema[field.name].dataType == field.dataType:
+            columns.append(stored)
+            continue
+        value = stored.try_cast(field.dataType)
+        failed = failed | (stored.isNotNull() & (F.trim(stored.cast("string")) != "") & value.isNull())
+        columns.append(value.alias(field.name))
     key = schema.fields[0].name
-    key_text = F.col(key).cast("string")
-    missing_key = key_text.isNull() | (F.trim(key_text) == "")
-    reason = (F.when(missing_key, F.lit("missing key"))
-              .when(F.col("__type_error"), F.lit("type error")))
-    return typed.withColumn("__reason", reason).withColumn("__bad", reason.isNotNull())
+    missing_key = F.col(key).isNull() | (F.trim(F.col(key).cast("string")) == "")
+    reason = F.when(missing_key, F.lit("missing key")).when(F.col("__type_error"), F.lit("type error"))
+    return (df.select(*columns, failed.alias("__type_error"), F.to_json(F.struct("*")).alias("__record"))
+            .withColumn("__reason", reason).withColumn("__bad", reason.isNotNull()))
+
+
+def read_raw(spark: SparkSession, source: str, source_format: str) -> DataFrame:
+    """The rows as they are stored: typed for Parquet, all text for ``text``."""
+    return spark.read.parquet(source) if source_format == "parquet" else read_delimited_text(spark, source)
 
 
 def load_raw_table(spark: SparkSession, name: str, source: str, output: str,
                    source_format: str = "parquet") -> tuple[str, str]:
     """Validate and write one table; returns (good path, quarantine path)."""
     schema = SCHEMAS[name]
-    if source_format == "parquet":
-        raw = spark.read.schema(schema).parquet(source)
-        checked = validate(raw, schema, from_text=False)
-    else:
-        raw = read_delimited_text(spark, source)
-        checked = validate(raw, schema, from_text=True)
+    checked = validate(read_raw(spark, source, source_format), schema)
     good_path = f"{output.rstrip('/')}/tables/{name}"
     bad_path = f"{output.rstrip('/')}/quarantine/{name}"
     (checked.where(~F.col("__bad")).select(*[f.name for f in schema.fields])
@@ -86,10 +73,10 @@ def load_raw_table(spark: SparkSession, name: str, source: str, output: str,
 def load_raw_tables(spark: SparkSession, source_base: str, output: str,
                     tables: Sequence[str] = TABLE_NAMES, source_format: str = "parquet",
                     text_suffix: str = ".csv") -> DataFrame:
-    """Load every table; one summary row per table read back from the written output.
+    """Load every table; one summary row per table.
 
-    Counts come from the written files (Parquet row counts are in the file
-    footers), so they describe what was actually stored.
+    ``rows_read`` is counted from the source and the other two from the
+    written files, so a row that got lost would show.
     """
     rows = []
     for name in tables:
@@ -98,6 +85,6 @@ def load_raw_tables(spark: SparkSession, source_base: str, output: str,
         good, bad = load_raw_table(spark, name, src, output, source_format)
         written = spark.read.parquet(good).count()
         quarantined = spark.read.parquet(bad).count()
-        rows.append((name, written + quarantined, written, quarantined))
+        rows.append((name, read_raw(spark, src, source_format).count(), written, quarantined))
     return spark.createDataFrame(
         rows, "table_name string, rows_read bigint, rows_written bigint, rows_quarantined bigint")

@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.session import materialize
+
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """One table of the corpus folder."""
@@ -32,6 +34,20 @@ def text_key(text: str = "text") -> Column:
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
 
 
+def mark_among(rows: DataFrame, key: str, keys: DataFrame, bits: int = 1 << 28) -> DataFrame:
+    """``rows`` with the column ``among``: true where ``key`` (long) is in the same column of ``keys``, and for a few others.
+
+    Every task gets the keys as a table of at most ``bits`` bits, so ``rows``
+    stay where they are. More keys than that mark more of the others.
+    """
+    slot = F.pmod(F.col(key), F.lit(bits))
+    cell, place = F.shiftright(slot, 6), slot.bitwiseAND(F.lit(63)).cast("int")
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    cells = materialize(keys.groupBy(cell.alias("_cell")).agg(F.bit_or(one).alias("_bits")))
+    return (rows.join(F.broadcast(cells), cell == F.col("_cell"), "left")
+            .select(*rows.columns, F.coalesce(F.getbit("_bits", place) == 1, F.lit(False)).alias("among")))
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each slice holds about ``max_bytes`` of text.

@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marketlens.llm import queries
@@ -303,6 +304,16 @@ def test_rule_counts(spark, corpus, documents):
     assert found.where("kept and base_failed").count() == 0
 
 
+def test_copies_of_one_text_do_not_change_the_verdict_on_others(spark, corpus):
+    from marketlens.llm.perplexity_rules import judge_quality
+    docs = spark.read.parquet(f"{corpus}/documents.parquet").select("doc_id", "text", "lang")
+    one = docs.where("lang = 'fr' and length(text) > 500").orderBy("doc_id").limit(1)
+    copies = one.crossJoin(spark.range(1000)).select((-1 - F.col("id")).alias("doc_id"), "text", "lang")
+    alone, among_copies = (judge_quality(d).where("doc_id is null or doc_id >= 0").select("doc_id", "text_key", "kept", F.round("bits", 6))
+                           for d in (docs, docs.unionAll(copies)))
+    assert rows(among_copies) == rows(alone)
+
+
 def test_character_model_sums_to_one():
     from marketlens.llm.perplexity_rules import ORDER, SYMBOLS, character_ngrams, kneser_ney, surprise
     text = np.frombuffer(b"the cat sat on the mat. The dog sat on 42 logs, and that was that.\n" * 3, dtype=np.uint8)

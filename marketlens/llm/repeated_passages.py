@@ -4,15 +4,16 @@ A window is ``window`` consecutive words. Every word of a window that also
 starts earlier (in a document with a smaller id, or before it in the same
 document) is removed. Windows are judged on the texts as given.
 
-Seeds are winnowed: each window belongs to the least hash among its shorter
-word runs, so equal windows share a seed wherever they stand, and neighbouring
-windows mostly share one too. A seed travels once with the hashes of all
-windows around it, to its left and right. Where occurrences of a seed meet,
-matching windows of later occurrences are joined to the longest repeats.
+Each window has a seed: the least hash among its shorter word runs. Equal
+windows share a seed wherever they stand, and neighbouring windows mostly share
+one too, so there are few seeds to count. Only windows whose seed occurs more
+than once can be repeats. These meet by their own 64-bit hash, and the first
+place of each stays.
 
 Each task first settles the repeats among its own documents, and passes on
 only the first of them. A passage that a third of all documents share thus
-gives one row for each task, not one for each document.
+gives one row for each task, not one for each document. The windows at its
+edges share its seeds but differ, so they spread over all tasks.
 
 Defined results: words are separated by ASCII white space; a null text has
 none. A null document id counts below all others. Rows that repeat a document
@@ -26,15 +27,15 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import flat_text, text_key, text_slices
+from marketlens.llm.common import flat_text, mark_among, text_key, text_slices
 from marketlens.llm.words import WHITE_SPACE, WordHasher, mix, ngram_hashes
 
 LEAST_ID = np.iinfo(np.int64).min
-SPOT_SCHEMA = "seed long, doc_id long, text_key long, start int, length int, tags binary"
-SPAN_SCHEMA = "doc_id long, text_key long, start int, length int"
+SPOT_SCHEMA = "seed long, doc_id long, text_key long, start int, length int, settled boolean, keys array<long>"
 
 
 def _rolling_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -45,11 +46,11 @@ def _rolling_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - span)], values[width - span:]) if width > span else values
 
 
-def _later(keys: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For windows sorted by document and start: which repeat an earlier one, and each key's first."""
+def _later(keys: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Which windows repeat an earlier one, if sorted by document and start."""
     _, first, inverse = np.unique(keys, return_index=True, return_inverse=True)
     source = first[inverse]
-    return (doc[source] != doc) | (start[source] != start), first
+    return (doc[source] != doc) | (start[source] != start)
 
 
 def _runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,8 +64,24 @@ def _runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.append(starts[1:], len(columns[0]))
 
 
+def _seeds(window: int, seed_words: int) -> Callable:
+    """Count the places of each seed; neighbouring windows with one seed are one place."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher(WHITE_SPACE, fold_case=False)
+        for batch in text_slices(batches):
+            words = hasher.words(*flat_text(batch["text"]))
+            if len(words.hashes) < window:
+                continue
+            row = np.repeat(np.arange(len(batch)), np.diff(words.first))
+            whole = row[:len(row) - window + 1] == row[window - 1:]
+            seeds = _rolling_min(ngram_hashes(words.hashes, seed_words), window - seed_words + 1)[whole]
+            found, n = np.unique(seeds[_runs(row[:len(whole)][whole], seeds)[0]], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["seed", "n"])
+    return run
+
+
 def _block_spots(docs: list[tuple[int, int, np.ndarray]], window: int, seed_words: int) -> pa.RecordBatch:
-    """Seeds with the windows around them, and repeats within the block, which have no tags."""
+    """Seeds with the hashes of the windows around them, and repeats within the block, which are settled."""
     docs.sort(key=lambda d: d[:2])
     lengths = np.array([len(d[2]) for d in docs])
     hashes = np.concatenate([d[2] for d in docs])
@@ -75,18 +92,20 @@ def _block_spots(docs: list[tuple[int, int, np.ndarray]], window: int, seed_word
     seeds = _rolling_min(ngram_hashes(hashes, seed_words), window - seed_words + 1)[at]
     keys = ngram_hashes(hashes, window)[at]
     ids, texts = (np.array([d[k] for d in docs], dtype=np.int64) for k in (0, 1))
-    repeated, _ = _later(keys, ids[row], start)
+    repeated = _later(keys, ids[row], start)
 
     low, high = _runs(row, repeated, np.where(repeated, np.uint64(0), seeds))
-    known = repeated[low]
-    tags = (keys >> np.uint64(32)).astype(np.uint32)
-    # Repeats already settled need no meeting; their own place spreads them over the tasks.
-    spread = mix(ids[row[low]].astype(np.uint64) + start[low].astype(np.uint64))
+    settled = repeated[low]
+    # Settled repeats need no meeting; one hash of their own place spreads them over the tasks.
+    first = np.zeros(len(row), dtype=bool)
+    first[low] = True
+    spread = mix(ids[row].astype(np.uint64) + start.astype(np.uint64))
+    sent = np.where(repeated, spread, keys)[first | ~repeated].view(np.int64)
+    ends = np.concatenate([[0], np.cumsum(np.where(settled, 1, high - low))]).astype(np.int32)
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.where(known, spread, seeds[low]).view(np.int64)), pa.array(ids[row[low]]), pa.array(texts[row[low]]),
-         pa.array(start[low].astype(np.int32)), pa.array((high - low).astype(np.int32)),
-         pa.array([None if k else tags[a:b].tobytes() for k, a, b in zip(known.tolist(), low.tolist(), high.tolist())], pa.binary())],
-        ["seed", "doc_id", "text_key", "start", "length", "tags"])
+        [pa.array(seeds[low].view(np.int64)), pa.array(ids[row[low]]), pa.array(texts[row[low]]), pa.array(start[low].astype(np.int32)),
+         pa.array(np.where(settled, high - low, 1).astype(np.int32)), pa.array(settled), pa.ListArray.from_arrays(pa.array(ends), pa.array(sent))],
+        ["seed", "doc_id", "text_key", "start", "length", "settled", "keys"])
 
 
 def _spots(window: int, seed_words: int, block_words: int = 1 << 20) -> Callable:
@@ -107,46 +126,22 @@ def _spots(window: int, seed_words: int, block_words: int = 1 << 20) -> Callable
     return run
 
 
-def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeats among the occurrences of each seed; rows come sorted by seed, document and start."""
-    carried = None  # the last seed of the batch before: its distinct windows
-    for batch in batches:
-        seed, doc, text, start, length = (batch[c].to_numpy(zero_copy_only=False) for c in ("seed", "doc_id", "text_key", "start", "length"))
-        known = batch["tags"].is_null().to_numpy(zero_copy_only=False)
-        spans = [(doc[known], text[known], start[known], length[known])]
-        if len(seed):
-            low, high = _runs(seed)
-            meets = (high - low > 1)
-            meets[-1] = True
-            meets[0] |= carried is not None and carried[0] == seed[0]
-            use = np.flatnonzero(np.repeat(meets, high - low) & ~known)
-            column, n = batch["tags"].take(pa.array(use)), length[use]
-            tags = np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint32).astype(np.uint64)
-            offset = np.arange(len(tags)) - np.repeat(np.cumsum(n) - n, n)
-            row = np.repeat(use, n)
-            keys = mix(mix(seed[row].view(np.uint64)) + tags)
-            docs, starts = doc[row], start[row] + offset
-            before = carried[1:] if carried is not None and carried[0] == seed[0] else (keys[:0], docs[:0], starts[:0])
-            size = len(before[0])
-            keys, docs, starts = (np.concatenate(pair) for pair in zip(before, (keys, docs, starts)))
-            if len(keys):
-                repeated, first = _later(keys, docs, starts)
-                last = np.sort(first[np.concatenate([np.full(size, seed[0]), seed[row]])[first] == seed[-1]])
-                carried = (seed[-1], keys[last], docs[last], starts[last])
-                hits = np.flatnonzero(repeated[size:])
-                a, b = _runs(row[hits], offset[hits] - np.arange(len(hits)))
-                spans.append((docs[size:][hits[a]], text[row[hits[a]]], starts[size:][hits[a]], b - a))
-        columns = [np.concatenate(c) for c in zip(*spans)]
-        yield pa.RecordBatch.from_arrays([pa.array(c.astype(t)) for c, t in zip(columns, (np.int64, np.int64, np.int32, np.int32))],
-                                         ["doc_id", "text_key", "start", "length"])
+def meeting_windows(docs: DataFrame, window: int, seed_words: int) -> DataFrame:
+    """Windows that may be repeats, by ``key``, and runs of ``length`` windows that are ``settled`` repeats."""
+    seeds = docs.select("text").mapInArrow(_seeds(window, seed_words), "seed long, n long")
+    shared = seeds.groupBy("seed").agg(F.sum("n").alias("n")).where("n > 1")
+    spots = (docs.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), "text")
+             .mapInArrow(_spots(window, seed_words), SPOT_SCHEMA))
+    return (mark_among(spots, "seed", shared).where("settled or among")
+            .select("doc_id", "text_key", "start", "length", "settled", F.posexplode("keys").alias("at", "key"))
+            .select("key", "doc_id", "text_key", (F.col("start") + F.col("at")).alias("start"), "length", "settled"))
 
 
 def repeated_spans(docs: DataFrame, window: int = 20, seed_words: int = 10) -> DataFrame:
     """Per document with repeats: ``spans`` (start, length), runs of windows that also start earlier."""
-    spots = (docs.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), "text")
-             .mapInArrow(_spots(window, seed_words), SPOT_SCHEMA)
-             .repartition("seed").sortWithinPartitions("seed", "doc_id", "start"))
-    return (spots.mapInArrow(_spans, SPAN_SCHEMA)
+    # Rows of the same place share a rank, so they do not remove each other.
+    place = F.rank().over(Window.partitionBy("key", "settled").orderBy("doc_id", "start"))
+    return (meeting_windows(docs, window, seed_words).withColumn("place", place).where("settled or place > 1")
             .groupBy(F.when(F.col("doc_id") != LEAST_ID, F.col("doc_id")).alias("doc_id"), "text_key")
             .agg(F.collect_list(F.struct("start", "length")).alias("spans")))
 
@@ -155,14 +150,16 @@ def _cut(window: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, max_bytes=1 << 23):
             texts, words_in, words_out = [], [], []
-            for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist()):
+            spans = batch["spans"].flatten()
+            starts, lengths = (pc.struct_field(spans, name).to_numpy() for name in ("start", "length"))
+            stops = np.cumsum(pc.fill_null(pc.list_value_length(batch["spans"]), 0).to_numpy(zero_copy_only=False)).tolist()
+            for text, a, b in zip(batch["text"].to_pylist(), [0, *stops], stops):
                 words = (text or "").encode().split()  # splits at ASCII white space only
                 words_in.append(len(words))
-                if spans:
+                if a < b:
                     edges = np.zeros(len(words) + 1, dtype=np.int64)
-                    for s in spans:
-                        edges[s["start"]] += 1
-                        edges[s["start"] + s["length"] + window - 1] -= 1
+                    np.add.at(edges, starts[a:b], 1)
+                    np.add.at(edges, starts[a:b] + lengths[a:b] + window - 1, -1)
                     words = [words[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0).tolist()]
                 words_out.append(len(words))
                 texts.append(b" ".join(words))

@@ -246,6 +246,21 @@ def test_repeats_across_blocks_and_batches(spark, corpus, documents, monkeypatch
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
 
 
+def test_windows_with_half_a_hash_in_common_are_no_repeats(spark):
+    from marketlens.llm.repeated_passages import drop_repeated_passages
+    from marketlens.llm.words import WHITE_SPACE, WordHasher, ngram_hashes
+    shared, n = " ".join(f"w{k}" for k in range(19)), 300_000  # made up: texts that differ in their last word only
+    flat = np.frombuffer(" ".join([shared, *map(str, range(n))]).encode(), dtype=np.uint8)
+    hashes = WordHasher(WHITE_SPACE, fold_case=False).words(flat, np.array([0, len(flat)])).hashes
+    texts = np.concatenate([np.tile(hashes[:19], (n, 1)), hashes[19:, None]], axis=1)
+    half = ngram_hashes(texts.reshape(-1), 20)[::20] >> np.uint64(32)
+    _, inverse, counts = np.unique(half, return_inverse=True, return_counts=True)
+    alike = [(int(k), f"{shared} {k}") for k in np.flatnonzero(counts[inverse] > 1)]
+    assert len(alike) > 4
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(alike, len(alike)), "doc_id long, text string")
+    assert drop_repeated_passages(docs).where("n_removed > 0").count() == 0
+
+
 def test_document_tokens(spark, corpus, documents):
     tokenizer = Tokenizer.from_file(queries.tokenizer_file("byte_bpe_50k.json"))
     want = Counter()

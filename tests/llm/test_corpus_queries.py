@@ -261,6 +261,14 @@ def test_windows_with_half_a_hash_in_common_are_no_repeats(spark):
     assert drop_repeated_passages(docs).where("n_removed > 0").count() == 0
 
 
+def test_windows_around_a_shared_passage_spread(spark):
+    from marketlens.llm.repeated_passages import meeting_windows
+    passage = " ".join(f"w{k}" for k in range(30))
+    docs = spark.createDataFrame([(k, f"a{k} b{k} c{k} {passage} d{k} e{k}") for k in range(400)], "doc_id long, text string").repartition(4)
+    sizes = [r["count"] for r in meeting_windows(docs, 20, 10).groupBy("key").count().collect()]
+    assert len(sizes) > 400 and max(sizes) <= 4  # one row for each task at most
+
+
 def test_document_tokens(spark, corpus, documents):
     tokenizer = Tokenizer.from_file(queries.tokenizer_file("byte_bpe_50k.json"))
     want = Counter()

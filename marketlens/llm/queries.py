@@ -1,7 +1,7 @@
 """The operators applied to the corpus tables, with production settings.
 
 Each function takes the session and the folder that holds the tables
-``documents``, ``pages``, ``benchmark`` and ``labels``, and covers every row
+``documents``, ``embeddings``, ``pages``, ``benchmark`` and ``labels``, and covers every row
 and the whole of every text. Digests stand for texts where these would make
 the result as large as the corpus; the operators themselves return the texts.
 """
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.common import read_table
 from marketlens.llm.decontamination import benchmark_hits
+from marketlens.llm.lexical_search import search
 from marketlens.llm.line_dedup import drop_repeated_lines
 from marketlens.llm.near_duplicates import near_duplicates
 from marketlens.llm.packing import pack_documents
@@ -24,6 +25,7 @@ from marketlens.llm.site_quality import classify
 from marketlens.llm.suffix_tree import score_texts
 from marketlens.llm.token_counts import token_counts
 from marketlens.llm.url_filter import judge_urls
+from marketlens.llm.vector_graph import nearest_vectors
 
 ALLOWED_SITES = ["com/", "www.example.com/en/"]
 BLOCKED_SITES = ["example.com/en/", "net/es/", "net/fr/"]
@@ -95,3 +97,14 @@ def rule_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Counts that quality rules look at, and whether each document passes them."""
     return judge_quality(read_table(spark, base, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "bits")
+
+
+def similar_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, among all others."""
+    vectors = read_table(spark, base, "embeddings")
+    return nearest_vectors(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def documents_for_items(spark: SparkSession, base: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item, rare words counting most."""
+    return search(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))

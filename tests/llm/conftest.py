@@ -70,6 +70,8 @@ def corpus(spark) -> str:
     write(pd.DataFrame({"page_id": range(len(urls)), "url": urls, "html": "clash"}), "pages", "page_id long, url string, html string")
     labels = documents.dropna(subset="doc_id").drop_duplicates("doc_id")
     write(pd.DataFrame({"doc_id": labels["doc_id"], "quality": 1, "toxic": 0}), "labels", "doc_id long, quality int, toxic int")
+    vectors = [(i, [float(i % 7), 1.0, float(i % 3)]) for i in range(50)]
+    spark.createDataFrame(vectors, "vec_id long, embedding array<float>").write.parquet(os.path.join(base, "embeddings.parquet"))
     return base
 
 
@@ -83,6 +85,6 @@ def documents(spark, corpus) -> list[tuple]:
 def empty_corpus(spark, corpus) -> str:
     """The same tables without rows."""
     base = tempfile.mkdtemp(prefix="marketlens-corpus-", dir="/tmp")
-    for name in ("documents", "benchmark", "pages", "labels"):
+    for name in ("documents", "embeddings", "benchmark", "pages", "labels"):
         spark.read.parquet(f"{corpus}/{name}.parquet").limit(0).write.parquet(f"{base}/{name}.parquet")
     return base

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import random
 import re
 import struct
 import zlib
@@ -44,7 +45,8 @@ def rows(df) -> Counter:
 
 def test_empty_tables_give_empty_results(spark, empty_corpus):
     for query in (queries.shared_lines, queries.near_duplicate_groups, queries.packed_sequences, queries.judged_urls, queries.benchmark_overlap,
-                  queries.passages_removed, queries.document_tokens, queries.document_scores, queries.document_quality, queries.rule_verdicts):
+                  queries.passages_removed, queries.document_tokens, queries.document_scores, queries.document_quality, queries.rule_verdicts,
+                  queries.similar_vectors, queries.documents_for_items):
         assert query(spark, empty_corpus).count() == 0, query.__name__
 
 
@@ -369,3 +371,116 @@ def test_rules_keep_good_documents(spark):
     judged = judge_quality(docs).join(test, "doc_id").where("not base_failed").toPandas()
     assert judged[judged.quality == 1].kept.mean() > 0.98
     assert judged[judged.quality == 0].kept.mean() < 0.7
+
+
+def runs_of(words: list, least_exponent: int, least_length: int) -> list[tuple[int, int, int]]:
+    """(start, length, period) of every run, found by comparing all words at every distance."""
+    found: dict[tuple[int, int], int] = {}
+    for period in range(1, len(words) // least_exponent + 1):
+        i = 0
+        while i + period < len(words):
+            start = i
+            while i + period < len(words) and words[i] == words[i + period]:
+                i += 1
+            if i > start and i + period - start >= max(least_length, least_exponent * period):
+                found.setdefault((start, i + period), period)
+            i += i == start
+    return sorted(((a, b - a, q) for (a, b), q in found.items()), key=lambda r: (r[0], r[2]))
+
+
+@pytest.mark.parametrize("least_exponent,least_length", [(2, 2), (3, 1), (4, 6)])
+def test_runs_of_made_up_words(least_exponent, least_length):
+    from marketlens.llm.periodic_runs import find_runs
+    from marketlens.llm.words import mix
+    rng = random.Random(7)
+    for _ in range(600):
+        texts = []
+        for _ in range(rng.randint(1, 4)):
+            kinds = rng.choice([1, 2, 3, 9])
+            text = [rng.randrange(kinds) for _ in range(rng.choice([0, 1, 5, 20, 70]))]
+            unit = [rng.randrange(kinds + 1) for _ in range(rng.randint(1, 9))]
+            at = rng.randint(0, len(text))
+            texts.append(text[:at] + (unit * 9)[:rng.randint(0, 9 * len(unit))] + text[at:])
+        first = np.cumsum([0, *map(len, texts)])
+        found = find_runs(mix(np.array(sum(texts, []), dtype=np.uint64) + np.uint64(5)), first, least_exponent, least_length)
+        want = [(a + at, a + at + n, q) for text, at in zip(texts, first.tolist()) for a, n, q in runs_of(text, least_exponent, least_length)]
+        assert list(zip(*(c.tolist() for c in found))) == want
+
+
+def test_collapsed_runs(spark, corpus, documents):
+    from marketlens.llm.periodic_runs import collapse_runs
+    made_up = [(1, "a b " * 9 + "end"), (2, "x " * 5), (3, "x\t" * 6), (4, None), (4, "la la la la la la di da"), (None, "p q r " * 40 + "p q")]
+    docs = spark.createDataFrame([*documents, *made_up], "doc_id long, text string").selectExpr("*", "1 AS n_words", "2 AS runs")
+    want = Counter()
+    for doc, text in [*documents, *made_up]:
+        w = words(text)
+        found = runs_of(w, 4, 6)
+        gone = {i for start, length, period in found for i in range(start + period, start + length)}
+        want[doc, len(w), tuple(found), " ".join(x for i, x in enumerate(w) if i not in gone)] += 1
+    assert sum(bool(r[2]) for r in want) > 5
+    assert Counter((r.doc_id, r.n_words, tuple(map(tuple, r.runs)), r.text) for r in collapse_runs(docs).collect()) == want
+
+
+@pytest.mark.parametrize("bundle_items,shard_docs", [(256, 8192), (5, 40)])
+def test_lexical_search(spark, corpus, documents, bundle_items, shard_docs):
+    from marketlens.llm.lexical_search import search
+    def split(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", low(text or ""))
+    docs = [(doc, Counter(split(text))) for doc, text in documents if split(text)]
+    n, total = len(docs), sum(c.total() for _, c in docs)
+    df = Counter(t for _, c in docs for t in c)
+    table = spark.read.parquet(f"{corpus}/benchmark.parquet")
+    items = defaultdict(set)
+    for item, text in table.select("item_id", "text").collect():
+        items[item] |= set(split(text))
+    want = {}
+    for item, terms in items.items():
+        scores = []
+        for doc, c in docs:
+            m = 50 + 50 * c.total() * n // total
+            score = sum(math.floor(1000 * math.log((2 * n + 2) / (2 * df[t] + 1))) * (10 ** 9 * c[t] // (1000 * c[t] + 20 * m)) for t in terms if t in c)
+            scores += [(-score, order(doc), doc)] if score else []
+        want |= {(item, k + 1): (doc, -score) for k, (score, _, doc) in enumerate(sorted(scores, key=lambda s: s[:2])[:20])}
+    found = search(spark.read.parquet(f"{corpus}/documents.parquet"), table, 20, bundle_items, shard_docs).collect()
+    assert len(found) == len(want) > 100
+    assert {(r.item_id, r.rank): (r.doc_id, r.score) for r in found} == want
+
+
+def test_nearest_vectors_are_mostly_the_true_ones(spark):
+    from marketlens.llm.vector_graph import nearest_vectors
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(3000, 24)) * rng.uniform(0.5, 2, size=(3000, 1))
+    vectors[1000:2000] = vectors[7]  # one vector that a third of all rows have
+    odd = [(9001, None), (9002, []), (9003, [0.0] * 24), (9004, [1.0] * 23 + [float("nan")]), (9005, [1.0] * 23 + [None]), (None, [1.0] * 24),
+           (9006, [1.0, 2.0]), (9007, [2.0, 1.0]), (9008, [float("inf")] * 24)]
+    rows = [*enumerate(vectors.tolist()), *odd]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").selectExpr("*", "'clash' AS key", "0 AS shard").repartition(8)
+    queries = table.where("vec_id % 20 = 0 OR vec_id > 9000")
+    found = defaultdict(list)
+    for r in nearest_vectors(table, queries, k=10, shard_vectors=700, query_block=40).orderBy("query_id", "rank").collect():
+        found[r.query_id].append((r.vec_id, r.score))
+    assert set(found) == {*range(0, 3000, 20), 9006, 9007}
+    assert found[9006] == [(9007, 4.0)] and found[9007] == [(9006, 4.0)]
+    hits = []
+    for query in range(0, 3000, 20):
+        score = vectors @ vectors[query]
+        score[query] = -np.inf
+        true = np.lexsort((np.arange(3000), -np.round(score, 9)))[:10]
+        ids = [i for i, _ in found[query]]
+        assert len(set(ids)) == 10 and query not in ids and np.allclose([s for _, s in found[query]], score[ids])
+        hits.append(len(set(ids) & set(true.tolist())) / 10)
+    assert np.mean(hits) > 0.95
+
+
+def test_every_query_finds_the_given_vectors(spark):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    rows = spark.read.parquet(f"{base}/embeddings.parquet").select("vec_id", "embedding").collect()
+    ids, vectors = np.array([r.vec_id for r in rows]), np.array([r.embedding for r in rows])
+    found = defaultdict(set)
+    for r in queries.similar_vectors(spark, base).collect():
+        found[r.query_id].add(r.vec_id)
+    true = {}
+    for q in np.flatnonzero(ids % 20 == 0):
+        near = ids[np.argsort(-(vectors @ vectors[q]), kind="stable")]
+        true[int(ids[q])] = set(near[near != ids[q]][:20].tolist())
+    assert np.mean([len(found[q] & near) / 20 for q, near in true.items()]) > 0.9

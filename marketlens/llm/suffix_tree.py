@@ -1,298 +1,204 @@
 """Score texts with a probabilistic suffix tree learned from part of them.
 
-A text is its words and then an end. Words seen in training are predicted by
-their counts in the text's language. A share of the probability, as large as
-the counts of rare words suggest, is left for new words. These the tree spells
-out, letter by letter up to a closing blank, each from up to ``depth`` bytes
-before it, back to a mark for the language before the word. A context enters
-the tree if it is frequent enough and if what follows it differs from what
-follows its suffix by more than its extra parameters explain. Predictions are
-smoothed towards the suffix (Witten-Bell), and the longest context in the tree
-decides. The language itself is predicted once for each text.
-
-A word's score depends on the word and the language alone, so it is computed
-once for each distinct pair. Texts are handled in blocks: a block sends its
-distinct words to be counted across the corpus, and gets back their counts and
-scores.
+A text is read as one running sequence of bytes: its words, blanks between
+them, and an end. Each byte is predicted from up to ``depth`` bytes before it,
+across the borders of words. A context belongs to the tree if it is seen often
+enough and if what follows it differs from what follows its suffix by more
+than its extra parameters explain. The longest suffix of the text so far that
+is in the tree decides. Its counts are smoothed towards those of the next
+shorter context in it, and so on (Witten-Bell).
+
+The tree is a table with a row for each context and next byte, and grows with
+the corpus. Texts are handled in blocks. A block sends the distinct contexts
+and words that it holds, with their counts, and gets back the answers that the
+whole corpus gives. So nothing of the tree's size is sent to all tasks.
 
 Defined results: A-Z are lower-cased; words are separated by ASCII white
-space; a null text has only its end. Languages with less than a fiftieth of
-the training texts, and null, are taken together. The unigram score uses
-add-one smoothing over the words and the end seen in training.
+space; a null text has only its end. Repeated rows count as often as they
+occur. The unigram score uses add-one smoothing over the words and the end
+seen in training.
 """
 
 from __future__ import annotations
 
-import math
 import string
-import zlib
 from collections.abc import Callable, Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import flat_text, text_slices
-from marketlens.llm.words import WHITE_SPACE, WordHasher, mix, take_spans
+from marketlens.llm.common import text_slices
+from marketlens.llm.words import WordHasher, take_spans
 from marketlens.session import materialize
 
-LOWER = np.frombuffer(bytes(range(256)).translate(bytes.maketrans(
-    string.ascii_uppercase.encode(), string.ascii_lowercase.encode())), dtype=np.uint8)
-BLANK = 32
-#: The first language's mark; bytes from here on never start a word.
-MARK = 128
-BLOCK_SCHEMA = "block long, doc_id long, held_out boolean, mark int, words binary, position int, word binary, trained long"
+LOWER = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
+#: Stands before a text and ends it; words never hold it.
+END = b"\n"
+BLOCK_TYPES = pa.schema([
+    ("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())), ("texts", pa.binary()),
+    ("position", pa.int32()), ("word", pa.binary()), ("code", pa.int64()), ("trained", pa.int64())])
+BLOCK_SCHEMA = ("block long, doc_ids array<long>, held_out array<boolean>, texts binary, "
+                "position int, word binary, code long, trained long")
 SCORE_SCHEMA = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
-def _block(number: int, parts: list[tuple]) -> Iterator[pa.RecordBatch]:
-    """A block's documents as positions in its list of distinct words, and that list."""
-    data, hashes, starts, ends = [], [], [], []
-    ids, held, marks, sizes, at = [], [], [], [], 0
-    for batch, flat, words in parts:
-        data.append(LOWER[flat])
-        marks.append(batch["mark"].to_numpy())
-        own = np.repeat(marks[-1], np.diff(words.first))
-        hashes.append(words.hashes + mix(own.astype(np.uint64)))
-        starts.append(words.starts + at)
-        ends.append(words.ends + at)
-        at += len(flat)
-        ids += batch["doc_id"].to_pylist()
-        held += batch["held_out"].to_pylist()
-        sizes.append(np.diff(words.first))
-    starts, ends, sizes, marks = (np.concatenate(x) for x in (starts, ends, sizes, marks))
-    _, first, positions = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
-    # Common words come first: their small positions compress well.
-    common = np.argsort(-np.bincount(positions, minlength=len(first)), kind="stable")
-    place = np.empty_like(common)
-    place[common] = np.arange(len(common))
-    first, positions = first[common], place[positions]
-    trained = np.bincount(positions[np.repeat(~np.array(held, dtype=bool), sizes)], minlength=len(first))
-    cuts = np.concatenate([[0], np.cumsum(sizes)])
-    codes = positions.astype("<i4")
-    schema = pa.schema([("block", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("mark", pa.int32()), ("words", pa.binary()),
-                        ("position", pa.int32()), ("word", pa.binary()), ("trained", pa.int64())])
-    for columns in (
-            {"doc_id": pa.array(ids, pa.int64()), "held_out": pa.array(held, pa.bool_()), "mark": pa.array(marks),
-             "words": pa.array([zlib.compress(codes[a:b].tobytes(), 1) for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())], pa.binary())},
-            {"position": pa.array(np.arange(len(first), dtype=np.int32)), "mark": pa.array(np.repeat(marks, sizes)[first]),
-             "word": take_spans(np.concatenate(data), starts[first], ends[first]), "trained": pa.array(trained, pa.int64())}):
-        n = len(next(iter(columns.values())))
-        columns["block"] = pa.array(np.full(n, number))
-        yield pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(n, f.type)) for f in schema], schema=schema)
-
-
-def _blocks(block_bytes: int) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
-        hasher, parts, size = WordHasher(WHITE_SPACE, fold_case=True), [], 0
-        for batch in text_slices(batches):
-            flat, bounds = flat_text(batch["text"])
-            parts.append((batch, flat, hasher.words(flat, bounds)))
-            size += len(flat)
-            if size >= block_bytes:
-                yield from _block(number, parts)
-                number, parts, size = number + 1, [], 0
-        if parts:
-            yield from _block(number, parts)
-    return run
+def running_text(texts: list[str | None], depth: int) -> bytes:
+    """All texts end to end; each has ``depth`` marks before it and one after it."""
+    before = END * depth
+    return b"".join(before + b" ".join((t or "").encode().translate(LOWER).split()) + END for t in texts)
 
 
-def symbol_contexts(words: list[bytes], marks: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each byte of the words and their closing blanks: its word, how many bytes its context and it have, and these as a number.
+class Slice:
+    """Some texts as numbers: what stands before each byte, and the hash of each word."""
 
-    A leading one bit keeps numbers of different widths apart.
-    """
-    data = np.frombuffer(b"".join(b" " + w + b" " for w in words), dtype=np.uint8).copy()
-    sizes = np.array([len(w) + 2 for w in words], dtype=np.int64)
-    begins = np.cumsum(sizes) - sizes
-    data[begins] = marks
-    code = np.zeros(len(data), dtype=np.int64)
-    for k in range(depth + 1):
-        code[k:] |= data[:len(data) - k].astype(np.int64) << (8 * k)
-    before = np.arange(len(data)) - np.repeat(begins, sizes)
-    symbols = before > 0
-    width = np.minimum(before, depth)[symbols] + 1
-    lead = np.int64(1) << (8 * width)
-    return np.repeat(np.arange(len(words)), sizes)[symbols], width, code[symbols] & (lead - 1) | lead
-
-
-def _contexts(depth: int) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, width, code = symbol_contexts(batch["word"].to_pylist(), batch["mark"].to_numpy(), depth)
-            codes, first, n = np.unique(code, return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(width[first].astype(np.int32)), pa.array(n)],
-                                             ["code", "width", "n"])
-    return run
+    def __init__(self, running: bytes, depth: int, hasher: WordHasher) -> None:
+        self.data = np.frombuffer(running, dtype=np.uint8)
+        last = np.flatnonzero(self.data == END[0])
+        self.ends = last[depth::depth + 1]  # where each text's own end stands
+        code = np.zeros(len(self.data), dtype=np.int64)
+        for k in range(depth + 1):
+            code[k:] |= self.data[:len(code) - k].astype(np.int64) << (8 * k)
+        symbol = np.ones(len(code), dtype=bool)
+        starts = np.append(0, self.ends[:-1] + 1)
+        symbol[(starts[:, None] + np.arange(depth)).reshape(-1)] = False
+        self.codes = code[symbol]
+        self.bytes_in = self.ends - starts - depth + 1
+        words = hasher.words(self.data, np.append(starts, len(code)))
+        self.words, self.words_in = words, np.diff(words.first)
 
 
-class SuffixTree:
-    """Contexts with what follows them, as sorted arrays."""
-
-    def __init__(self, depth: int, follows: pa.Table) -> None:
-        """``follows``: context, code (context and next symbol) and n, for all contexts of the tree."""
-        self.depth = depth
-        context, code, n = (follows[c].to_numpy() for c in ("context", "code", "n"))
-        order = np.argsort(code)
-        self.codes, self.counts = code[order], n[order]
-        self.contexts, inverse, self.kinds = np.unique(context, return_inverse=True, return_counts=True)
-        self.totals = np.bincount(inverse, weights=n)
-
-    @staticmethod
-    def _find(values: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.minimum(np.searchsorted(values, keys), len(values) - 1)
-        return at, values[at] == keys
-
-    def log10(self, width: np.ndarray, code: np.ndarray) -> np.ndarray:
-        """Log probability of each symbol after its context, as ``symbol_contexts`` gives them."""
-        p = np.full(len(code), 1 / 256)
-        for k in range(1, self.depth + 2) if len(self.contexts) else ():
-            use = np.flatnonzero(width >= k)
-            lead = np.int64(1) << np.int64(8 * k)
-            own = code[use] & (lead - 1) | lead
-            at, known = self._find(self.contexts, own >> 8)
-            use, own, at = use[known], own[known], at[known]
-            pair, seen = self._find(self.codes, own)
-            p[use] = (np.where(seen, self.counts[pair], 0) + self.kinds[at] * p[use]) / (self.totals[at] + self.kinds[at])
-        return np.log10(p)
-
-
-def learn_tree(words: DataFrame, depth: int, least_share: float, gain: float) -> SuffixTree:
-    """The tree that spells new words, from distinct ``words`` (word, mark): common ones say no more than rare ones.
-
-    A context needs ``least_share`` of all symbols, so there are at most
-    depth / least_share of them, whatever the corpus. It also needs a
-    log-likelihood gain over its suffix of ``gain`` for each symbol seen after it.
-    """
-    deepest = (words.mapInArrow(_contexts(depth), "code long, width int, n long")
-               .groupBy("code", "width").agg(F.sum("n").alias("n")))
-
-    def cut(code: str, width: F.Column) -> F.Column:
-        lead = F.call_function("shiftleft", F.lit(1).cast("long"), width * 8)
-        return F.col(code).bitwiseAND(lead - 1).bitwiseOR(lead)
-
-    follows = materialize(
-        deepest.withColumn("part", F.explode(F.sequence(F.lit(1), "width")))
-        .groupBy(cut("code", F.col("part")).alias("code"), F.col("part").alias("width")).agg(F.sum("n").alias("n"))
-        .withColumn("context", F.shiftright("code", 8)))
-    contexts = follows.groupBy("context", "width").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("kinds"))
-    symbols = follows.where(F.col("width") == 1).agg(F.sum("n")).first()[0] or 0
-    # At most depth / least_share rows, which is small enough to send to every task.
-    common = F.broadcast(materialize(contexts.where(F.col("total") >= least_share * symbols).drop("width")))
-    frequent = materialize(follows.join(common, "context"))
-    suffix = frequent.select(F.col("code").alias("suffix"), (F.col("n") / F.col("total")).alias("suffix_share"))
-    better = (frequent.where(F.col("width") > 1).withColumn("suffix", cut("code", F.col("width") - 1)).join(suffix, "suffix")
-              .groupBy("context").agg(F.sum(F.col("n") * F.log(F.col("n") / F.col("total") / F.col("suffix_share"))).alias("gain"),
-                                      F.first("kinds").alias("kinds"))
-              .where(F.col("gain") > gain * F.col("kinds")).select("context"))
-    kept = frequent.where(F.col("width") == 1).unionAll(frequent.join(better, "context", "left_semi"))
-    return SuffixTree(depth, kept.select("context", "code", "n").toArrow())
-
-
-class Language(NamedTuple):
-    """What is known of a language: log10 of its share of texts and of an end, counted tokens, and mass for new words."""
-
-    share: float
-    end: float
-    tokens: int
-    discount: float
-    new: float
-
-
-def learn_languages(vocabulary: DataFrame, ends: dict[int, int]) -> dict[int, Language]:
-    """``vocabulary`` (mark, trained) and the number of training texts by mark, which holds every mark."""
-    seen = {r["mark"]: r for r in vocabulary.groupBy("mark").agg(
-        F.sum("trained").alias("tokens"), *(F.count_if(c).alias(name) for name, c in (
-            ("kinds", F.col("trained") > 0), ("ones", F.col("trained") == 1), ("twos", F.col("trained") == 2)))).collect()}
-    made = {}
-    for mark, texts in ends.items():
-        words = seen.get(mark)
-        share = math.log10((texts + 0.5) / (sum(ends.values()) + 0.5 * len(ends)))
-        if not texts or not words or not words["tokens"]:  # nothing to count: ends and new words are equally likely
-            made[mark] = Language(share, math.log10(0.5), 1, 0.0, 0.5)
-            continue
-        tokens = words["tokens"] + texts
-        discount = min(0.95, max(0.05, words["ones"] / (words["ones"] + 2 * words["twos"] or 1)))
-        made[mark] = Language(share, math.log10(texts / tokens), tokens, discount, discount * words["kinds"] / tokens)
-    return made
-
-
-def _word_scores(tree: SuffixTree, languages: dict[int, Language]) -> Callable:
+def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys, where each stands first in all, and the sum of its counts."""
+    distinct, first, inverse = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+    return distinct, first, np.bincount(inverse, weights=np.concatenate(counts), minlength=len(distinct)).astype(np.int64)
+
+
+def _rows(number: int, n: int, **columns: pa.Array) -> pa.RecordBatch:
+    columns["block"] = pa.array(np.full(n, number))
+    return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(n, f.type)) for f in BLOCK_TYPES], schema=BLOCK_TYPES)
+
+
+def _blocks(depth: int, block_bytes: int) -> Callable:
+    """The texts of each block, its distinct words, and its distinct contexts with the next byte."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            marks = batch["mark"].to_numpy()
-            owner, width, code = symbol_contexts(batch["word"].to_pylist(), marks, tree.depth)
-            codes, first, inverse = np.unique(code, return_index=True, return_inverse=True)
-            spelt = np.bincount(owner, weights=tree.log10(width[first], codes)[inverse], minlength=len(batch))
-            tokens, discount, new = np.array([languages[m][2:] for m in marks.tolist()]).reshape(-1, 3).T
-            counted = np.maximum(batch["trained"].to_numpy() - discount, 0) / tokens
-            # Long words may be too improbable for a float, so the sum is taken of logarithms.
-            with np.errstate(divide="ignore"):
-                score = np.logaddexp2(np.log2(counted), np.log2(new) + spelt / math.log10(2)) * math.log10(2)
-            yield pa.RecordBatch.from_arrays([batch["word"], batch["mark"], batch["count"], pa.array(score)], ["word", "mark", "count", "score"])
+        number = TaskContext.get().partitionId() << 32
+        hasher, packer = WordHasher(b" " + END, fold_case=False), zstandard.ZstdCompressor(level=1)
+        codes, words, size = [], [], 0
+
+        def summed() -> Iterator[pa.RecordBatch]:
+            distinct, _, trained = _merged(*zip(*codes))
+            yield _rows(number, len(distinct), code=pa.array(distinct), trained=pa.array(trained))
+            hashes, counts, spelt = zip(*words)
+            distinct, first, trained = _merged(hashes, counts)
+            yield _rows(number, len(distinct), position=pa.array(np.arange(len(distinct), dtype=np.int32)),
+                        word=pa.concat_arrays(spelt).take(pa.array(first)), trained=pa.array(trained))
+
+        for batch in text_slices(batches):
+            running = running_text(batch["text"].to_pylist(), depth)
+            part, held = Slice(running, depth, hasher), batch["held_out"].to_numpy(zero_copy_only=False)
+            yield _rows(number, 1, doc_ids=pa.array([batch["doc_id"].to_pylist()], pa.list_(pa.int64())),
+                        held_out=pa.array([held.tolist()], pa.list_(pa.bool_())), texts=pa.array([packer.compress(running)], pa.binary()))
+            marked, n = np.unique(2 * part.codes + np.repeat(held, part.bytes_in), return_counts=True)
+            codes.append((marked >> 1, np.where(marked & 1, 0, n)))
+            distinct, first, inverse = np.unique(part.words.hashes, return_index=True, return_inverse=True)
+            words.append((distinct, np.bincount(inverse, weights=np.repeat(~held, part.words_in), minlength=len(distinct)),
+                          take_spans(part.data, part.words.starts[first], part.words.ends[first])))
+            size += len(running)
+            if size >= block_bytes:
+                yield from summed()
+                number, codes, words, size = number + 1, [], [], 0
+        if size:
+            yield from summed()
     return run
 
 
-def _text_scores(tokens: int, kinds: int, ends: int, languages: dict[int, Language]) -> Callable:
+def learn_tree(grams: DataFrame, depth: int, least_count: int, gain: float) -> DataFrame:
+    """The probability ``p`` of each of ``grams``: ``code`` is a context of ``depth`` bytes and the next one, ``trained`` how often it was seen.
+
+    A context is in the tree if it was seen ``least_count`` times and its
+    log-likelihood gain over its suffix exceeds ``gain`` for each different
+    byte seen after it. Bytes are equally likely where nothing is known.
+    """
+    def last(code: str, size: int) -> Column:
+        return F.col(code).bitwiseAND(F.lit((1 << 8 * size) - 1))
+
+    shorter = None
+    for size in range(1, depth + 2):
+        level = grams.groupBy(last("code", size).alias("code")).agg(F.sum("trained").alias("n"))
+        context = Window.partitionBy(F.shiftright("code", 8))
+        if shorter is None:
+            level = level.withColumn("less", F.lit(1 / 256)).withColumn("excess", F.lit(float("inf")))
+        else:
+            level = level.withColumn("suffix", last("code", size - 1)).join(shorter, "suffix")
+            # Compares shares among what follows the context and its suffix; the sum needs the context's total only once.
+            level = level.withColumn("excess", F.sum(F.when(F.col("n") > 0, F.col("n") * F.log(F.col("n") / F.col("share"))).otherwise(0.0)).over(context))
+        level = level.withColumn("total", F.sum("n").over(context)).withColumn("kinds", F.sum((F.col("n") > 0).cast("int")).over(context))
+        known = (F.col("total") >= least_count) & (F.col("excess") - F.col("total") * F.log("total") > gain * F.col("kinds"))
+        if size == 1:
+            known = F.col("total") > 0
+        p = F.when(known, (F.col("n") + F.col("kinds") * F.col("less")) / (F.col("total") + F.col("kinds"))).otherwise(F.col("less"))
+        shorter = level.select(F.col("code").alias("suffix"), p.alias("less"), (F.col("n") / F.col("total")).alias("share"))
+    return shorter.select(F.col("suffix").alias("code"), F.col("less").alias("p"))
+
+
+def _text_scores(depth: int, tokens: int, kinds: int, ends: int) -> Callable:
     def base(counts: np.ndarray) -> np.ndarray:
         return np.log10((counts + 1) / (tokens + kinds + 1))
 
-    def run(texts: pa.Table, words: pa.Table) -> pa.Table:
-        at = words["position"].to_numpy()
-        values = np.zeros((3, len(at)))
-        counts = words["count"].to_numpy()
-        values[:, at] = counts > 0, base(counts), words["score"].to_numpy()
-        codes = [zlib.decompress(c) for c in texts["words"].to_pylist()]
-        sizes = np.array([len(c) // 4 for c in codes], dtype=np.int64)
-        owner = np.repeat(np.arange(len(codes)), sizes)
-        flat = np.frombuffer(b"".join(codes), dtype="<i4")
-        known, base_score, score = (np.bincount(owner, weights=v[flat], minlength=len(codes)).astype(np.float64) for v in values)
-        whole = np.array([languages[m].share + languages[m].end for m in texts["mark"].to_pylist()])
-        return pa.table({
-            "doc_id": texts["doc_id"], "held_out": texts["held_out"], "n_tokens": sizes + 1,
-            "n_known": known.astype(np.int64) + (ends > 0), "base_score": base_score + base(np.array(ends)), "score": score + whole})
+    def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        hasher, unpacker = WordHasher(b" " + END, fold_case=False), zstandard.ZstdDecompressor()
+        key, count, score = (answers[c].to_numpy() for c in ("key", "count", "score"))
+        grams = np.flatnonzero(~np.isnan(score))
+        grams = grams[np.argsort(key[grams])]
+        codes, values = key[grams], score[grams]
+        of_word = np.isnan(score)
+        counts = np.zeros(of_word.sum())
+        counts[key[of_word]] = count[of_word]
+        slices = [Slice(unpacker.decompress(t), depth, hasher) for t in texts["texts"].to_pylist()]
+        positions = np.unique(np.concatenate([s.words.hashes for s in slices]), return_inverse=True)[1]
+        made, at = [], 0
+        for part in slices:
+            n = len(part.ends)
+            found = counts[positions[at:at + len(part.words.hashes)]]
+            at += len(part.words.hashes)
+            owner, of_byte = (np.repeat(np.arange(n), sizes) for sizes in (part.words_in, part.bytes_in))
+            own, inverse = np.unique(part.codes, return_inverse=True)
+            made.append((part.words_in + 1, np.bincount(owner, weights=found > 0, minlength=n) + (ends > 0),
+                         np.bincount(owner, weights=base(found), minlength=n) + base(np.array(ends)),
+                         np.bincount(of_byte, weights=values[np.searchsorted(codes, own)][inverse], minlength=n)))
+        n_tokens, n_known, base_score, total = (np.concatenate(c) for c in zip(*made))
+        return pa.table({"doc_id": texts["doc_ids"].combine_chunks().flatten(), "held_out": texts["held_out"].combine_chunks().flatten(), "n_tokens": n_tokens,
+                         "n_known": n_known.astype(np.int64), "base_score": base_score, "score": total})
     return run
 
 
-def _marked(docs: DataFrame) -> DataFrame:
-    """``docs`` with a byte for each language that has a fiftieth of the training texts, and one for the rest."""
-    counts = docs.where(~F.col("held_out") & F.col("lang").isNotNull()).groupBy("lang").count()
-    total = docs.where(~F.col("held_out")).count()
-    large = [r["lang"] for r in counts.where(F.col("count") * 50 >= total).orderBy("lang").collect()]
-    mark = F.lit(BLANK)
-    for k, lang in enumerate(large):
-        mark = F.when(F.col("lang") == lang, MARK + k).otherwise(mark)
-    return docs.select("doc_id", "held_out", "text", mark.cast("int").alias("mark"))
-
-
-def score_texts(docs: DataFrame, depth: int = 6, least_share: float = 1e-5, gain: float = 2.0,
-                block_bytes: int = 1 << 24) -> DataFrame:
-    """Scores of ``docs`` (doc_id, text, lang, held_out), learned from the rows that are not held out.
+def score_texts(docs: DataFrame, depth: int = 5, least_count: int = 4, gain: float = 1.0, block_bytes: int = 1 << 24) -> DataFrame:
+    """Scores of ``docs`` (doc_id, text, held_out), learned from the rows that are not held out.
 
-    ``score``: log10 probability of the text and its language under the model;
-    ``base_score``: of the text under the unigram counts; ``n_known``: its
+    ``score``: log10 probability of the text under the suffix tree;
+    ``base_score``: under the unigram counts of its words; ``n_known``: its
     tokens seen in training; ``train_tokens``: all tokens of training.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("held_out", F.lit(False)).alias("held_out"), "lang", "text")
-    blocks = materialize(_marked(docs).mapInArrow(_blocks(block_bytes), BLOCK_SCHEMA))
-    texts, words = blocks.where(F.col("word").isNull()), blocks.where(F.col("word").isNotNull())
-    vocabulary = materialize(words.groupBy("word", "mark").agg(F.sum("trained").alias("trained"))
-                             .withColumn("count", F.sum("trained").over(Window.partitionBy("word"))))
-    ends = {r[0]: r[1] for r in texts.groupBy("mark").agg(F.count_if(~F.col("held_out"))).collect()}
-    seen = (vocabulary.where(F.col("trained") > 0)  # a word of several languages counts once
-            .agg(F.sum(F.col("trained") / F.col("count")), F.sum("trained")).first())
-    tokens, kinds = (seen[1] or 0) + sum(ends.values()), round(seen[0] or 0) + any(ends.values())
-    languages = learn_languages(vocabulary, ends)
-    tree = learn_tree(vocabulary.where(F.col("trained") > 0), depth, least_share, gain)
-
-    scored = vocabulary.mapInArrow(_word_scores(tree, languages), "word binary, mark int, count long, score double")
-    key = F.xxhash64("word", "mark").alias("key")
-    answers = (words.select(F.col("block").alias("of_block"), "position", key)
-               .join(scored.select(key, "count", "score"), "key").drop("key"))
-    return (texts.select("block", "doc_id", "held_out", "mark", "words").groupBy("block").cogroup(answers.groupBy("of_block"))
-            .applyInArrow(_text_scores(tokens, kinds, sum(ends.values()), languages), SCORE_SCHEMA)
+    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("held_out", F.lit(False)).alias("held_out"), "text")
+    blocks = materialize(docs.mapInArrow(_blocks(depth, block_bytes), BLOCK_SCHEMA))
+    texts = blocks.where(F.col("texts").isNotNull()).select("block", "doc_ids", "held_out", "texts")
+    grams = blocks.where(F.col("code").isNotNull()).select("block", "code", "trained")
+
+    word = Window.partitionBy("word")
+    words = materialize(blocks.where(F.col("word").isNotNull()).select("block", "position", "word", "trained")
+                        .withColumn("count", F.sum("trained").over(word)).withColumn("place", F.row_number().over(word.orderBy("block")))
+                        .select("block", "position", "count", (F.col("place") == 1).alias("first")))
+    ends = texts.select(F.explode("held_out").alias("held_out")).where(~F.col("held_out")).count()
+    seen = words.where(F.col("first") & (F.col("count") > 0)).agg(F.count(F.lit(1)), F.coalesce(F.sum("count"), F.lit(0))).first()
+    kinds, tokens = seen[0] + (ends > 0), seen[1] + ends
+
+    tree = learn_tree(materialize(grams.groupBy("code").agg(F.sum("trained").alias("trained"))), depth, least_count, gain)
+    answers = (words.select(F.col("block").alias("of_block"), F.col("position").cast("long").alias("key"), "count", F.lit(float("nan")).alias("score"))
+               .unionAll(grams.join(tree, "code").select("block", "code", F.lit(0).cast("long"), F.log10("p"))))
+    return (texts.groupBy("block").cogroup(answers.groupBy("of_block"))
+            .applyInArrow(_text_scores(depth, tokens, kinds, ends), SCORE_SCHEMA)
             .withColumn("train_tokens", F.lit(tokens).cast("long")))

@@ -303,15 +303,63 @@ def test_suffix_tree_beats_word_counts_on_held_out_documents(spark):
     assert score > base
 
 
+def follows(texts: list[bytes], depth: int) -> dict[bytes, Counter]:
+    """What follows each context of up to ``depth`` bytes."""
+    found: dict[bytes, Counter] = defaultdict(Counter)
+    for text in texts:
+        for i in range(depth, len(text)):
+            for k in range(depth + 1):
+                found[text[i - k:i]][text[i]] += 1
+    return found
+
+
+def predict(found: dict[bytes, Counter], context: bytes, symbol: int, least_count: int, gain: float) -> float:
+    shorter = predict(found, context[1:], symbol, least_count, gain) if context else 1 / 256
+    seen = found.get(context, Counter())
+    total = seen.total()
+    if context and total:
+        suffix = found[context[1:]]
+        better = sum(n * math.log(n / total / (suffix[x] / suffix.total())) for x, n in seen.items())
+        if total < least_count or better <= gain * len(seen):
+            return shorter
+    return (seen[symbol] + len(seen) * shorter) / (total + len(seen)) if total else shorter
+
+
+def test_scores_come_from_the_longest_context_in_the_tree(spark, corpus, documents):
+    from marketlens.llm.suffix_tree import running_text, score_texts
+    held = [doc is not None and doc % 5 == 0 for doc, _ in documents]
+    texts = [running_text([text], 3) for _, text in documents]
+    found = follows([t for t, h in zip(texts, held) if not h], 3)
+    table = spark.createDataFrame([(doc, text, h) for (doc, text), h in zip(documents, held)], "doc_id long, text string, held_out boolean")
+    got = score_texts(table.repartition(5), depth=3, least_count=4, gain=1.0, block_bytes=30_000).select("doc_id", "score").collect()
+    known: dict[bytes, float] = {}
+    want = []
+    for (doc, _), text in zip(documents, texts):
+        grams = [text[i - 3:i + 1] for i in range(3, len(text))]
+        known |= {g: math.log10(predict(found, g[:3], g[3], 4, 1.0)) for g in set(grams) - known.keys()}
+        want.append((order(doc), sum(known[g] for g in grams)))
+    assert np.allclose([s for _, s in sorted((order(r.doc_id), r.score) for r in got)], [s for _, s in sorted(want)])
+
+
+def test_order_of_words_changes_the_score(spark, corpus, documents):
+    from marketlens.llm.suffix_tree import score_texts
+    phrase = "of the people by the people for the people"  # made up, so that word order matters
+    shuffled = " ".join(sorted(phrase.split()))
+    rows = [*((1, phrase, False) for _ in range(50)), (2, phrase, True), (3, shuffled, True)]
+    found = {r.doc_id: r for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()}
+    assert found[2].base_score == pytest.approx(found[3].base_score) and found[2].score > found[3].score + 3
+
+
 def test_suffix_tree_predictions_sum_to_one(spark):
-    from marketlens.llm.suffix_tree import learn_tree
-    made_up = [(w, 32) for w in (b"banana", b"bandana", b"cabana", b"nab", b"ban", b"cabbage", b"bandage")]
-    tree = learn_tree(spark.createDataFrame(made_up, "word binary, mark int"), 3, 1e-3, 0.1)
-    assert len(tree.contexts) > 3
-    for context in (b" ", b" b", b"ban", b"ana", b"xyz"):
-        width = len(context) + 1
-        codes = np.array([int.from_bytes(b"\x01" + context + bytes([s]), "big") for s in range(256)])
-        assert math.isclose((10 ** tree.log10(np.full(256, width), codes)).sum(), 1, rel_tol=1e-9)
+    from marketlens.llm.suffix_tree import learn_tree, running_text
+    made_up = [running_text([t], 3) for t in ("banana bandana", "cabana nab ban", "cabbage bandage banana")]
+    seen = Counter(t[i - 3:i + 1] for t in made_up for i in range(3, len(t)))
+    contexts = {g[:3] for g in seen} | {b"xyz", b"zan"}
+    rows = [(int.from_bytes(c + bytes([x]), "big"), seen[c + bytes([x])]) for c in contexts for x in range(256)]
+    tree = learn_tree(spark.createDataFrame(rows, "code long, trained long"), 3, 2, 0.1)
+    sums = tree.groupBy(F.shiftright("code", 8)).agg(F.sum("p"), F.countDistinct("p")).collect()
+    assert len(sums) == len(contexts) > 20 and all(math.isclose(r[1], 1, rel_tol=1e-9) for r in sums)
+    assert max(r[2] for r in sums) > 3
 
 
 def test_rule_counts(spark, corpus, documents):

@@ -211,8 +211,9 @@ def index_vectors(vectors: DataFrame, k: int, degree: int = 32, width: int = 48,
     distinct = materialize(usable(vectors).withColumn("copy", copy).where(F.col("copy") <= k + 1)
                            .groupBy("key", "vector", "dim").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")))
     sizes = distinct.groupBy("dim").agg(F.ceil(F.count(F.lit(1)) / shard_vectors).alias("shards"))
+    tasks = 2 * (sizes.agg(F.sum("shards")).first()[0] or 1)  # a shard is small but takes long, so few of them share a task
     return materialize(distinct.join(sizes, "dim").withColumn("shard", F.pmod("key", "shards").cast("int")).drop("shards")
-                       .groupBy("dim", "shard").applyInArrow(_graph(degree, width, slack), GRAPH_SCHEMA))
+                       .repartition(tasks, "dim", "shard").groupBy("dim", "shard").applyInArrow(_graph(degree, width, slack), GRAPH_SCHEMA))
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, search_width: int = 128, query_block: int = 8192,

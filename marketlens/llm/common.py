@@ -34,6 +34,16 @@ def text_key(text: str = "text") -> Column:
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """``names``, each with as many underscores added as no column of ``df`` has."""
+    taken, found = {c.lower() for c in df.columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        found.append(name)
+    return found
+
+
 def mark_among(rows: DataFrame, key: str, keys: DataFrame, bits: int = 1 << 28) -> DataFrame:
     """``rows`` with the column ``among``: true where ``key`` (long) is in the same column of ``keys``, and for a few others.
 

@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import ascii_lower, text_key
+from marketlens.llm.common import ascii_lower, free_names, text_key
 from marketlens.session import materialize
 
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -65,11 +65,11 @@ def _scan(docs: DataFrame, grams: DataFrame) -> DataFrame:
              .join(F.broadcast(anchors), "anchor_hash")
              .select("doc_id", "text_key", "words", "at", F.explode("places").alias("spot"))
              .select("doc_id", "text_key", F.size("words").cast("long").alias("n_words"), start.alias("start"),
-                     (start + F.col("spot.length")).alias("end"), window.alias("window"))
+                     (start + F.col("spot.length")).alias("end"), window.alias("window"), (F.col("spot.length") == 0).cast("int").alias("rows"))
              .withColumn("gram_hash", F.xxhash64("window")))
     hit = F.col("window") == F.col("gram")
     return (found.join(F.broadcast(grams.select("gram_hash", "gram", "item_ids")), "gram_hash", "left")
-            .select("doc_id", "text_key", "n_words", F.when(hit, F.struct("start", "end")).alias("span"),
+            .select("doc_id", "text_key", "n_words", "rows", F.when(hit, F.struct("start", "end")).alias("span"),
                     F.when(hit, F.col("item_ids")).alias("item_ids")))
 
 
@@ -87,13 +87,15 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, n: int = 10, max_broadcast
         (acc["total"] + F.greatest(s["end"] - F.greatest(acc["end"], s["start"]), F.lit(0))).alias("total")))
     return (reduce(DataFrame.unionAll, scans)
             .groupBy("doc_id", "text_key")
-            .agg(F.max("n_words").alias("n_words"), F.sort_array(F.collect_set("span")).alias("spans"),
+            .agg(F.max("n_words").alias("n_words"), F.sum("rows").alias("rows"), F.sort_array(F.collect_set("span")).alias("spans"),
                  F.array_distinct(F.flatten(F.collect_set("item_ids"))).alias("item_ids"))
-            .withColumn("n_hit", union["total"]))
+            .withColumn("n_hit", union["total"])
+            .withColumn("rows", F.explode(F.sequence(F.lit(1), (F.col("rows") / parts).cast("int")))).drop("rows"))  # equal rows were scanned once each
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, n: int = 10) -> DataFrame:
     """``docs`` without the documents that hold an n-gram of an item."""
+    own_id, own_key = free_names(docs, "_id", "_key")
     found = (benchmark_hits(docs, items, n).where(F.col("n_hit") > 0)
-             .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")))
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key() == F.col("_key")), "left_anti")
+             .select(F.col("doc_id").alias(own_id), F.col("text_key").alias(own_key)))
+    return docs.join(found, F.col("doc_id").eqNullSafe(F.col(own_id)) & (text_key() == F.col(own_key)), "left_anti")

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import ascii_lower, text_key
+from marketlens.llm.common import ascii_lower, free_names, text_key
 from marketlens.session import materialize
 
 WHITE_SPACE = " \t\n\v\f\r"
@@ -62,11 +62,9 @@ def repeated_lines(hashes: DataFrame, min_docs: int, hot_share: int) -> DataFram
                  .where(~F.col("doc_id").eqNullSafe(F.col("owner"))))
 
     group = Window.partitionBy(*key)
-    stream = group.orderBy(F.desc_nulls_last("doc_id"), "position")
     cold_drops = (hashes.join(hot, key, "left_anti")
                   .repartitionByRange(*key)
                   .withColumn("place", F.dense_rank().over(group.orderBy(F.desc_nulls_last("doc_id"))))
-                  .withColumn("first", F.row_number().over(stream))
                   .withColumn("docs", F.max("place").over(group))
                   .where((F.col("docs") >= min_docs) & (F.col("place") > 1)))
     columns = ["doc_id", "text_key", "position"]
@@ -84,25 +82,23 @@ def keep_bitmaps(drops: DataFrame) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
-                        hot_share: int = 1000) -> DataFrame:
-    """``docs`` with shared lines taken out of ``text``, and the columns ``n_lines`` and ``n_dropped``.
+                        hot_share: int = 1000, counts: bool = True) -> DataFrame:
+    """``docs`` with shared lines taken out of ``text``; ``counts`` adds the columns ``n_lines`` and ``n_dropped``.
 
     Needs ``doc_id`` and ``text``; a text that loses nothing stays as it is.
     """
     hashes = materialize(line_hashes(docs, min_chars))
+    own_id, own_key, keep, left = free_names(docs, "_id", "_key", "_keep", "_left")
     masks = keep_bitmaps(repeated_lines(hashes, min_docs, hot_share)).select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("keep").alias("_keep"))
+        F.col("doc_id").alias(own_id), F.col("text_key").alias(own_key), F.col("keep").alias(keep))
 
     def kept(_: Column, i: Column) -> Column:
-        bits = F.coalesce(F.element_at("_keep", F.floor(i / 64).cast("int")), F.lit(-1).cast("long"))
+        bits = F.coalesce(F.element_at(keep, F.floor(i / 64).cast("int")), F.lit(-1).cast("long"))
         return F.call_function("shiftright", bits, i % 64).bitwiseAND(F.lit(1).cast("long")) == 1
 
-    lines = _lines(F.col("text"))
-    return (docs.join(masks, F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key() == F.col("_key")), "left")
-            .withColumn("n_lines", F.size(lines).cast("long"))
-            .withColumn("_kept", F.when(F.col("_keep").isNotNull(), F.filter(lines, kept)))
-            .withColumn("n_dropped", F.when(F.col("_keep").isNotNull(), F.col("n_lines") - F.size("_kept"))
-                        .otherwise(0).cast("long"))
-            .withColumn("text", F.when(F.col("_keep").isNotNull(), F.array_join("_kept", "\n"))
-                        .otherwise(F.col("text")))
-            .drop("_id", "_key", "_keep", "_kept"))
+    lines, cut = _lines(F.col("text")), F.col(keep).isNotNull()
+    found = (docs.join(masks, F.col("doc_id").eqNullSafe(F.col(own_id)) & (text_key() == F.col(own_key)), "left")
+             .withColumn(left, F.when(cut, F.filter(lines, kept))))
+    if counts:
+        found = found.withColumns({"n_lines": F.size(lines).cast("long"), "n_dropped": F.when(cut, F.size(lines) - F.size(left)).otherwise(0).cast("long")})
+    return found.withColumn("text", F.when(cut, F.array_join(left, "\n")).otherwise(F.col("text"))).drop(own_id, own_key, keep, left)

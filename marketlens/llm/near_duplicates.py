@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import flat_text, sorted_groups, text_key, text_slices
+from marketlens.llm.common import flat_text, free_names, sorted_groups, text_key, text_slices
 from marketlens.llm.components import connected_components
 from marketlens.llm.words import NOT_ALPHANUMERIC, WordHasher, mix, ngram_hashes
 from marketlens.session import materialize
@@ -259,10 +259,11 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, n: int = 5) ->
     rows = near_duplicates(docs, threshold, n).select("doc_id", "text_key", "group")
     first = (rows.where(F.col("group").isNotNull()).groupBy("group")
              .agg(F.min(F.struct("doc_id", "text_key")).alias("row")).select("row.*"))
+    own_id, own_key, once, place = free_names(docs, "_id", "_key", "_once", "_place")
     chosen = (first.withColumn("once", F.lit(True))
               .unionAll(rows.where(F.col("group").isNull()).select("doc_id", "text_key").distinct().withColumn("once", F.lit(False)))
-              .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("once").alias("_once")))
-    same = Window.partitionBy("_id", "_key").orderBy("_once")
-    return (docs.join(chosen, F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (text_key() == F.col("_key")))
-            .withColumn("_place", F.row_number().over(same))
-            .where(~F.col("_once") | (F.col("_place") == 1)).drop("_id", "_key", "_once", "_place"))
+              .select(F.col("doc_id").alias(own_id), F.col("text_key").alias(own_key), F.col("once").alias(once)))
+    same = Window.partitionBy(own_id, own_key).orderBy(once)
+    return (docs.join(chosen, F.col("doc_id").cast("long").eqNullSafe(F.col(own_id)) & (text_key() == F.col(own_key)))
+            .withColumn(place, F.row_number().over(same))
+            .where(~F.col(once) | (F.col(place) == 1)).drop(own_id, own_key, once, place))

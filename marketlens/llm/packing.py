@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import json
 import os
+import unicodedata
 import zlib
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
@@ -71,7 +72,8 @@ class Encoder:
         split, others = [], []
         for piece in new:
             word, tail = (piece[:-1], piece[-1]) if piece[-1:] in (",", ".") else (piece, "")
-            if word.isalpha():
+            # A mark that comes off the last letter belongs with the comma, so such words aren't split.
+            if word.isalpha() and (not tail or unicodedata.normalize("NFC", word.lower())[-1].isalpha()):
                 split.append((piece, word.lower() if word.isascii() else word, tail))
             else:
                 others.append(piece)
@@ -144,21 +146,30 @@ def fillings(available: np.ndarray, room: int, most: int = 8, nodes: int = 400)
         return [(int(a), int(room - a)) for a in pair[:most]]
     found: list[tuple[int, tuple[int, ...]]] = []
     stack: list[tuple[int, int, tuple[int, ...]]] = [(0, room, ())]
-    best = room
+    best = room + 1
     while stack and nodes and best:
         nodes -= 1
         at, left, taken = stack.pop()
         at = max(at, int(np.searchsorted(-lengths, -left)))
-        while at < len(lengths) and taken.count(int(lengths[at])) >= available[lengths[at]]:
-            at += 1
         if at == len(lengths):
-            found.append((left, taken))
-            best = min(best, left)
+            if not _dominated(taken, left, lengths, available):
+                found.append((left, taken))
+                best = min(best, left)
             continue
-        if len(taken) < 64:
-            stack.append((at + 1, left, taken))  # without this length
-            stack.append((at, left - int(lengths[at]), (*taken, int(lengths[at]))))
-    return [taken for _, taken in sorted(found, key=lambda f: (f[0], len(f[1])))[:most]] or [()]
+        length = int(lengths[at])
+        times = min(left // length, int(available[length]))
+        # As many as fit are tried first; one less makes room for shorter lengths.
+        stack += [(at + 1, left - k * length, taken + (length,) * k) for k in ((times - 1, times) if times else (0,))]
+    return [taken for _, taken in sorted(found, key=lambda f: (f[0], len(f[1])))[:most]] or largest_first(available, room)
+
+
+def _dominated(taken: tuple[int, ...], left: int, lengths: np.ndarray, available: np.ndarray) -> bool:
+    """Whether a larger piece that is still there could take the place of one of ``taken``."""
+    for length in set(taken) if left else ():
+        larger = lengths[(lengths > length) & (lengths <= length + left)]
+        if any(available[n] > taken.count(int(n)) for n in larger):
+            return True
+    return False
 
 
 def largest_first(available: np.ndarray, room: int) -> list[tuple[int, ...]]:

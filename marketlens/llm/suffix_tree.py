@@ -141,7 +141,7 @@ def learn_tree(grams: DataFrame, depth: int, least_count: int, gain: float) -> D
         if size == 1:
             known = F.col("total") > 0
         p = F.when(known, (F.col("n") + F.col("kinds") * F.col("less")) / (F.col("total") + F.col("kinds"))).otherwise(F.col("less"))
-        shorter = level.select(F.col("code").alias("suffix"), p.alias("less"), (F.col("n") / F.col("total")).alias("share"))
+        shorter = level.select(F.col("code").alias("suffix"), p.alias("less"), F.try_divide("n", "total").alias("share"))
     return shorter.select(F.col("suffix").alias("code"), F.col("less").alias("p"))
 
 

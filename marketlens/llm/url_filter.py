@@ -93,10 +93,10 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return F.coalesce(host, F.lit("")), F.coalesce(path, F.lit(""))
 
 
-def rule_keys(path_lengths: list[int]) -> Column:
-    """All rules that would fit ``host`` and ``path``, longest first."""
+def rule_keys(path_lengths: list[int], most_labels: int) -> Column:
+    """All rules of up to ``most_labels`` labels that would fit ``host`` and ``path``, longest first."""
     labels = F.split("host", r"\.", -1)
-    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)),
+    hosts = F.transform(F.sequence(F.greatest(F.lit(1), F.size(labels) - (most_labels - 1)), F.size(labels)),
                         lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     lengths = F.array(*[F.lit(n) for n in sorted(path_lengths, reverse=True)])
     paths = F.transform(F.filter(lengths, lambda n: n <= F.char_length("path")),
@@ -152,9 +152,10 @@ def judge_urls(pages: DataFrame, allow: Iterable[str], block: Iterable[str], def
     block = list(block)
     rules = sorted({*allow, *block})
     lengths = sorted({len(r) - r.index("/") if "/" in r else 0 for r in rules})
+    labels = max((r.partition("/")[0].count(".") + 1 for r in rules), default=1)
     host, path = url_parts(F.col("url"))
     urls = (pages.select(F.col("page_id").cast("long"), host.alias("host"), path.alias("path"))
-            .withColumn("keys", rule_keys(lengths))
+            .withColumn("keys", rule_keys(lengths, labels))
             .withColumn("hashes", F.transform("keys", lambda k: F.xxhash64(k))))
 
     listed, blocking = _hashes(spark, rules), _hashes(spark, block)

@@ -8,6 +8,7 @@ import os
 import random
 import re
 import struct
+import unicodedata
 import zlib
 from collections import Counter, defaultdict
 
@@ -203,7 +204,7 @@ def test_benchmark_overlap(spark, corpus, documents, most_grams):
         w = split(text)
         for i in range(max(1, len(w) - 9) if w else 0):
             windows[tuple(w[i:i + 10])].add(item)
-    want = set()
+    want = Counter()
     for doc, text in documents:
         w, hit, found = split(text), set(), set()
         for n in {len(k) for k in windows}:
@@ -211,11 +212,11 @@ def test_benchmark_overlap(spark, corpus, documents, most_grams):
                 if tuple(w[i:i + n]) in windows:
                     hit |= set(range(i, i + n))
                     found |= windows[tuple(w[i:i + n])]
-        want.add((doc, len(w), len(hit), len(found), sha(",".join(sorted(map(str, found)))), bool(hit)))
+        want[doc, len(w), len(hit), len(found), sha(",".join(sorted(map(str, found)))), bool(hit)] += 1
     assert sum(r[5] for r in want) > 20
-    assert set(rows(queries.benchmark_overlap(spark, corpus))) == want
+    assert rows(queries.benchmark_overlap(spark, corpus)) == want and max(want.values()) > 1
     parts = benchmark_hits(spark.read.parquet(f"{corpus}/documents.parquet"), items, max_broadcast_grams=most_grams)
-    assert {(r.doc_id, r.n_words, r.n_hit) for r in parts.collect()} == {r[:3] for r in want}
+    assert sorted((order(r.doc_id), r.n_words, r.n_hit) for r in parts.collect()) == sorted((order(r[0]), *r[1:3]) for r in want.elements())
 
 
 def test_passages_removed(spark, corpus, documents):
@@ -532,3 +533,39 @@ def test_every_query_finds_the_given_vectors(spark):
         near = ids[np.argsort(-(vectors @ vectors[q]), kind="stable")]
         true[int(ids[q])] = set(near[near != ids[q]][:20].tolist())
     assert np.mean([len(found[q] & near) / 20 for q, near in true.items()]) > 0.9
+
+
+def test_letters_that_come_apart_before_a_comma(spark):
+    """Token ids of every letter that normalises to several characters, as the library gives them."""
+    from marketlens.llm.packing import Encoder
+    path = queries.tokenizer_file("word_bpe_49k.json")
+    letters = [c for c in map(chr, range(0x80, 0x20000)) if c.isalpha() and len(unicodedata.normalize("NFC", c.lower())) > 1]
+    assert len(letters) > 50
+    texts = [f"a{c}, b {c}. {c}{c},x হয়, না" for c in letters]  # made up
+    tokenizer, encoder = Tokenizer.from_file(path), Encoder(open(path, encoding="utf-8").read())
+    assert encoder.encode(texts) == [struct.pack(f"<{len(ids)}I", *ids) for ids in (tokenizer.encode(t, add_special_tokens=False).ids for t in texts)]
+
+
+def test_short_pieces_fill_sequences_without_waste():
+    from marketlens.llm.packing import _descend
+    counts = np.zeros(4097, dtype=np.int64)
+    counts[10:60] = np.random.default_rng(2).integers(8_000, 12_000, 50)
+    tokens = int((counts * np.arange(4097)).sum())
+    plan, _ = _descend(counts, 4096, tokens * 4096, 0)
+    assert plan.sequences <= -(-tokens // 4096) + 2
+
+
+def test_stages_keep_columns_with_the_names_they_use(spark, corpus):
+    import corpus_pipeline
+    names = ("_id", "_key", "_keep", "_once", "_place", "_lang", "_left", "n_lines", "n_dropped")
+    docs = spark.read.parquet(f"{corpus}/documents.parquet").withColumns({n: F.concat(F.lit(n), F.col("doc_id").cast("string")) for n in names})
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, corpus)
+        assert kept.columns == docs.columns and kept.where(f"n_lines <> concat('n_lines', doc_id) OR _id <> concat('_id', doc_id)").count() == 0, name
+
+
+def test_host_of_many_labels(spark):
+    from marketlens.llm.url_filter import judge_urls
+    pages = spark.createDataFrame([(1, "http://" + "a." * 20_000 + "com/x"), (2, "http://b.org/")], "page_id long, url string")
+    found = {r.page_id: (r.rule, r.verdict) for r in judge_urls(pages, ["com/"], ["a.com/y"]).collect()}
+    assert found == {1: ("com/", "allow"), 2: (None, "allow")}

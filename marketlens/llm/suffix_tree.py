@@ -15,8 +15,8 @@ whole corpus gives. So nothing of the tree's size is sent to all tasks.
 
 Defined results: A-Z are lower-cased; words are separated by ASCII white
 space; a null text has only its end. Repeated rows count as often as they
-occur. The unigram score uses add-one smoothing over the words and the end
-seen in training.
+occur. Words are told apart by 64-bit hashes. The unigram score uses add-one
+smoothing over the words and the end seen in training.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.common import text_slices
-from marketlens.llm.words import WordHasher, take_spans
+from marketlens.llm.words import WordHasher
 from marketlens.session import materialize
 
 LOWER = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
@@ -40,9 +40,8 @@ LOWER = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.
 END = b"\n"
 BLOCK_TYPES = pa.schema([
     ("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())), ("texts", pa.binary()),
-    ("position", pa.int32()), ("word", pa.binary()), ("code", pa.int64()), ("trained", pa.int64())])
-BLOCK_SCHEMA = ("block long, doc_ids array<long>, held_out array<boolean>, texts binary, "
-                "position int, word binary, code long, trained long")
+    ("word", pa.int64()), ("code", pa.int64()), ("trained", pa.int64())])
+BLOCK_SCHEMA = "block long, doc_ids array<long>, held_out array<boolean>, texts binary, word long, code long, trained long"
 SCORE_SCHEMA = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -68,13 +67,24 @@ class Slice:
         self.codes = code[symbol]
         self.bytes_in = self.ends - starts - depth + 1
         words = hasher.words(self.data, np.append(starts, len(code)))
-        self.words, self.words_in = words, np.diff(words.first)
+        self.words, self.words_in = words.hashes.view(np.int64), np.diff(words.first)
 
 
-def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys, where each stands first in all, and the sum of its counts."""
-    distinct, first, inverse = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-    return distinct, first, np.bincount(inverse, weights=np.concatenate(counts), minlength=len(distinct)).astype(np.int64)
+class Counts:
+    """How often each of some numbers was counted, from many parts."""
+
+    def __init__(self) -> None:
+        self.parts: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        self.parts.append((keys, counts))
+        if len(self.parts) == 16:
+            self.parts = [self.total()]
+
+    def total(self) -> tuple[np.ndarray, np.ndarray]:
+        keys, counts = (np.concatenate(x) for x in zip(*self.parts))
+        distinct, inverse = np.unique(keys, return_inverse=True)
+        return distinct, np.bincount(inverse, weights=counts, minlength=len(distinct)).astype(np.int64)
 
 
 def _rows(number: int, n: int, **columns: pa.Array) -> pa.RecordBatch:
@@ -86,16 +96,13 @@ def _blocks(depth: int, block_bytes: int) -> Callable:
     """The texts of each block, its distinct words, and its distinct contexts with the next byte."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        hasher, packer = WordHasher(b" " + END, fold_case=False), zstandard.ZstdCompressor(level=1)
-        codes, words, size = [], [], 0
+        hasher, packer = WordHasher(b" " + END, fold_case=False), zstandard.ZstdCompressor(level=4)
+        codes, words, size = Counts(), Counts(), 0
 
         def summed() -> Iterator[pa.RecordBatch]:
-            distinct, _, trained = _merged(*zip(*codes))
-            yield _rows(number, len(distinct), code=pa.array(distinct), trained=pa.array(trained))
-            hashes, counts, spelt = zip(*words)
-            distinct, first, trained = _merged(hashes, counts)
-            yield _rows(number, len(distinct), position=pa.array(np.arange(len(distinct), dtype=np.int32)),
-                        word=pa.concat_arrays(spelt).take(pa.array(first)), trained=pa.array(trained))
+            for column, counts in (("code", codes), ("word", words)):
+                keys, trained = counts.total()
+                yield _rows(number, len(keys), **{column: pa.array(keys), "trained": pa.array(trained)})
 
         for batch in text_slices(batches):
             running = running_text(batch["text"].to_pylist(), depth)
@@ -103,14 +110,12 @@ def _blocks(depth: int, block_bytes: int) -> Callable:
             yield _rows(number, 1, doc_ids=pa.array([batch["doc_id"].to_pylist()], pa.list_(pa.int64())),
                         held_out=pa.array([held.tolist()], pa.list_(pa.bool_())), texts=pa.array([packer.compress(running)], pa.binary()))
             marked, n = np.unique(2 * part.codes + np.repeat(held, part.bytes_in), return_counts=True)
-            codes.append((marked >> 1, np.where(marked & 1, 0, n)))
-            distinct, first, inverse = np.unique(part.words.hashes, return_index=True, return_inverse=True)
-            words.append((distinct, np.bincount(inverse, weights=np.repeat(~held, part.words_in), minlength=len(distinct)),
-                          take_spans(part.data, part.words.starts[first], part.words.ends[first])))
+            codes.add(marked >> 1, np.where(marked & 1, 0, n))
+            words.add(part.words, np.repeat(~held, part.words_in))
             size += len(running)
             if size >= block_bytes:
                 yield from summed()
-                number, codes, words, size = number + 1, [], [], 0
+                number, codes, words, size = number + 1, Counts(), Counts(), 0
         if size:
             yield from summed()
     return run
@@ -152,53 +157,59 @@ def _text_scores(depth: int, tokens: int, kinds: int, ends: int) -> Callable:
     def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
         hasher, unpacker = WordHasher(b" " + END, fold_case=False), zstandard.ZstdDecompressor()
         key, count, score = (answers[c].to_numpy() for c in ("key", "count", "score"))
-        grams = np.flatnonzero(~np.isnan(score))
-        grams = grams[np.argsort(key[grams])]
-        codes, values = key[grams], score[grams]
-        of_word = np.isnan(score)
-        counts = np.zeros(of_word.sum())
-        counts[key[of_word]] = count[of_word]
-        slices = [Slice(unpacker.decompress(t), depth, hasher) for t in texts["texts"].to_pylist()]
-        positions = np.unique(np.concatenate([s.words.hashes for s in slices]), return_inverse=True)[1]
-        made, at = [], 0
-        for part in slices:
+        is_word = np.isnan(score)
+
+        def table(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            order = rows[np.argsort(key[rows])]
+            return key[order], values[order]
+
+        codes, scores = table(np.flatnonzero(~is_word), score)
+        often, counts = table(np.flatnonzero(is_word), count)
+        made = []
+        for packed in texts["texts"].to_pylist():
+            part = Slice(unpacker.decompress(packed), depth, hasher)
             n = len(part.ends)
-            found = counts[positions[at:at + len(part.words.hashes)]]
-            at += len(part.words.hashes)
+            found = np.ones(len(part.words), dtype=np.int64)  # the count of words without an answer
+            if len(often):
+                at = np.minimum(np.searchsorted(often, part.words), len(often) - 1)
+                found = np.where(often[at] == part.words, counts[at], found)
             owner, of_byte = (np.repeat(np.arange(n), sizes) for sizes in (part.words_in, part.bytes_in))
             own, inverse = np.unique(part.codes, return_inverse=True)
             made.append((part.words_in + 1, np.bincount(owner, weights=found > 0, minlength=n) + (ends > 0),
                          np.bincount(owner, weights=base(found), minlength=n) + base(np.array(ends)),
-                         np.bincount(of_byte, weights=values[np.searchsorted(codes, own)][inverse], minlength=n)))
+                         np.bincount(of_byte, weights=scores[np.searchsorted(codes, own)][inverse], minlength=n)))
         n_tokens, n_known, base_score, total = (np.concatenate(c) for c in zip(*made))
-        return pa.table({"doc_id": texts["doc_ids"].combine_chunks().flatten(), "held_out": texts["held_out"].combine_chunks().flatten(), "n_tokens": n_tokens,
-                         "n_known": n_known.astype(np.int64), "base_score": base_score, "score": total})
+        return pa.table({"doc_id": texts["doc_ids"].combine_chunks().flatten(), "held_out": texts["held_out"].combine_chunks().flatten(),
+                         "n_tokens": n_tokens, "n_known": n_known.astype(np.int64), "base_score": base_score, "score": total})
     return run
 
 
-def score_texts(docs: DataFrame, depth: int = 5, least_count: int = 4, gain: float = 1.0, block_bytes: int = 1 << 24) -> DataFrame:
+def score_texts(docs: DataFrame, depth: int = 5, least_count: int = 4, gain: float = 1.0, block_bytes: int = 1 << 26) -> DataFrame:
     """Scores of ``docs`` (doc_id, text, held_out), learned from the rows that are not held out.
 
     ``score``: log10 probability of the text under the suffix tree;
     ``base_score``: under the unigram counts of its words; ``n_known``: its
-    tokens seen in training; ``train_tokens``: all tokens of training.
+    tokens seen in training; ``train_tokens``: all tokens of training. Small
+    input splits are read together, since what blocks send shrinks as they grow.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("held_out", F.lit(False)).alias("held_out"), "text")
-    blocks = materialize(docs.mapInArrow(_blocks(depth, block_bytes), BLOCK_SCHEMA))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = materialize(docs.coalesce(max(1, -(-size // block_bytes))).mapInArrow(_blocks(depth, block_bytes * 3 // 2), BLOCK_SCHEMA))
     texts = blocks.where(F.col("texts").isNotNull()).select("block", "doc_ids", "held_out", "texts")
     grams = blocks.where(F.col("code").isNotNull()).select("block", "code", "trained")
 
     word = Window.partitionBy("word")
-    words = materialize(blocks.where(F.col("word").isNotNull()).select("block", "position", "word", "trained")
+    words = materialize(blocks.where(F.col("word").isNotNull()).select("block", "word", "trained")
                         .withColumn("count", F.sum("trained").over(word)).withColumn("place", F.row_number().over(word.orderBy("block")))
-                        .select("block", "position", "count", (F.col("place") == 1).alias("first")))
+                        .select("block", "word", "count", (F.col("place") == 1).alias("first")))
     ends = texts.select(F.explode("held_out").alias("held_out")).where(~F.col("held_out")).count()
     seen = words.where(F.col("first") & (F.col("count") > 0)).agg(F.count(F.lit(1)), F.coalesce(F.sum("count"), F.lit(0))).first()
     kinds, tokens = seen[0] + (ends > 0), seen[1] + ends
 
     tree = learn_tree(materialize(grams.groupBy("code").agg(F.sum("trained").alias("trained"))), depth, least_count, gain)
-    answers = (words.select(F.col("block").alias("of_block"), F.col("position").cast("long").alias("key"), "count", F.lit(float("nan")).alias("score"))
-               .unionAll(grams.join(tree, "code").select("block", "code", F.lit(0).cast("long"), F.log10("p"))))
+    # Most words were seen once in training; that is what a missing answer means.
+    answers = (words.where("count <> 1").select(F.col("block").alias("of_block"), F.col("word").alias("key"), "count", F.lit(float("nan")).cast("float").alias("score"))
+               .unionAll(grams.join(tree, "code").select("block", "code", F.lit(0).cast("long"), F.log10("p").cast("float"))))
     return (texts.groupBy("block").cogroup(answers.groupBy("of_block"))
             .applyInArrow(_text_scores(depth, tokens, kinds, ends), SCORE_SCHEMA)
             .withColumn("train_tokens", F.lit(tokens).cast("long")))

@@ -38,6 +38,8 @@ from marketlens.session import materialize
 LOWER = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
 #: Stands before a text and ends it; words never hold it.
 END = b"\n"
+#: Texts are taken apart in slices of this size, since a byte needs some 50 more while it is.
+SLICE_BYTES, BATCH_ROWS = 1 << 19, 1 << 16
 BLOCK_TYPES = pa.schema([
     ("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())), ("texts", pa.binary()),
     ("word", pa.int64()), ("code", pa.int64()), ("trained", pa.int64())])
@@ -102,9 +104,11 @@ def _blocks(depth: int, block_bytes: int) -> Callable:
         def summed() -> Iterator[pa.RecordBatch]:
             for column, counts in (("code", codes), ("word", words)):
                 keys, trained = counts.total()
-                yield _rows(number, len(keys), **{column: pa.array(keys), "trained": pa.array(trained)})
+                for a in range(0, len(keys), BATCH_ROWS):
+                    part = slice(a, a + BATCH_ROWS)
+                    yield _rows(number, len(keys[part]), **{column: pa.array(keys[part]), "trained": pa.array(trained[part])})
 
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=SLICE_BYTES):
             running = running_text(batch["text"].to_pylist(), depth)
             part, held = Slice(running, depth, hasher), batch["held_out"].to_numpy(zero_copy_only=False)
             yield _rows(number, 1, doc_ids=pa.array([batch["doc_id"].to_pylist()], pa.list_(pa.int64())),
@@ -184,7 +188,7 @@ def _text_scores(depth: int, tokens: int, kinds: int, ends: int) -> Callable:
     return run
 
 
-def score_texts(docs: DataFrame, depth: int = 5, least_count: int = 4, gain: float = 1.0, block_bytes: int = 1 << 26) -> DataFrame:
+def score_texts(docs: DataFrame, depth: int = 5, least_count: int = 4, gain: float = 1.0, block_bytes: int = 3 << 24) -> DataFrame:
     """Scores of ``docs`` (doc_id, text, held_out), learned from the rows that are not held out.
 
     ``score``: log10 probability of the text under the suffix tree;

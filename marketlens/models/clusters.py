@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ..operators.rfm import RFM_METRICS
 from ..session import materialize
-from .learners import DEFAULT_SEED, FIT_PARTITIONS
+from .blocks import BLOCK_ROWS
+from .learners import DEFAULT_SEED
 
 
 def rfm_clusters(persons: DataFrame, k: int = 4, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -26,8 +27,8 @@ def rfm_clusters(persons: DataFrame, k: int = 4, seed: int = DEFAULT_SEED) -> Da
         return persons.withColumn("cluster", F.lit(None).cast("int"))
     scaled = [((logs[c] - stats[f"{c}_mean"]) / (stats[f"{c}_spread"] or 1.0)).alias(f"_{c}") for c in RFM_METRICS]
     assembler = VectorAssembler(inputCols=[f"_{c}" for c in RFM_METRICS], outputCol="_point")
-    points = (persons.groupBy(*RFM_METRICS).agg(F.count(F.lit(1)).cast("double").alias("_persons"))
-              .repartition(FIT_PARTITIONS, *RFM_METRICS).sortWithinPartitions(*RFM_METRICS).select("_persons", *scaled))
+    points = materialize(persons.groupBy(*RFM_METRICS).agg(F.count(F.lit(1)).cast("double").alias("_persons")))
+    points = (points.repartition(max(1, -(-points.count() // BLOCK_ROWS)), *RFM_METRICS).sortWithinPartitions(*RFM_METRICS).select("_persons", *scaled))
     means = KMeans(k=k, seed=seed, featuresCol="_point", predictionCol="_found", weightCol="_persons", maxIter=200, tol=1e-6)
     model = means.fit(assembler.transform(points))
     found = materialize(model.transform(assembler.transform(persons.select("*", *scaled))).select(*persons.columns, "_found"))

@@ -4,7 +4,7 @@ Rows arrive in one of two ways:
 
 * **streams** (Structured Streaming, ``trigger(availableNow=True)`` or any
   trigger): progress is checkpointed by Spark; each micro-batch is applied to a
-  snapshot table of ``keyed_table`` in ``foreachBatch`` under its batch id, so
+  table of ``keyed_table`` in ``foreachBatch`` under its batch id, so
   a batch replayed after a restart is skipped instead of counted twice;
 * **upserts**: the caller names the batch of each row, and ``batch_totals``
   keeps the totals of each batch. Batches may come in any order. One that comes
@@ -259,13 +259,9 @@ def apply_order_events(spark: SparkSession, events: DataFrame, batch_id: int,
         .select("customer_unique_id", "last_purchase_date",
                 (F.col("f") - F.coalesce(F.col("of"), F.lit(0))).cast("long").alias("Frequency"),
                 (F.col("c") - F.coalesce(F.col("oc"), F.lit(0))).cast("long").alias("monetary_cents")))
-    persons.merge(batch_id, delta, add_person_totals)
-
-    def replace(current: DataFrame, changed: DataFrame) -> DataFrame:
-        kept = current.join(changed.select("order_id"), "order_id", "left_anti")
-        return kept.unionByName(changed.select(*[f.name for f in ORDER_STATE.fields]))
-
-    orders.merge(batch_id, new, replace)
+    known = persons.read().join(delta.select("customer_unique_id"), "customer_unique_id", "left_semi")
+    persons.replace_rows(batch_id, add_person_totals(known, delta))
+    orders.replace_rows(batch_id, new)
     new.unpersist()
     persons.drop_superseded()
     orders.drop_superseded()

@@ -166,3 +166,24 @@ def test_failed_merge_leaves_previous_snapshot(spark, workdir):
     assert table.replace_rows(2, spark.createDataFrame([("a", "z")], schema))
     assert not table.replace_rows(2, spark.createDataFrame([("a", "w")], schema))
     assert [tuple(r) for r in table.read().collect()] == [("a", "z")]
+
+
+def test_a_small_change_is_written_alone(spark, workdir):
+    schema = SCHEMAS["category_names"]
+    path = os.path.join(workdir, "t")
+    table = KeyedTable(spark, path, ["product_category_name"], schema)
+    want = {f"k{i}": "first" for i in range(20_000)}
+    table.replace_rows(1, spark.createDataFrame(sorted(want.items()), schema))
+    for batch in range(2, 6):
+        changed = {f"k{i}": f"batch {batch}" for i in range(batch, 50, batch)} | {f"new{batch}": "x"}
+        want |= changed
+        assert table.replace_rows(batch, spark.createDataFrame(sorted(changed.items()), schema))
+        rows = spark.read.schema(schema).parquet(f"{path}/c={batch:012d}").count()
+        assert rows == len(changed) and sorted(os.listdir(path))[-1] == "v=000000000001"
+        assert dict(map(tuple, table.read().collect())) == want
+
+    everything = {k: "last" for k in want}
+    table.replace_rows(6, spark.createDataFrame(sorted(everything.items()), schema))  # as large as the snapshot, so they merge
+    table.drop_superseded()
+    assert os.listdir(path) == ["v=000000000006"]
+    assert dict(map(tuple, KeyedTable(spark, path, ["product_category_name"], schema).read().collect())) == everything

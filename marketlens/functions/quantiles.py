@@ -7,8 +7,8 @@ which is fine for day counts, order counts and per-seller means, whose distinct
 values are few, but not for money over hundreds of millions of persons.  For
 those, ``method="ranked"`` finds the same exact points with bounded per-task
 memory: an approximate sketch brackets each target rank, only rows inside the
-bracket are ranked (in parallel, one task per metric and point), and a failed
-bracket raises instead of returning a wrong value.
+bracket are ranked (in parallel, one task per metric and point), and a bracket
+that misses its rank is widened and tried again.
 
 ``method="auto"`` (the default of the scorers) picks per metric: integral
 metrics (day counts, order and item counts) use ``percentile``, since their
@@ -29,6 +29,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from ..session import materialize
+
 QUARTILES = (0.25, 0.5, 0.75)
 DEFAULT_ACCURACY = 10000
 
@@ -93,6 +95,11 @@ def attach_cuts(df: DataFrame, cuts_row: DataFrame) -> DataFrame:
     return df.crossJoin(F.broadcast(cuts_row))
 
 
+def _margins(accuracy: int) -> list[float]:
+    """How far brackets reach on either side of a point, widest first; the widest hold everything."""
+    return [2.0 / accuracy + 2.0 ** -j for j in range(int(math.ceil(math.log2(accuracy))) + 2)]
+
+
 def ranked_quantile_table(df: DataFrame, metrics: Sequence[str],
                           probs: Sequence[float] = QUARTILES,
                           accuracy: int = DEFAULT_ACCURACY,
@@ -109,16 +116,17 @@ def ranked_quantile_table(df: DataFrame, metrics: Sequence[str],
        4n/accuracy rows per point) collapsed to distinct values with counts,
        and the values below it collapsed to one count.
     3. Give each value its span of ranks with a running sum, pick the two
-       neighbours and interpolate.  A bracket that misses its ranks raises.
+       neighbours and interpolate.  Points whose bracket misses a neighbour
+       take part in another pass with a bracket eight times as wide, in the
+       end with all values.
     """
     names = _point_columns(probs)
-    base = 2.0 / accuracy
     # Rank error of the sketch is n / accuracy, and it answers at whole ranks,
     # so a bracket of p +- (2 / accuracy + 2 / n) holds both neighbours.  n is
     # known only after the pass, so the sketch is asked for a ladder of margins
     # base + 2^-j at once; each metric then takes the smallest rung >= 2 / n.
-    rungs = int(math.ceil(math.log2(accuracy))) + 2
-    ladder = [base + 2.0 ** -j for j in range(rungs)]
+    ladder = _margins(accuracy)
+    rungs = len(ladder)
     keys = [*by, "metric"]
     long = df.select(*by, F.inline(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("x"))
@@ -137,41 +145,52 @@ def ranked_quantile_table(df: DataFrame, metrics: Sequence[str],
         F.inline(F.arrays_zip(
             F.array(*[F.lit(i) for i in range(len(probs))]).alias("idx"),
             F.array(*[F.lit(float(p)) for p in probs]).alias("p"))))
+    targets = targets.select(*keys, "n", "idx", "p", "lo", "hi", "rung", (F.col("p") * (F.col("n") - 1)).alias("pos"))
+    targets = materialize(targets)
+    found, hit = None, F.col("v_lo").isNotNull() & F.col("v_hi").isNotNull()
+    while True:
+        picked = materialize(_neighbours(long, _bracketed(targets, ladder), keys))
+        found = picked.where(hit) if found is None else found.unionAll(picked.where(hit))
+        missed = picked.where(~hit)
+        if missed.isEmpty():
+            break
+        # Few rows: a bracket misses only if the sketch was further off than it should be.
+        again = missed.select(*(F.col(c).alias(f"_{c}") for c in (*keys, "idx")))
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in (*keys, "idx")]
+        targets = materialize(targets.join(F.broadcast(again), same, "left_semi").withColumn("rung", F.greatest(F.col("rung") - 3, F.lit(0))))
+    point = F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * (F.col("pos") - F.floor("pos"))
+    values = found.select(*keys, "idx", point.cast("double").alias("v"))
+    return (values.groupBy(*keys)
+            .agg(*[F.first(F.when(F.col("idx") == i, F.col("v")), ignorenulls=True).alias(name)
+                   for i, name in enumerate(names)]))
+
+
+def _bracketed(targets: DataFrame, ladder: Sequence[float]) -> DataFrame:
+    """``targets`` with the values ``lo`` and ``hi`` between which each point is looked for."""
     margin = F.element_at(F.array(*[F.lit(d) for d in ladder]), F.col("rung") + 1)
-    pick = F.col("idx") * F.lit(rungs) + F.col("rung") + 1
-    targets = targets.select(
-        *keys, "n", "idx", "p",
-        F.when(F.col("p") - margin <= 0, F.lit(float("-inf")))
-         .otherwise(F.element_at("lo", pick)).alias("lo"),
-        F.when(F.col("p") + margin >= 1, F.lit(float("inf")))
-         .otherwise(F.element_at("hi", pick)).alias("hi"),
-        (F.col("p") * (F.col("n") - 1)).alias("pos"))
-    # bounded: one row per group, metric and point
-    joined = long.join(F.broadcast(targets), keys)
-    # One pass: values inside the bracket are collapsed to (value, multiplicity),
-    # so a value repeated by most rows is one row here, not a hot partition, and
-    # all values below the bracket collapse to one flagged row that sorts first,
-    # so the running count gives every value its first rank directly.
+    pick = F.col("idx") * F.lit(len(ladder)) + F.col("rung") + 1
+    return targets.withColumns({
+        "lo": F.when(F.col("p") - margin <= 0, F.lit(float("-inf"))).otherwise(F.element_at("lo", pick)),
+        "hi": F.when(F.col("p") + margin >= 1, F.lit(float("inf"))).otherwise(F.element_at("hi", pick))})
+
+
+def _neighbours(long: DataFrame, targets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The values at the ranks before and after each target's position, null where its bracket misses them.
+
+    Values inside the bracket are collapsed to (value, multiplicity), so a
+    value repeated by most rows is one row here, not a hot partition. All
+    values below the bracket collapse to one flagged row that sorts first, so
+    the running count gives every value its first rank directly.
+    """
+    joined = long.join(F.broadcast(targets.drop("n", "p", "rung", "pos")), keys)  # one row per group, metric and point
     is_below = F.col("x") < F.col("lo")
     collapsed = (joined.where(F.col("x") <= F.col("hi"))
-                 .groupBy(*keys, "idx", is_below.alias("below"),
-                          F.when(~is_below, F.col("x")).alias("x"))
+                 .groupBy(*keys, "idx", is_below.alias("below"), F.when(~is_below, F.col("x")).alias("x"))
                  .agg(F.count("*").alias("cnt")))
     w = Window.partitionBy(*keys, "idx").orderBy(F.col("below").desc(), F.col("x"))
     spans = (collapsed.withColumn("start", F.sum("cnt").over(w) - F.col("cnt"))
-             .withColumn("end", F.col("start") + F.col("cnt") - 1)
-             .where(~F.col("below")))
-    checked = spans.join(F.broadcast(targets.select(*keys, "idx", "pos")),
-                         [*keys, "idx"], "right")
-    lo_rank, hi_rank = F.floor("pos"), F.ceil("pos")
-    picked = checked.groupBy(*keys, "idx", "pos").agg(
-        F.max(F.when((F.col("start") <= lo_rank) & (lo_rank <= F.col("end")), F.col("x"))).alias("v_lo"),
-        F.max(F.when((F.col("start") <= hi_rank) & (hi_rank <= F.col("end")), F.col("x"))).alias("v_hi"))
-    point = F.when(
-        F.col("v_lo").isNotNull() & F.col("v_hi").isNotNull(),
-        F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * (F.col("pos") - F.floor("pos")),
-    ).otherwise(F.raise_error(F.lit("quantile bracket missed its rank; raise accuracy")))
-    values = picked.select(*keys, "idx", point.cast("double").alias("v"))
-    return (values.groupBy(*keys)
-            .agg(*[F.first(F.when(F.col("idx") == i, F.col("v")), ignorenulls=True).alias(name)
-                   for i, name in enumerate(names)]))
+             .withColumn("end", F.col("start") + F.col("cnt") - 1).where(~F.col("below")))
+    checked = spans.join(F.broadcast(targets.select(*keys, "idx", "pos")), [*keys, "idx"], "right")
+    at = [F.max(F.when((F.col("start") <= rank) & (rank <= F.col("end")), F.col("x"))).alias(name)
+          for name, rank in (("v_lo", F.floor("pos")), ("v_hi", F.ceil("pos")))]
+    return checked.groupBy(*keys, "idx", "pos").agg(*at)

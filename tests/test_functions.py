@@ -133,3 +133,15 @@ def test_split_is_the_md5_rule_and_partition_free(spark):
     for k in keys:
         bucket = int(hashlib.md5(f"31:{k}".encode()).hexdigest()[:8], 16) % 100
         assert a[k] == ("test" if bucket < 20 else "train")
+
+
+def test_missed_brackets_are_widened(spark, monkeypatch):
+    from marketlens.functions import quantiles
+    values = np.random.default_rng(6).exponential(size=5000)
+    rows = spark.createDataFrame([(float(v),) for v in values], "x double")
+    monkeypatch.setattr(quantiles, "_margins", lambda accuracy: [2.0, 0.01, *[0.0] * 12])  # brackets of a single value
+    passes, whole = [], quantiles._neighbours
+    monkeypatch.setattr(quantiles, "_neighbours", lambda *a: passes.append(1) or whole(*a))
+    found = quantiles.ranked_quantile_table(rows, ["x"]).first()
+    assert [found.q25, found.q50, found.q75] == pytest.approx(np.quantile(values, [0.25, 0.5, 0.75]).tolist(), rel=1e-12)
+    assert len(passes) > 1

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.dates import days_between
 from ..functions.money import from_cents
 
 
@@ -61,3 +62,34 @@ def categories_bought_together(sets: DataFrame) -> DataFrame:
             .join(single.select(F.col("category_a").alias("category_b"), F.col("persons_a").alias("persons_b")), "category_b")
             .select("category_a", "category_b", "persons_both", "persons_a", "persons_b",
                     (F.col("persons_both").cast("double") * everyone / (F.col("persons_a").cast("double") * F.col("persons_b"))).alias("lift")))
+
+
+def person_waits(paid: DataFrame) -> DataFrame:
+    """``wait_days, returned, persons``: days from a first purchase date to the next one, counted over persons.
+
+    Persons who never came back wait up to the latest purchase date of all
+    (``returned`` is false).
+    """
+    days = paid.groupBy("customer_unique_id", "purchase_date").agg(F.count(F.lit(1)).alias("orders"))
+    first = F.min("purchase_date").over(Window.partitionBy("customer_unique_id"))
+    waits = (days.withColumn("first", first).groupBy("customer_unique_id", "first")
+             .agg(F.min(F.when(F.col("purchase_date") > F.col("first"), F.col("purchase_date"))).alias("next")))
+    latest = paid.agg(F.max("purchase_date")).scalar()
+    return (waits.select(days_between(F.coalesce("next", latest), F.col("first")).alias("wait_days"), F.col("next").isNotNull().alias("returned"))
+            .groupBy("wait_days", "returned").agg(F.count(F.lit(1)).alias("persons")))
+
+
+def repurchase_curve(waits: DataFrame) -> DataFrame:
+    """``wait_days, at_risk, returned, returned_share``: the share of customers back after so many days.
+
+    Those still waiting count for as long as they have been watched (the
+    Kaplan-Meier estimate). ``waits`` has two rows a day at most, so the
+    running totals fit into one task whatever the number of persons.
+    """
+    by_day = waits.groupBy("wait_days").agg(
+        F.sum("persons").alias("ended"), F.sum(F.when(F.col("returned"), F.col("persons")).otherwise(0)).alias("returned"))
+    at_risk = F.sum("ended").over(Window.orderBy(F.desc("wait_days")))
+    curve = by_day.withColumn("at_risk", at_risk).where("returned > 0")
+    still_away = F.product(1 - F.col("returned") / F.col("at_risk")).over(
+        Window.orderBy("wait_days").rowsBetween(Window.unboundedPreceding, 0))
+    return curve.select("wait_days", "at_risk", "returned", (1 - still_away).alias("returned_share"))

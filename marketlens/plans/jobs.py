@@ -13,11 +13,15 @@ under the session's checkpoint folder is used.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..models import clusters, learners
+from ..functions.dates import days_between
+from ..functions.money import from_cents
+from ..models import clusters, learners, purchase_rate
 from ..models.data import KEY, numeric_features
 from ..operators import facts, history, profile, rfm, sellers
 from ..session import scratch_path
+from ..sources.links import dangling_values, link_values, links_report
 from ..sources.raw_load import load_raw_tables
 from ..sources.tables import marketplace
 from .model_results import all_model_predictions, metrics_by_model
@@ -52,6 +56,38 @@ def raw_text_load(spark: SparkSession, extracts: str, output: str | None = None)
     return spark.read.parquet(f"{out}/tables/order_reviews")
 
 
+def table_links_report(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Check every link between the raw tables; writes ``values``, ``dangling`` (with rows affected) and ``report``."""
+    out = _out(spark, output, "table-links")
+    values = _write(link_values(marketplace(spark, base)), f"{out}/values")
+    _write(dangling_values(values), f"{out}/dangling", partition_by="link")
+    return _write(links_report(values), f"{out}/report")
+
+
+def customer_value_forecast(spark: SparkSession, base: str, output: str | None = None, horizon: int = 180) -> DataFrame:
+    """Purchases and spend to expect of each customer within ``horizon`` days.
+
+    Writes the fitted ``model`` (one row) and ``forecast``, keyed by person,
+    which it returns.
+    """
+    out = _out(spark, output, "value-forecast")
+    m = marketplace(spark, base)
+    days = (facts.paid_orders(m.accounts, m.headers, m.payments).groupBy("customer_unique_id", "purchase_date")
+            .agg(F.sum("paid_cents").alias("cents")))
+    persons = _write(days.groupBy("customer_unique_id").agg(
+        F.count(F.lit(1)).alias("purchase_days"), F.min("purchase_date").alias("first"), F.max("purchase_date").alias("last"),
+        F.sum("cents").alias("cents")), f"{out}/persons")
+    watched = persons.select(
+        "customer_unique_id", "purchase_days", "cents", (F.col("purchase_days") - 1).alias("returns"),
+        days_between(persons.agg(F.max("last")).scalar(), F.col("first")).cast("long").alias("days_observed"))
+    model = purchase_rate.fit_rates(watched)
+    _write(spark.createDataFrame([model], "shape double, scale double, rate double"), f"{out}/model")
+    forecast = watched.withColumn("expected_purchases", purchase_rate.expected_returns(model, horizon))
+    return _write(forecast.select(
+        "customer_unique_id", "purchase_days", "days_observed", "expected_purchases",
+        (F.col("expected_purchases") * from_cents("cents") / F.col("purchase_days")).alias("expected_spend")), f"{out}/forecast")
+
+
 def customer_rfm_report(spark: SparkSession, base: str, output: str | None = None,
                         method: str = "auto") -> DataFrame:
     """Score persons by RFM and write the table plus its reports.

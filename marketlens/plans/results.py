@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.hashing import DEFAULT_SEED, DEFAULT_TEST_SHARE
-from ..operators import catalog, delivery, facts, history, loyalty, places, profile, rfm, sellers, snapshots
+from ..operators import catalog, delivery, facts, history, loyalty, places, profile, review_terms, rfm, sales, sellers, snapshots
 from ..session import materialize
 from ..sources.lookup import read_category_lookup
 from ..sources.tables import marketplace, table_path
@@ -141,6 +141,10 @@ def cohort_retention(spark: SparkSession, base: str) -> DataFrame:
     return loyalty.cohort_retention(materialize(loyalty.cohort_months(_paid(spark, base))))
 
 
+def repurchase_curve(spark: SparkSession, base: str) -> DataFrame:
+    return loyalty.repurchase_curve(materialize(loyalty.person_waits(materialize(_paid(spark, base)))))
+
+
 def categories_bought_together(spark: SparkSession, base: str) -> DataFrame:
     m = marketplace(spark, base)
     return loyalty.categories_bought_together(
@@ -340,6 +344,15 @@ def category_sales_translated(spark: SparkSession, base: str) -> DataFrame:
     return catalog.category_sales_translated(m.lines, m.products, m.categories)
 
 
+def sales_summary_report(spark: SparkSession, base: str) -> DataFrame:
+    m = marketplace(spark, base)
+    return sales.sales_summary(sales.order_category_sales(m.lines, m.headers, m.accounts, m.products))
+
+
+def review_terms_report(spark: SparkSession, base: str) -> DataFrame:
+    return review_terms.review_terms(materialize(review_terms.reviews_with_terms(marketplace(spark, base).reviews)))
+
+
 def category_review_scores(spark: SparkSession, base: str) -> DataFrame:
     m = marketplace(spark, base)
     return catalog.category_review_scores(m.lines, m.products, m.categories, m.reviews)

@@ -69,6 +69,20 @@ def customer_rfm_upsert(spark: SparkSession, base: str, state: str | None = None
     return inc.upsert_person_totals(spark, f"{root}/table", headers, m.accounts, m.payments)
 
 
+def customer_rfm_upsert_deliveries(spark: SparkSession, base: str, state: str | None = None,
+                                   only: list[str] | None = None) -> DataFrame:
+    """Merge orders that come as deliveries, all in the folder or those named in ``only``.
+
+    A delivery counts once, however often it is sent or merged, and its orders
+    count whatever their dates.
+    """
+    root = _state(spark, state, "customer-deliveries")
+    m = marketplace(spark, base)
+    sent = m.deliveries if only is None else m.deliveries.where(F.col("delivery_id").isin(only))
+    orders = sent.dropDuplicates(["delivery_id", "delivery_row"]).withColumnRenamed("delivery_id", "batch")
+    return inc.upsert_person_totals(spark, f"{root}/table", orders, m.accounts, m.payments)
+
+
 def seller_metrics_upsert(spark: SparkSession, base: str, state: str | None = None,
                           delivery: str | None = None) -> DataFrame:
     root = _state(spark, state, "seller-upsert")

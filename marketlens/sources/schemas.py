@@ -1,4 +1,4 @@
-"""Declared schemas of the nine raw marketplace inputs.
+"""Declared schemas of the nine raw marketplace inputs, and of orders sent as deliveries.
 
 Inputs are never type-inferred: each table is read with the schema below, so a
 changed upstream type fails loudly instead of silently changing results.
@@ -50,4 +50,9 @@ SCHEMAS: dict[str, StructType] = {
         ("geolocation_lng", D), ("geolocation_city", S), ("geolocation_state", S)),
 }
 
+#: The nine tables of a full extract.
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
+
+SCHEMAS["order_deliveries"] = _schema(
+    ("delivery_id", S), ("delivery_row", L), ("order_id", S), ("customer_id", S),
+    ("order_purchase_timestamp", T))

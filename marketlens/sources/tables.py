@@ -70,6 +70,10 @@ class Marketplace:
     def zip_geo(self) -> DataFrame:
         return self.table("zip_geo")
 
+    @property
+    def deliveries(self) -> DataFrame:
+        return self.table("order_deliveries")
+
 
 def marketplace(spark: SparkSession, base: str) -> Marketplace:
     return Marketplace(spark, base)

@@ -8,15 +8,16 @@ import os
 
 import duckdb
 
-from marketlens.sources.schemas import TABLE_NAMES
+from marketlens.sources.schemas import SCHEMAS
 
 
 def duck_connection(base: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLE_NAMES:
+    for name in SCHEMAS:
         path = os.path.join(base, f"{name}.parquet")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 

@@ -109,6 +109,16 @@ def test_late_rows_and_repeated_deliveries(spark, sf001, workdir):
         assert_same_rows(upsert(delivery), whole)
 
 
+def test_deliveries_count_once_in_any_order(spark, sf0001, workdir):
+    ids = [r.delivery_id for r in marketplace(spark, sf0001).deliveries.select("delivery_id").distinct().orderBy("delivery_id").collect()]
+    whole = stream_results.customer_rfm_upsert_deliveries(spark, sf0001).collect()
+    late, middle, early = ids[20:], ids[9:20], ids[:9]
+    for only in (late, early, late[:3] + early, middle):
+        found = stream_results.customer_rfm_upsert_deliveries(spark, sf0001, workdir, only)
+    assert late and sum(r.Frequency for r in whole) > 0
+    assert_same_rows(found, whole)
+
+
 def test_quarters_take_in_late_rows(spark, sf001, workdir):
     m = marketplace(spark, sf001)
     late = F.pmod(F.xxhash64("order_id"), F.lit(10)) == 0

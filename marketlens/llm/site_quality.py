@@ -15,7 +15,8 @@ their parent's share.
 
 Defined results: a null text has no evidence and is judged by its site alone.
 Null host or path values are sites of their own. Documents without labels are
-scored like all others; labels without a document, or null, are ignored.
+scored like all others. Labels are ignored if they are null, have no document or
+contradict another label of the same document.
 """
 
 from __future__ import annotations
@@ -35,6 +36,10 @@ from marketlens.llm.words import NOT_ALPHANUMERIC, WHITE_SPACE, WordHasher, mix
 from marketlens.session import materialize
 
 
+#: Lengths in bytes of the word beginnings that count as features. Words built from one stem share the longer ones.
+BEGINNINGS = (5, 6, 7, 8)
+
+
 class FeatureFinder:
     """Features of texts as 64-bit numbers."""
 
@@ -50,7 +55,7 @@ class FeatureFinder:
         word_row, token_row = np.repeat(rows, np.diff(words.first)), np.repeat(rows, np.diff(tokens.first))
         long = words.ends - words.starts > 4
         start, end = words.starts[long], words.ends[long]
-        begins = [self.of_words.spans(flat, start, np.minimum(start + k, end)) for k in (4, 5)]
+        begins = [self.of_words.spans(flat, start, np.minimum(start + k, end)) for k in BEGINNINGS]
         endings = self.of_tokens.spans(flat, np.maximum(tokens.ends - 2, tokens.starts), tokens.ends)
 
         # The share of distinct words, by how many there are: repetition is the more telling the longer a text is.
@@ -59,7 +64,7 @@ class FeatureFinder:
         distinct = np.bincount(word_row[keys], minlength=len(rows)) / total
         shapes = (np.log2(total).astype(np.uint64) << np.uint64(8)) + (distinct * 10).astype(np.uint64)
 
-        row = np.concatenate([word_row, word_row[long], word_row[long], token_row, rows])
+        row = np.concatenate([word_row, *(word_row[long] for _ in begins), token_row, rows])
         feature = np.concatenate([mix(values + np.uint64(kind)) for kind, values in enumerate((words.hashes, *begins, endings, shapes))])
         once = np.unique(mix(feature + mix(row.astype(np.uint64))), return_index=True)[1]
         return row[once], feature[once]
@@ -68,7 +73,7 @@ class FeatureFinder:
 def _feature_counts(labels: list[str]) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = FeatureFinder()
-        for batch in text_slices(batches, max_bytes=1 << 23):
+        for batch in text_slices(batches, max_bytes=1 << 21):
             row, feature = finder.find(batch["text"])
             features, inverse = np.unique(feature, return_inverse=True)
             counts = [np.bincount(inverse, weights=batch[c].to_numpy(zero_copy_only=False)[row]) for c in labels]
@@ -78,7 +83,7 @@ def _feature_counts(labels: list[str]) -> Callable:
     return run
 
 
-def learn_evidence(texts: DataFrame, labels: list[str], least_g: float = 25.0, least_weight: float = 1.0,
+def learn_evidence(texts: DataFrame, labels: list[str], least_g: float = 20.0, least_weight: float = 1.0,
                    least_texts: int = 5) -> dict[str, tuple]:
     """For each 0/1 column in ``labels``: telling features, sorted, and their log ratios.
 
@@ -192,7 +197,8 @@ def classify(docs: DataFrame, labels: DataFrame, kinds: list[str], host: str = "
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(host).cast("string").alias("host"),
                         F.col(path).cast("string").alias("path"), "text")
     known = (labels.select(F.col("doc_id").cast("long").alias("doc_id"), *(F.col(k).cast("int").alias(k) for k in kinds))
-             .dropna().dropDuplicates(["doc_id"]))
+             .dropna().groupBy("doc_id").agg(*(F.max(k).alias(k) for k in kinds), F.count_distinct(*kinds).alias("_kinds"))
+             .where("_kinds = 1").drop("_kinds"))
     share = min(1.0, max_training_texts / max(1, known.count()))
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     training = materialize(texts.join(F.broadcast(chosen), "doc_id").select("text", *kinds))

@@ -403,6 +403,17 @@ def held_out_documents(spark, share: int):
     return docs, labels.where(f"not {test}"), labels.where(test)
 
 
+def test_contradicting_labels_are_ignored(spark):
+    from marketlens.llm.site_quality import classify
+    docs = spark.createDataFrame([(k, f"text {k}", f"site{k % 2}", "en") for k in range(60)], "doc_id long, text string, source string, lang string")
+    plain = [(k, k % 2) for k in range(40)]
+    odd = [(0, 0), (1, 1), *((k, side) for k in range(40, 60) for side in (0, 1)), (None, 1), (5000, 1)]  # equal, contradicting, lost
+
+    def found(rows):
+        return {r.doc_id: r.good for r in classify(docs, spark.createDataFrame(rows, "doc_id long, good int"), ["good"]).collect()}
+    assert found(plain + odd) == pytest.approx(found(plain)) and found(plain)[41] > 0.5 > found(plain)[40]
+
+
 def test_classifier_on_held_out_labels(spark):
     from marketlens.llm.site_quality import classify
     docs, train, test = held_out_documents(spark, 30)

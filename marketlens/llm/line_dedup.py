@@ -6,9 +6,8 @@ documents keeps its lines only in the document with the largest id.
 
 Only hashes of keys are shuffled. They are range-partitioned and sorted within
 their key by document and position, so the first document of each key keeps
-its lines and the later ones are marked as the rows stream by. Keys that hold
-a large share of all lines would fill one range; there are few of them by
-definition, and they are counted with partial sums instead. The marks return
+its lines and the later ones are marked as the rows stream by. Keys of very
+many lines would fill one range, so they are counted with partial sums instead. The marks return
 to the documents as bitmaps of 64 lines a word, and words without a dropped
 line are left out.
 
@@ -43,22 +42,21 @@ def line_hashes(docs: DataFrame, min_chars: int) -> DataFrame:
                        F.xxhash64(F.lit("second"), F.col("key")).alias("hash2"))
 
 
-def repeated_lines(hashes: DataFrame, min_docs: int, hot_share: int) -> DataFrame:
+def repeated_lines(hashes: DataFrame, min_docs: int, hot_lines: int) -> DataFrame:
     """The lines to drop: (doc_id, text_key, position).
 
-    Keys with more than one in ``hot_share`` of all rows, so fewer than
-    ``hot_share`` keys, go the way of partial sums.
+    Keys of more than ``hot_lines`` rows go the way of partial sums, so no task
+    gets more rows of one key. These keys are written first: Spark sees their
+    size and broadcasts them only while they are few.
     """
     key = ["hash", "hash2"]
-    total = hashes.count()
-    hot = F.broadcast(materialize(
-        hashes.groupBy(*key).count().where(F.col("count") * hot_share > total).select(*key)))
-
-    hot_lines = hashes.join(hot, key, "left_semi")
-    owners = (hot_lines.select(*key, "doc_id").distinct()
-              .groupBy(*key).agg(F.count(F.lit(1)).alias("docs"), F.max("doc_id").alias("owner"))
-              .where(F.col("docs") >= min_docs))
-    hot_drops = (hot_lines.join(F.broadcast(owners), key)
+    hot = materialize(hashes.groupBy(*key).count().where(F.col("count") > hot_lines).select(*key))
+
+    common = hashes.join(hot, key, "left_semi")
+    owners = materialize(common.select(*key, "doc_id").distinct()
+                         .groupBy(*key).agg(F.count(F.lit(1)).alias("docs"), F.max("doc_id").alias("owner"))
+                         .where(F.col("docs") >= min_docs))
+    hot_drops = (common.join(owners, key)
                  .where(~F.col("doc_id").eqNullSafe(F.col("owner"))))
 
     group = Window.partitionBy(*key)
@@ -82,23 +80,27 @@ def keep_bitmaps(drops: DataFrame) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
-                        hot_share: int = 1000, counts: bool = True) -> DataFrame:
+                        hot_lines: int = 100_000, counts: bool = True) -> DataFrame:
     """``docs`` with shared lines taken out of ``text``; ``counts`` adds the columns ``n_lines`` and ``n_dropped``.
 
     Needs ``doc_id`` and ``text``; a text that loses nothing stays as it is.
     """
     hashes = materialize(line_hashes(docs, min_chars))
     own_id, own_key, keep, left = free_names(docs, "_id", "_key", "_keep", "_left")
-    masks = keep_bitmaps(repeated_lines(hashes, min_docs, hot_share)).select(
+    masks = keep_bitmaps(repeated_lines(hashes, min_docs, hot_lines)).select(
         F.col("doc_id").alias(own_id), F.col("text_key").alias(own_key), F.col("keep").alias(keep))
 
-    def kept(_: Column, i: Column) -> Column:
-        bits = F.coalesce(F.element_at(keep, F.floor(i / 64).cast("int")), F.lit(-1).cast("long"))
-        return F.call_function("shiftright", bits, i % 64).bitwiseAND(F.lit(1).cast("long")) == 1
-
     lines, cut = _lines(F.col("text")), F.col(keep).isNotNull()
+    # The map is searched once for 64 lines, not for each line.
+    all_bits = F.transform(F.sequence(F.lit(0), F.floor(F.size(lines) / 64).cast("int")),
+                           lambda word: F.coalesce(F.element_at(keep, word), F.lit(-1).cast("long")))
+
+    def kept(bits: Column) -> Column:
+        return F.filter(lines, lambda _, i: F.call_function("shiftright", F.get(bits, F.floor(i / 64).cast("int")), i % 64)
+                        .bitwiseAND(F.lit(1).cast("long")) == 1)
+
     found = (docs.join(masks, F.col("doc_id").eqNullSafe(F.col(own_id)) & (text_key() == F.col(own_key)), "left")
-             .withColumn(left, F.when(cut, F.filter(lines, kept))))
+             .withColumn(left, F.when(cut, F.get(F.transform(F.array(all_bits), kept), F.lit(0)))))
     if counts:
         found = found.withColumns({"n_lines": F.size(lines).cast("long"), "n_dropped": F.when(cut, F.size(lines) - F.size(left)).otherwise(0).cast("long")})
     return found.withColumn("text", F.when(cut, F.array_join(left, "\n")).otherwise(F.col("text"))).drop(own_id, own_key, keep, left)

@@ -8,6 +8,7 @@ import os
 import random
 import re
 import struct
+import time
 import unicodedata
 import zlib
 from collections import Counter, defaultdict
@@ -51,8 +52,8 @@ def test_empty_tables_give_empty_results(spark, empty_corpus):
         assert query(spark, empty_corpus).count() == 0, query.__name__
 
 
-@pytest.mark.parametrize("hot_share", [1, 1000])
-def test_shared_lines(spark, corpus, documents, hot_share):
+@pytest.mark.parametrize("hot_lines", [0, 100_000])
+def test_shared_lines(spark, corpus, documents, hot_lines):
     from marketlens.llm.line_dedup import drop_repeated_lines
     holders = defaultdict(set)
     for doc, text in documents:
@@ -67,7 +68,7 @@ def test_shared_lines(spark, corpus, documents, hot_share):
     assert sum(n for (_, _, dropped, _), n in want.items() if dropped) > 20
     assert rows(queries.shared_lines(spark, corpus)) == want
     table = spark.read.parquet(f"{corpus}/documents.parquet")
-    full = drop_repeated_lines(table, hot_share=hot_share)
+    full = drop_repeated_lines(table, hot_lines=hot_lines)
     assert full.columns == [*table.columns, "n_lines", "n_dropped"]
     assert Counter((r.doc_id, r.n_lines, r.n_dropped, sha(r.text or "")) for r in full.collect()) == want
 
@@ -281,6 +282,21 @@ def test_document_tokens(spark, corpus, documents):
     assert rows(queries.document_tokens(spark, corpus)) == want
 
 
+def test_tokens_of_long_runs():
+    from marketlens.llm.token_counts import counter
+    path = queries.tokenizer_file("byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as f:
+        count = counter(f.read()).count
+    rng = np.random.default_rng(2)
+    letters = ["".join(rng.choice(list(kinds), n)) for kinds, n in (("etaoin", 3000), ("abcdefghijklmnopqrstuvwxyz", 300_000), ("aab", 700), ("éßjщ語", 2000))]
+    texts = [*letters, "a" * 5001, " " * 4000, "=" * 3333 + letters[0], "7" * 999, "x " + letters[3] + " x"]
+    assert count(texts) == [len(tokenizer.encode(t, add_special_tokens=False).ids) for t in texts]
+    start = time.perf_counter()
+    count(["".join(rng.choice(list("etaoinshrdlu"), 1_000_000))])
+    assert time.perf_counter() - start < 60
+
+
 def test_document_scores(spark, corpus, documents):
     def held(doc) -> bool:
         return doc is not None and zlib.crc32(str(doc).encode()) % 7 == 2

@@ -5,6 +5,8 @@ and the count of every such stretch is remembered. New stretches are split
 into pre-tokens, which lie end to end in one array of symbols. In each round,
 every pre-token merges all places of its own lowest-ranked pair at once; those
 without a pair left are done, and their count is the number of symbols left.
+Very long pre-tokens have thousands of rounds. Each gets a list of the places
+of every rank, so that a round touches only the places that it merges.
 
 Defined results: a null text is empty and has no tokens. Special tokens that a
 text spells out count as one token, as the tokenizers library does by default.
@@ -12,7 +14,9 @@ text spells out count as one token, as the tokenizers library does by default.
 
 from __future__ import annotations
 
+import heapq
 import json
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -32,6 +36,8 @@ LOOSE_BLANK = regex.compile(rf" (?![^{SPACE}])")
 WORD_BLANK = regex.compile(rf" (?=[^{SPACE}])")
 NO_PAIR = np.iinfo(np.int64).max
 MAX_CACHED = 1_000_000
+#: Pre-tokens of more bytes are merged one by one.
+LONG_PRE_TOKEN = 512
 
 
 def byte_symbols() -> list[str]:
@@ -50,6 +56,7 @@ class PairMerger:
         keys = np.array([vocabulary[a] * self.size + vocabulary[b] for a, b in pairs], dtype=np.int64)
         order = np.argsort(keys)
         self.keys, self.ranks = keys[order], order
+        self.rank_of = dict(zip(self.keys.tolist(), self.ranks.tolist()))
         self.merged = np.array([vocabulary[a + b] for a, b in pairs], dtype=np.int64)
         self.of_byte = np.array([vocabulary[c] for c in byte_symbols()], dtype=np.int64)
 
@@ -60,8 +67,50 @@ class PairMerger:
         ranks[:-1] = np.where((self.keys[at] == keys) & (owner[:-1] == owner[1:]), self.ranks[at], NO_PAIR)
         return ranks
 
+    def count_long(self, pre_token: bytes) -> int:
+        """Tokens of one pre-token, in time that hardly grows faster than its length."""
+        found = self.of_byte[np.frombuffer(pre_token, dtype=np.uint8)]
+        ranks = self._pair_ranks(found, np.zeros(len(found), dtype=np.int8))
+        order = np.argsort(ranks, kind="stable")
+        order = order[ranks[order] != NO_PAIR]
+        kinds, first = np.unique(ranks[order], return_index=True)
+        places = {rank: part.tolist() for rank, part in zip(kinds.tolist(), np.split(order, first[1:]))}
+        symbols, ranks = array("q", found.tobytes()), array("q", ranks.tobytes())
+        n = left = len(symbols)
+        before, after = array("q", range(-1, n - 1)), array("q", range(1, n + 1))
+        rounds = list(places)
+        heapq.heapify(rounds)
+        while rounds:
+            rank = heapq.heappop(rounds)
+            for i in sorted(places.pop(rank)):
+                if ranks[i] != rank:  # a neighbour has taken one of its symbols
+                    continue
+                gone = after[i]
+                symbols[i], after[i], ranks[gone] = self.merged[rank], after[gone], NO_PAIR
+                left -= 1
+                if after[i] < n:
+                    before[after[i]] = i
+                for j in (before[i], i):
+                    if j < 0:
+                        continue
+                    ranks[j] = self.rank_of.get(symbols[j] * self.size + symbols[after[j]], NO_PAIR) if after[j] < n else NO_PAIR
+                    if ranks[j] != NO_PAIR:
+                        if ranks[j] not in places:
+                            places[ranks[j]] = []
+                            heapq.heappush(rounds, ranks[j])
+                        places[ranks[j]].append(j)
+        return left
+
     def count(self, pre_tokens: list[bytes]) -> np.ndarray:
         """Tokens of each pre-token; none of them empty."""
+        long = np.array([len(p) > LONG_PRE_TOKEN for p in pre_tokens], dtype=bool)
+        counts = np.zeros(len(pre_tokens), dtype=np.int64)
+        counts[long] = [self.count_long(p) for p in pre_tokens if len(p) > LONG_PRE_TOKEN]
+        if not long.all():
+            counts[~long] = self._count_short([p for p in pre_tokens if len(p) <= LONG_PRE_TOKEN])
+        return counts
+
+    def _count_short(self, pre_tokens: list[bytes]) -> np.ndarray:
         lengths = np.array([len(p) for p in pre_tokens])
         symbols = self.of_byte[np.frombuffer(b"".join(pre_tokens), dtype=np.uint8)]
         owner = np.repeat(np.arange(len(pre_tokens)), lengths)

@@ -19,7 +19,7 @@ from ..functions.dates import days_between
 from ..functions.money import from_cents
 from ..models import clusters, learners, purchase_rate
 from ..models.data import KEY, numeric_features
-from ..operators import facts, history, profile, rfm, sellers
+from ..operators import facts, history, profile, promises, rfm, sellers
 from ..session import scratch_path
 from ..sources.links import dangling_values, link_values, links_report
 from ..sources.raw_load import load_raw_tables
@@ -88,6 +88,25 @@ def customer_value_forecast(spark: SparkSession, base: str, output: str | None =
         (F.col("expected_purchases") * from_cents("cents") / F.col("purchase_days")).alias("expected_spend")), f"{out}/forecast")
 
 
+def delivery_promise_run(spark: SparkSession, base: str, output: str | None = None, share: float = 0.9,
+                         days: int = 180) -> DataFrame:
+    """Promise a delivery time that ``share`` of new orders keep, learned from deliveries up to ``days`` before the last purchase.
+
+    Writes the fitted ``model``, ``promises`` per order bought since, and a
+    ``summary`` that sets them beside the shop's own estimates. Returns the promises.
+    """
+    out = _out(spark, output, "delivery-promise")
+    m = marketplace(spark, base)
+    trips = _write(promises.order_trips(m.headers, m.lines, m.accounts, m.merchants, m.products, m.zip_geo), f"{out}/trips")
+    cutoff = F.date_sub(trips.agg(F.max("purchase_date")).scalar(), days)
+    model = _write(promises.fit_promises(trips.where(F.col("delivery_date") <= cutoff), share), f"{out}/model")
+    found = _write(promises.promise(trips.where(F.col("purchase_date") > cutoff), model)
+                   .select("order_id", "promise_days", "shop_days", "actual_days"), f"{out}/promises")
+    _write(found.agg(*(f(c).alias(f"{c}_{name}") for c in ("promise_days", "shop_days") for name, f in (
+        ("kept", lambda c: F.avg((F.col("actual_days") <= F.col(c)).cast("double"))), ("mean", F.avg)))), f"{out}/summary")
+    return found
+
+
 def customer_rfm_report(spark: SparkSession, base: str, output: str | None = None,
                         method: str = "auto") -> DataFrame:
     """Score persons by RFM and write the table plus its reports.

@@ -45,12 +45,13 @@ def line_hashes(docs: DataFrame, min_chars: int) -> DataFrame:
 def repeated_lines(hashes: DataFrame, min_docs: int, hot_lines: int) -> DataFrame:
     """The lines to drop: (doc_id, text_key, position).
 
-    Keys of more than ``hot_lines`` rows go the way of partial sums, so no task
-    gets more rows of one key. These keys are written first: Spark sees their
+    Keys of more than ``hot_lines`` rows, or a thousandth of all rows, go the way
+    of partial sums, so no task gets more rows of one key. These keys are written first: Spark sees their
     size and broadcasts them only while they are few.
     """
     key = ["hash", "hash2"]
-    hot = materialize(hashes.groupBy(*key).count().where(F.col("count") > hot_lines).select(*key))
+    most = min(hot_lines, hashes.count() // 1000)
+    hot = materialize(hashes.groupBy(*key).count().where(F.col("count") > most).select(*key))
 
     common = hashes.join(hot, key, "left_semi")
     owners = materialize(common.select(*key, "doc_id").distinct()

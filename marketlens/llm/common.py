@@ -77,6 +77,27 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             start = stop
 
 
+class Counts:
+    """How often each of some numbers was counted, from many parts."""
+
+    def __init__(self) -> None:
+        self.parts: list[tuple[np.ndarray, np.ndarray]] = []
+        self.waiting = self.distinct = 0
+
+    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        """Parts wait until they hold as many numbers as were found so far, so memory follows the distinct ones."""
+        self.parts.append((keys, counts))
+        self.waiting += len(keys)
+        if self.waiting > max(self.distinct, 1 << 20):
+            self.parts = [self.total()]
+            self.waiting, self.distinct = 0, len(self.parts[0][0])
+
+    def total(self) -> tuple[np.ndarray, np.ndarray]:
+        keys, counts = (np.concatenate(x) for x in zip(*self.parts))
+        distinct, inverse = np.unique(keys, return_inverse=True)
+        return distinct, np.bincount(inverse, weights=counts, minlength=len(distinct)).astype(np.int64)
+
+
 def flat_text(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all rows end to end, and the rows' bounds in them."""
     column = pc.fill_null(column, "").cast(pa.large_string())

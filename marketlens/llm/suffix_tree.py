@@ -31,7 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import text_slices
+from marketlens.llm.common import Counts, text_slices
 from marketlens.llm.words import WordHasher
 from marketlens.session import materialize
 
@@ -72,23 +72,6 @@ class Slice:
         self.words, self.words_in = words.hashes.view(np.int64), np.diff(words.first)
 
 
-class Counts:
-    """How often each of some numbers was counted, from many parts."""
-
-    def __init__(self) -> None:
-        self.parts: list[tuple[np.ndarray, np.ndarray]] = []
-
-    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        self.parts.append((keys, counts))
-        if len(self.parts) == 16:
-            self.parts = [self.total()]
-
-    def total(self) -> tuple[np.ndarray, np.ndarray]:
-        keys, counts = (np.concatenate(x) for x in zip(*self.parts))
-        distinct, inverse = np.unique(keys, return_inverse=True)
-        return distinct, np.bincount(inverse, weights=counts, minlength=len(distinct)).astype(np.int64)
-
-
 def _rows(number: int, n: int, **columns: pa.Array) -> pa.RecordBatch:
     columns["block"] = pa.array(np.full(n, number))
     return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(n, f.type)) for f in BLOCK_TYPES], schema=BLOCK_TYPES)

@@ -14,6 +14,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -404,11 +405,38 @@ def test_copies_of_one_text_do_not_change_the_verdict_on_others(spark, corpus):
     assert rows(among_copies) == rows(alone)
 
 
-def test_character_model_sums_to_one():
-    from marketlens.llm.perplexity_rules import ORDER, SYMBOLS, character_ngrams, kneser_ney, surprise
-    text = np.frombuffer(b"the cat sat on the mat. The dog sat on 42 logs, and that was that.\n" * 3, dtype=np.uint8)
-    p = 2.0 ** -surprise(kneser_ney(*np.unique(character_ngrams(text), return_counts=True))).astype(float)
-    assert len(p) == SYMBOLS ** ORDER and np.allclose(p.reshape(-1, SYMBOLS).sum(axis=1), 1, atol=1e-4)
+def test_character_model_sums_to_one(spark):
+    from marketlens.llm.perplexity_rules import ORDER, UNIT_BITS, character_ngrams, kneser_ney
+    text = "the cat sat on the mat. The dog sat on 42 logs, and that was that. Да, это был кот.\n" * 3
+    seen = Counter(character_ngrams(pa.array([text]))[0].tolist())
+    assert len(seen) == len({text[i:i + ORDER] for i in range(len(text) - ORDER + 1)})
+    contexts = sorted({g >> UNIT_BITS for g in seen})[::8] + [5]
+    every = spark.createDataFrame([(c,) for c in contexts], "context long").crossJoin(spark.range(1 << UNIT_BITS)).select(
+        (F.shiftleft("context", UNIT_BITS) + F.col("id")).alias("ngram"), F.lit(0).cast("long").alias("n"))
+    ngrams = spark.createDataFrame(list(seen.items()), "ngram long, n long").unionAll(every).groupBy("ngram").agg(F.sum("n").alias("n"))
+    # All characters are listed after each context, and after each of its suffixes.
+    sums = kneser_ney(ngrams).groupBy(F.shiftright("ngram", UNIT_BITS).alias("context")).agg(F.sum(F.pow(F.lit(2.0), -F.col("bits"))).alias("p"), F.count("*").alias("n"))
+    found = [r.p for r in sums.where(F.col("n") == 1 << UNIT_BITS).collect()]
+    assert len(found) == len(contexts) > 5 and np.allclose(found, 1, atol=1e-4)
+
+
+def test_letters_of_all_scripts_stay_apart(spark):
+    from marketlens.llm.perplexity_rules import judge_quality
+    rng = random.Random(3)
+    made_up = ["".join(rng.choices("ぁあぃいぅうぇえ", k=rng.randint(2, 5))) for _ in range(40)]
+    texts = [" ".join(rng.choices(made_up, k=80)) for _ in range(200)]
+    other = re.sub("[ぁ-え]", lambda m: chr(ord(m[0]) + 8), texts[0])  # the same pattern in letters that no other text has
+    docs = spark.createDataFrame([*enumerate([*texts, other])], "doc_id long, text string").withColumn("lang", F.lit("ja"))
+    judged = {r.doc_id: r for r in judge_quality(docs).collect()}
+    assert judged[200].bits > judged[0].bits + 4
+    assert judged[0].kept and not judged[200].kept
+
+
+def test_rare_ngrams_are_looked_up(spark, corpus):
+    from marketlens.llm.perplexity_rules import judge_quality
+    docs = spark.read.parquet(f"{corpus}/documents.parquet")
+    few, all_of_them = (rows(judge_quality(docs, most_frequent=n).withColumn("bits", F.round("bits", 6))) for n in (100, 1 << 20))
+    assert few == all_of_them
 
 
 def held_out_documents(spark, share: int):

@@ -85,17 +85,19 @@ class Counts:
         self.waiting = self.distinct = 0
 
     def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        """Parts wait until they hold as many numbers as were found so far, so memory follows the distinct ones."""
+        """Parts wait until they hold half as many numbers as were found so far, so memory follows the distinct ones."""
         self.parts.append((keys, counts))
         self.waiting += len(keys)
-        if self.waiting > max(self.distinct, 1 << 20):
+        if self.waiting > max(self.distinct // 2, 1 << 19):
             self.parts = [self.total()]
             self.waiting, self.distinct = 0, len(self.parts[0][0])
 
     def total(self) -> tuple[np.ndarray, np.ndarray]:
         keys, counts = (np.concatenate(x) for x in zip(*self.parts))
-        distinct, inverse = np.unique(keys, return_inverse=True)
-        return distinct, np.bincount(inverse, weights=counts, minlength=len(distinct)).astype(np.int64)
+        order = np.argsort(keys)
+        keys, counts = keys[order], counts[order]
+        first = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1))
+        return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
 def flat_text(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

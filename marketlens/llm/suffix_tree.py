@@ -143,18 +143,19 @@ def _text_scores(depth: int, tokens: int, kinds: int, ends: int) -> Callable:
 
     def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
         hasher, unpacker = WordHasher(b" " + END, fold_case=False), zstandard.ZstdDecompressor()
-        key, count, score = (answers[c].to_numpy() for c in ("key", "count", "score"))
-        is_word = np.isnan(score)
 
-        def table(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            order = rows[np.argsort(key[rows])]
-            return key[order], values[order]
+        def table(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            order = np.argsort(keys)
+            return keys[order], values[order]
 
-        codes, scores = table(np.flatnonzero(~is_word), score)
-        often, counts = table(np.flatnonzero(is_word), count)
+        key, count, score = (answers[c].to_numpy() for c in ("key", "count", "score"))
+        is_word = np.isnan(score)
+        codes, scores = table(key[~is_word], score[~is_word])
+        often, counts = table(key[is_word], count[is_word])
+        del key, count, score, is_word
         made = []
-        for packed in texts["texts"].to_pylist():
-            part = Slice(unpacker.decompress(packed), depth, hasher)
+        for packed in texts["texts"]:
+            part = Slice(unpacker.decompress(packed.as_py()), depth, hasher)
             n = len(part.ends)
             found = np.ones(len(part.words), dtype=np.int64)  # the count of words without an answer
             if len(often):

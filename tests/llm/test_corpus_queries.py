@@ -359,6 +359,16 @@ def test_scores_come_from_the_longest_context_in_the_tree(spark, corpus, documen
     assert np.allclose([s for _, s in sorted((order(r.doc_id), r.score) for r in got)], [s for _, s in sorted(want)])
 
 
+def test_counts_from_many_parts_take_little_memory():
+    from marketlens.llm.common import Counts
+    counts, keys = Counts(), np.arange(-200_000, 200_000)
+    for k in range(1, 15):
+        counts.add(keys[::-1], np.full(len(keys), k))
+        assert sum(len(part) for part, _ in counts.parts) < 1_000_000
+    found, often = counts.total()
+    assert np.array_equal(found, keys) and (often == 105).all()
+
+
 def test_order_of_words_changes_the_score(spark, corpus, documents):
     from marketlens.llm.suffix_tree import score_texts
     phrase = "of the people by the people for the people"  # made up, so that word order matters
